@@ -33,3 +33,13 @@ def earliest_by(df: DataFrame, key: str, position: str, cols: list[str]) -> Data
     """One row per ``key``: the values of ``cols`` from its row with the least ``position``."""
     picked = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(position)).alias("_first")
     return df.groupBy(key).agg(picked).select(key, *[F.col(f"_first.{c}").alias(c) for c in cols])
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executors that wrote them.
+    """
+    from tessera.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
