@@ -55,6 +55,15 @@ def log_event_time(time_text: Column) -> Column:
     return F.try_to_timestamp(F.substring_index(time_text, " ", 1), F.lit(LOG_TIME_FORMAT))
 
 
+def log_event_instant(time_text: Column) -> Column:
+    """The bracketed date with its zone offset applied: the UTC instant of the request.
+
+    '05/Mar/2024:10:00:30 +0200' gives 2024-03-05 08:00:30. Null when the date or the offset
+    is not valid.
+    """
+    return F.try_to_timestamp(time_text, F.lit(LOG_TIME_FORMAT + " Z"))
+
+
 def parse_log_columns(value: Column) -> list[Column]:
     """``parsed`` plus the nine typed fields and ``event_time``; fields are null when unparsed.
 

@@ -51,7 +51,8 @@ def error_alarm(totals: DataFrame, min_failures: int = 100, ratio: float = 0.5)
 
 
 def sliding_key_counts(df: DataFrame, time_col: str, key: str,
-                       length: int = WINDOW_SECONDS, slide: int = 1) -> DataFrame:
+                       length: int = WINDOW_SECONDS, slide: int = 1,
+                       count_col: str | None = None) -> DataFrame:
     """Rows per ``key`` in every window [start, start + length) starting each ``slide`` seconds.
 
     Copying each row into all ``length / slide`` windows it belongs to is what a plain
@@ -61,14 +62,15 @@ def sliding_key_counts(df: DataFrame, time_col: str, key: str,
     non-zero stretch is expanded to its window starts. The work before the expansion grows with
     the number of distinct (key, step) pairs, not with rows times windows; the expansion emits
     exactly the result rows. Windows are aligned to the epoch. Windows with no rows of a key
-    give no row.
+    give no row. With ``count_col`` each row stands for that many rows (pre-counted input).
     """
     if length % slide:
         raise ValueError("window length must be a multiple of the slide")
     span = length // slide
     step = F.floor(F.unix_micros(F.col(time_col)) / F.lit(slide * 1_000_000)).cast("bigint")
-    steps = df.select(F.col(key).alias("k"), step.alias("t")).groupBy("k", "t").agg(
-        F.count(F.lit(1)).alias("c"))
+    weight = F.col(count_col) if count_col else F.lit(1)
+    steps = df.select(F.col(key).alias("k"), step.alias("t"), weight.alias("one")).groupBy("k", "t").agg(
+        F.sum("one").cast("bigint").alias("c"))
     deltas = steps.select("k", F.explode(F.array(
         F.struct((F.col("t") - (span - 1)).alias("at"), F.col("c").alias("d")),
         F.struct((F.col("t") + 1).alias("at"), (-F.col("c")).alias("d")))).alias("e"))

@@ -69,8 +69,9 @@ SELECT item_id, CAST(count(*) AS BIGINT) AS n FROM ratings GROUP BY item_id
 """
 
 TITLE_DICTIONARY_SQL = """
-SELECT item_id, arg_max(title, line_no) AS title, arg_max(genres, line_no) AS genres
-FROM titles WHERE title IS NOT NULL GROUP BY item_id
+SELECT item_id, latest.title AS title, latest.genres AS genres FROM (
+  SELECT item_id, arg_max({'title': title, 'genres': genres}, line_no) AS latest
+  FROM titles WHERE title IS NOT NULL GROUP BY item_id)
 """
 
 TOP_RATED_ITEMS_LOOKUP_SQL = f"""
