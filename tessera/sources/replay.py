@@ -89,8 +89,8 @@ class _ArrivalReplayReader(DataSourceStreamReader):
         filesystem, _ = _filesystem(self.path)
         best = _BEFORE_ALL - 1
         for file in _parquet_files(self.path):
-            t = pq.read_table(file, columns=[self.time_col], filesystem=filesystem).column(0)
-            m = pc.max(t.cast("int64")).as_py() if len(t) else None
+            t = _to_micros(pq.read_table(file, columns=[self.time_col], filesystem=filesystem).column(0))
+            m = pc.max(t).as_py() if len(t) else None
             if m is not None:
                 best = max(best, m)
         return best + 1
@@ -108,7 +108,8 @@ class _ArrivalReplayReader(DataSourceStreamReader):
         filesystem, _ = _filesystem(partition.uri)
         with filesystem.open_input_file(partition.file) as fh:
             table = pq.ParquetFile(fh).read_row_group(partition.group, columns=self.columns)
-        t = table.column(self.time_col).cast("int64")
+        table = _utc_micro_timestamps(table)
+        t = _to_micros(table.column(self.time_col))
         keep = pc.and_(pc.greater_equal(t, partition.start), pc.less(t, partition.end))
         for batch in table.filter(keep).to_batches():
             yield batch
@@ -117,6 +118,29 @@ class _ArrivalReplayReader(DataSourceStreamReader):
         pass
 
 
+def _utc_micro_timestamps(table):
+    """Cast every timestamp column to UTC microseconds (INT96 files read as naive nanoseconds)."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    target = pa.timestamp("us", tz="UTC")
+    for i, field in enumerate(table.schema):
+        if pa.types.is_timestamp(field.type) and field.type != target:
+            col = table.column(i)
+            if field.type.tz is None:
+                col = pc.assume_timezone(col, "UTC")
+            table = table.set_column(i, field.name, pc.cast(col, target, safe=False))
+    return table
+
+
+def _to_micros(column):
+    """Microseconds since the epoch of a timestamp column, whatever its unit and zone."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    if column.type.tz is None:
+        column = pc.assume_timezone(column, "UTC")
+    return pc.cast(pc.cast(column, pa.timestamp("us", tz="UTC"), safe=False), pa.int64())
+
+
 def _micros(value) -> int:
     import datetime as dt
     if isinstance(value, dt.datetime):
