@@ -25,7 +25,7 @@ PLAIN_FORM = r"^(" + NUMBER + r"),(" + NUMBER + r"(?: " + NUMBER + r")*)$"
 
 
 def _doubles(text: Column, sep: str) -> Column:
-    return F.transform(F.split(text, sep), lambda x: x.cast("double"))
+    return F.transform(F.split(text, sep), lambda x: x.try_cast("double"))
 
 
 def point_label_and_features(value: Column) -> tuple[Column, Column]:

@@ -266,3 +266,33 @@ SELECT s.record_id, s.column_name, t.category_index, z.vector_size,
        CASE WHEN t.category_index < z.vector_size THEN CAST(t.category_index AS INTEGER) END AS active_slot
 FROM ({_STACKED_SQL}) s JOIN t USING (column_name, value) JOIN z USING (column_name)
 """
+
+
+def _one_hot_block_sql(col: str) -> str:
+    return (f"list_transform(range(z_{col}.vector_size), "
+            f"lambda i: CASE WHEN i = t_{col}.category_index THEN 1.0 ELSE 0.0 END)")
+
+
+def _chain_lists(parts: list[str]) -> str:
+    out = parts[0]
+    for p in parts[1:]:
+        out = f"list_concat({out}, {p})"
+    return out
+
+
+_NUMERIC_LIST_SQL = "[" + ", ".join(f"c.{c}" for c in NUMERIC) + "]"
+_INDEX_JOINS_SQL = "\n".join(
+    f"JOIN t t_{c} ON t_{c}.column_name = '{c}' AND t_{c}.value = c.{c} "
+    f"JOIN z z_{c} ON z_{c}.column_name = '{c}'" for c in CATEGORICAL)
+
+CENSUS_FEATURE_VECTORS_SQL = f"""
+WITH t AS ({CENSUS_CATEGORY_INDEX_SQL}),
+z AS (SELECT column_name, count(*) - 1 AS vector_size FROM t GROUP BY column_name),
+lbl AS ({CENSUS_LABEL_INDEX_SQL})
+SELECT c.record_id, lbl.label,
+       {_chain_lists([_NUMERIC_LIST_SQL] + [_one_hot_block_sql(col) for col in CATEGORICAL])} AS features
+FROM census c
+JOIN lbl ON lbl.record_id = c.record_id
+{_INDEX_JOINS_SQL}
+WHERE {" AND ".join(f"c.{col} IS NOT NULL" for col in NUMERIC)}
+"""

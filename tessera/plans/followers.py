@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators import ranking as R
-from tessera.session import prepare
+from tessera.session import job_folder, prepare
 from tessera.sources.sinks import write_pairs_as_text
+from tessera.sources.text import read_pairs_text
 from tessera.sources.tables import read_table
 
 DEFAULT_VERTEX = {"name": "John Doe", "role": "Missing"}
@@ -114,16 +115,14 @@ def pagerank_converged(spark: SparkSession, data_dir: str, tol: float = PAGERANK
 
 def pagerank_fixed_rounds(spark: SparkSession, data_dir: str, rounds: int = 10,
                           out_dir: str | None = None) -> DataFrame:
-    """Fixed-round PageRank of the follows edge list.
+    """Fixed-round PageRank of the follows edge list, written as '(id,rank)' text lines.
 
-    With ``out_dir`` the ranks are also written there as '(id,rank)' text lines and the
-    returned frame is read back from those lines.
+    The lines go to ``out_dir`` (a fresh folder under the checkpoint root when not given);
+    the returned frame is read back from them.
     """
+    out_dir = out_dir or job_folder(spark, "pagerank_fixed_rounds")
     ranks = G.pagerank_fixed(follows(spark, data_dir).select("src", "dst"), rounds)
-    if out_dir is None:
-        return ranks
     write_pairs_as_text(ranks, "id", "rank", out_dir)
-    from tessera.sources.text import read_pairs_text
     return read_pairs_text(spark, out_dir, "id", "rank")
 
 
@@ -225,3 +224,40 @@ d4 AS (SELECT id, min(cost) AS cost FROM (SELECT * FROM d3 UNION ALL
 SELECT v.id AS vertex_id, d4.cost
 FROM ({_FOLLOWER_VERTICES_SQL} UNION SELECT 1) v LEFT JOIN d4 USING (id)
 """
+
+
+def _unrolled(first: str, step: str, rounds: int) -> str:
+    """CTEs r0 .. r<rounds>, each round's statement reading the previous one as {prev}."""
+    parts = [f"r0 AS ({first})"]
+    parts += [f"r{i} AS ({step.format(prev=f'r{i - 1}')})" for i in range(1, rounds + 1)]
+    return ",\n".join(parts)
+
+
+_LINKS_SQL = """
+links AS (SELECT m.src, m.dst, m.n / o.out_degree AS share
+          FROM (SELECT src, dst, count(*) AS n FROM follows GROUP BY ALL) m
+          JOIN (SELECT src, count(*) AS out_degree FROM follows GROUP BY src) o USING (src))
+"""
+
+# Ten rounds of rank = 0.15 + 0.85 * received, starting at 1.0 on every source vertex.
+PAGERANK_FIXED_ROUNDS_SQL = "WITH " + _LINKS_SQL + ",\n" + _unrolled(
+    "SELECT DISTINCT src AS id, 1.0::DOUBLE AS rank FROM follows",
+    "SELECT l.dst AS id, 0.15 + 0.85 * sum(p.rank * l.share) AS rank "
+    "FROM {prev} p JOIN links l ON l.src = p.id GROUP BY l.dst", 10) + "\nSELECT id, rank FROM r10"
+
+# Delta PageRank unrolled past convergence: once nothing is sent a round changes nothing.
+_CONVERGED_ROUNDS = 120
+PAGERANK_CONVERGED_SQL = "WITH " + _LINKS_SQL + ",\n" + _unrolled(
+    "SELECT id, 0.15::DOUBLE AS rank, 0.15::DOUBLE AS delta FROM "
+    "(SELECT src AS id FROM follows UNION SELECT dst FROM follows)",
+    "SELECT p.id, p.rank + coalesce(g.d, 0) AS rank, coalesce(g.d, 0) AS delta FROM {prev} p LEFT JOIN "
+    "(SELECT l.dst AS id, 0.85 * sum(q.delta * l.share) AS d FROM {prev} q JOIN links l ON l.src = q.id "
+    "WHERE q.delta > 0.001 GROUP BY l.dst) g USING (id)", _CONVERGED_ROUNDS) + f"""
+SELECT id, rank * (SELECT count(*) FROM r{_CONVERGED_ROUNDS}) / (SELECT sum(rank) FROM r{_CONVERGED_ROUNDS}) AS rank
+FROM r{_CONVERGED_ROUNDS}"""
+
+TOP_RANKED_ACCOUNTS_NAMED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY r.rank DESC, r.id) AS INTEGER) AS position, r.id, r.rank, p.name, p.role
+FROM (SELECT * FROM ({PAGERANK_CONVERGED_SQL}) ORDER BY rank DESC, id LIMIT 20) r
+LEFT JOIN people p ON p.person_id = r.id
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.points import point_label_and_features
+from tessera.functions.points import DENSE_FORM, PLAIN_FORM, SPARSE_FORM, point_label_and_features
 from tessera.operators import regression as RG
 from tessera.session import job_folder, prepare
 from tessera.sources.tables import read_table
@@ -62,3 +62,31 @@ def online_regression_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     test = one_feature_points(points, "test")
     scored = RG.predict_as_of(test, models)
     return scored.select("point_id", F.col("y").alias("label"), "prediction", "model_batch")
+
+
+_SPARSE_SIZE = f"TRY_CAST(regexp_extract(value, '{SPARSE_FORM}', 2) AS INTEGER)"
+_SPARSE_IDX = f"list_transform(string_split(regexp_extract(value, '{SPARSE_FORM}', 3), ','), lambda x: TRY_CAST(x AS INTEGER))"
+_SPARSE_VALS = f"list_transform(string_split(regexp_extract(value, '{SPARSE_FORM}', 4), ','), lambda x: TRY_CAST(x AS DOUBLE))"
+
+LABELED_POINT_PARSE_SQL = f"""
+SELECT point_id, stream, timezone('UTC', arrived_at) AS arrived_at, label, features FROM (
+  SELECT point_id, stream, arrived_at,
+    CASE WHEN regexp_matches(value, '{DENSE_FORM}') THEN TRY_CAST(regexp_extract(value, '{DENSE_FORM}', 1) AS DOUBLE)
+         WHEN sparse_ok THEN TRY_CAST(regexp_extract(value, '{SPARSE_FORM}', 1) AS DOUBLE)
+         WHEN regexp_matches(value, '{PLAIN_FORM}') THEN TRY_CAST(regexp_extract(value, '{PLAIN_FORM}', 1) AS DOUBLE)
+    END AS label,
+    CASE WHEN regexp_matches(value, '{DENSE_FORM}')
+           THEN list_transform(string_split(regexp_extract(value, '{DENSE_FORM}', 2), ','), lambda x: TRY_CAST(x AS DOUBLE))
+         WHEN sparse_ok
+           THEN list_transform(range({_SPARSE_SIZE}), lambda i: coalesce({_SPARSE_VALS}[list_position({_SPARSE_IDX}, i)], 0.0))
+         WHEN regexp_matches(value, '{PLAIN_FORM}')
+           THEN list_transform(string_split(regexp_extract(value, '{PLAIN_FORM}', 2), ' '), lambda x: TRY_CAST(x AS DOUBLE))
+    END AS features
+  FROM (SELECT *, coalesce(regexp_matches(value, '{SPARSE_FORM}')
+                           AND {_SPARSE_SIZE} > 0
+                           AND len({_SPARSE_IDX}) = len({_SPARSE_VALS})
+                           AND list_bool_and(list_transform({_SPARSE_IDX}, lambda i: i IS NOT NULL AND i < {_SPARSE_SIZE}))
+                           AND len(list_distinct({_SPARSE_IDX})) = len({_SPARSE_IDX}), false) AS sparse_ok
+        FROM labeled_points))
+WHERE label IS NOT NULL
+"""

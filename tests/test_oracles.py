@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from tessera.plans import access_logs, census, characters, followers, ratings, text
+from tessera.plans import access_logs, census, characters, followers, ratings, regression, text
 from tessera.streaming import jobs as streams
 from tests.conftest import as_multiset, data_root, duck_for
 
@@ -54,6 +54,11 @@ CASES = [
     (census.census_label_index, census.CENSUS_LABEL_INDEX_SQL),
     (census.census_category_index, census.CENSUS_CATEGORY_INDEX_SQL),
     (census.census_one_hot, census.CENSUS_ONE_HOT_SQL),
+    (census.census_feature_vectors, census.CENSUS_FEATURE_VECTORS_SQL),
+    (regression.labeled_point_parse, regression.LABELED_POINT_PARSE_SQL),
+    (followers.pagerank_fixed_rounds, followers.PAGERANK_FIXED_ROUNDS_SQL),
+    (followers.pagerank_converged, followers.PAGERANK_CONVERGED_SQL),
+    (followers.top_ranked_accounts_named, followers.TOP_RANKED_ACCOUNTS_NAMED_SQL),
     (streams.access_alarm_stream, streams.ACCESS_ALARM_STREAM_SQL),
     (streams.access_log_stream_ingest, streams.ACCESS_LOG_STREAM_INGEST_SQL),
     (streams.sliding_status_counts_stream, streams.SLIDING_STATUS_COUNTS_STREAM_SQL),
