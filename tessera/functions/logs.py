@@ -64,17 +64,26 @@ def log_event_instant(time_text: Column) -> Column:
     return F.try_to_timestamp(time_text, F.lit(LOG_TIME_FORMAT + " Z"))
 
 
-def parse_log_columns(value: Column) -> list[Column]:
-    """``parsed`` plus the nine typed fields and ``event_time``; fields are null when unparsed.
+# Separator of the one-pass group listing; lines that contain it take the per-group path.
+_SEP = "\u0000"
+_GROUP_LIST = _SEP.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
 
-    bytes is null unless all digits; status is the three-digit code as an int.
-    """
-    parsed = log_parsed(value)
+
+def _log_listing(value: Column) -> Column:
+    """The nine groups of a matching line joined by NUL; the line itself when it does not match."""
+    return F.regexp_replace(value, LOG_PATTERN, _GROUP_LIST)
+
+
+def _log_fields(value: Column, listed: Column) -> list[Column]:
+    plain = F.instr(value, _SEP) == 0
+    parsed = F.coalesce(F.when(plain, listed != value).otherwise(value.rlike(LOG_PATTERN)), F.lit(False))
+    pieces = F.split(listed, _SEP)
 
     def group(i: int) -> Column:
-        return F.when(parsed, F.regexp_extract(value, LOG_PATTERN, i))
+        return F.when(parsed & plain, F.get(pieces, i)).when(
+            parsed, F.regexp_extract(value, LOG_PATTERN, i + 1))
 
-    fields = {name: group(i + 1) for i, name in enumerate(LOG_FIELDS)}
+    fields = {name: group(i) for i, name in enumerate(LOG_FIELDS)}
     fields["status"] = fields["status"].cast("int")
     raw_bytes = fields["bytes"]
     fields["bytes"] = F.when(raw_bytes.rlike(r"^[0-9]+$"), raw_bytes.try_cast("bigint"))
@@ -84,9 +93,31 @@ def parse_log_columns(value: Column) -> list[Column]:
     return cols
 
 
+def parse_log_columns(value: Column) -> list[Column]:
+    """``parsed`` plus the nine typed fields and ``event_time``; fields are null when unparsed.
+
+    bytes is null unless all digits; status is the three-digit code as an int. Prefer
+    ``select_parsed_log``, which runs the pattern once per line; these expressions re-run it
+    for every field.
+    """
+    return _log_fields(value, _log_listing(value))
+
+
+def select_parsed_log(df, keep: list[str], value_col: str = "value"):
+    """``keep`` columns plus ``parsed``, the nine typed fields and ``event_time``.
+
+    One regex pass lists all nine groups at once: replacing the whole-line match by its groups
+    joined with a NUL separator changes a line exactly when it matches, and splitting the
+    result gives the fields. The listing is computed in its own projection so the pattern
+    runs once per line. The rare line that already holds a NUL is parsed group by group.
+    """
+    staged = df.select(*keep, F.col(value_col).alias("_value"), _log_listing(F.col(value_col)).alias("_listed"))
+    return staged.select(*keep, *_log_fields(F.col("_value"), F.col("_listed")))
+
+
 def with_parsed_log(df, value_col: str = "value"):
     """Append ``parsed``, the nine log fields and ``event_time`` to ``df``."""
-    return df.select("*", *parse_log_columns(F.col(value_col)))
+    return select_parsed_log(df, df.columns, value_col)
 
 
 def status_outcome(parsed: Column, status: Column) -> Column:

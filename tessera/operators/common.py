@@ -42,4 +42,21 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     from tessera.session import checkpoint_root
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached while checkpointing, so writing the files does not compute the frame again.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores before CPU-heavy row work, when input is coarse.
+
+    A large input already has a partition per file split and is returned unchanged; a small
+    one read as a few row groups is redistributed round-robin so all cores share the work.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

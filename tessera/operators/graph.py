@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.operators.common import reliable_checkpoint
 
 # Hard limit on rounds of algorithms that run to convergence; hitting it is an error.
 MAX_ROUNDS = 200
@@ -20,8 +20,7 @@ MAX_ROUNDS = 200
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def _is_empty(df: DataFrame) -> bool:
@@ -90,29 +89,35 @@ def bfs_hops(edges: DataFrame, vertices: DataFrame, source: int, max_hops: int =
     """Directed hop distance from ``source``, null beyond ``max_hops`` or unreachable.
 
     Frontier expansion: each round joins only the newest frontier to the edges and keeps
-    vertices not seen before, stopping early when the frontier is empty. Returns (id, hops)
-    for every vertex of ``vertices`` plus the source.
+    vertices in no earlier frontier, stopping early when the frontier is empty. Every frontier
+    is checkpointed once; the reached set is their union. Returns (id, hops) for every vertex
+    of ``vertices`` plus the source.
     """
     spark = edges.sparkSession
     links = (edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
              .repartition("src").persist())
     try:
-        reached = _checkpoint(spark.createDataFrame([(int(source), 0)], "id bigint, hops int"))
-        frontier = reached
+        frontier = _checkpoint(spark.createDataFrame([(int(source), 0)], "id bigint, hops int"))
+        levels = [frontier]
         for hop in range(1, max_hops + 1):
+            reached = levels[0].select("id")
+            for level in levels[1:]:
+                reached = reached.unionByName(level.select("id"))
             step = (frontier.select(F.col("id").alias("src")).join(links, "src")
                     .select(F.col("dst").alias("id")).distinct()
-                    .join(reached.select("id"), "id", "left_anti"))
-            new = _checkpoint(step.select("id", F.lit(hop).cast("int").alias("hops")))
-            if _is_empty(new):
+                    .join(reached, "id", "left_anti"))
+            frontier = _checkpoint(step.select("id", F.lit(hop).cast("int").alias("hops")))
+            if _is_empty(frontier):
                 break
-            reached = _checkpoint(reached.unionByName(new))
-            frontier = new
+            levels.append(frontier)
     finally:
         links.unpersist()
+    found = levels[0]
+    for level in levels[1:]:
+        found = found.unionByName(level)
     everyone = vertices.select("id").unionByName(
         spark.createDataFrame([(int(source),)], "id bigint")).distinct()
-    return everyone.join(reached, "id", "left")
+    return everyone.join(found, "id", "left")
 
 
 def shortest_paths(edges: DataFrame, vertices: DataFrame, source: int,
@@ -274,26 +279,37 @@ def pagerank_converged(edges: DataFrame, tol: float = 0.001, reset: float = 0.15
     sends delta / out-degree along each edge row; a receiver's new delta is damping times what
     it received, added to its rank; the rest get delta 0. Ranks are finally scaled to sum to
     the vertex count. Raises if ``max_rounds`` pass without convergence.
+
+    The vertex state is hash-partitioned by id like the cached edges are by source, so a
+    round shuffles only the messages. Each round's state is written to the reliable checkpoint
+    folder, which bounds both the lineage and the work a lost executor costs. Whether another
+    round is needed is read from that state (a vertex with out-edges and a delta above
+    ``tol``).
     """
-    links = _weighted_links(edges).repartition("src").persist()
+    parts = edges.sparkSession.sparkContext.defaultParallelism
+    links = _weighted_links(edges).repartition(parts, "src").persist()
     try:
-        state = _checkpoint(vertices_from_edges(edges).select(
-            "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")))
+        has_out = edges.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
+        state = _checkpoint(
+            vertices_from_edges(edges).join(has_out, "id", "left").select(
+                "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"),
+                F.coalesce("has_out", F.lit(False)).alias("has_out")).repartition(parts, "id"))
         for _ in range(max_rounds):
-            senders = state.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
-            sent = senders.join(links, "src")
-            if _is_empty(sent):
+            active = state.where(F.col("has_out") & (F.col("delta") > tol))
+            if _is_empty(active):
                 break
-            received = sent.groupBy(F.col("dst").alias("id")).agg(
+            senders = active.select(F.col("id").alias("src"), "delta")
+            received = senders.join(links, "src").groupBy(F.col("dst").alias("id")).agg(
                 (F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("d"))
-            state = _checkpoint(
-                state.join(received, "id", "left").select(
-                    "id", (F.col("rank") + F.coalesce("d", F.lit(0.0))).alias("rank"),
-                    F.coalesce("d", F.lit(0.0)).alias("delta")))
+            nxt = state.join(received, "id", "left").select(
+                "id", (F.col("rank") + F.coalesce("d", F.lit(0.0))).alias("rank"),
+                F.coalesce("d", F.lit(0.0)).alias("delta"), "has_out")
+            state = _checkpoint(nxt)
         else:
             raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+        total, n = state.agg(F.sum("rank"), F.count(F.lit(1))).first()
+        result = _checkpoint(state.select(
+            "id", (F.col("rank") * F.lit(float(n) / float(total) if total else 0.0)).alias("rank")))
     finally:
         links.unpersist()
-    total, n = state.agg(F.sum("rank"), F.count(F.lit(1))).first()
-    scale = float(n) / float(total) if total else 0.0
-    return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+    return result

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import logs as L
 from tessera.operators import logs as ops
+from tessera.operators.common import spread_for_cpu
 from tessera.session import job_folder, prepare
 from tessera.sources.tables import read_table
 
@@ -19,13 +20,14 @@ LOG_COLUMNS = ["host", "client", "user", "time_text", "request", "status", "byte
 
 
 def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines, spread over all cores when the table is only a few row groups."""
     prepare(spark)
-    return read_table(spark, data_dir, "access_lines")
+    return spread_for_cpu(read_table(spark, data_dir, "access_lines"))
 
 
 def typed_access_log(lines: DataFrame) -> DataFrame:
     """Every delivered line with ``parsed`` and the typed fields (null when unparsed)."""
-    return lines.select("line_id", "arrived_at", *L.parse_log_columns(F.col("value")))
+    return L.select_parsed_log(lines, ["line_id", "arrived_at"])
 
 
 def write_access_log(lines: DataFrame, log_path: str, quarantine_path: str) -> None:
@@ -33,7 +35,7 @@ def write_access_log(lines: DataFrame, log_path: str, quarantine_path: str) -> N
 
     The lines are parsed once; the two outputs are filtered from the same parse.
     """
-    typed = lines.select("line_id", "arrived_at", "value", *L.parse_log_columns(F.col("value")))
+    typed = L.select_parsed_log(lines, ["line_id", "arrived_at", "value"])
     typed = typed.persist()
     try:
         (typed.where("parsed").select("line_id", "arrived_at", *LOG_COLUMNS)

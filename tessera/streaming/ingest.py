@@ -20,7 +20,7 @@ def run_log_ingest_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigg
     """Start the ingest over a stream of (line_id, arrived_at, value) lines."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.select("line_id", "arrived_at", "value", *L.parse_log_columns(F.col("value"))).persist()
+        typed = L.select_parsed_log(batch, ["line_id", "arrived_at", "value"]).persist()
         try:
             write_batch(typed.where("parsed").select("line_id", "arrived_at", *LOG_COLUMNS),
                         f"{out_dir}/log", batch_id)

@@ -21,7 +21,7 @@ def event_time_outcomes(lines: DataFrame, use_offset: bool = False) -> DataFrame
     The event time is the bracketed wall-clock time read as UTC, or with ``use_offset`` the
     true instant after applying the line's zone offset.
     """
-    typed = lines.select(*L.parse_log_columns(F.col("value")))
+    typed = L.select_parsed_log(lines, [])
     if use_offset:
         typed = typed.withColumn("event_time", L.log_event_instant(F.col("time_text")))
     return (typed.where(F.col("parsed") & F.col("event_time").isNotNull())
