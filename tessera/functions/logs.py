@@ -74,9 +74,8 @@ def _log_listing(value: Column) -> Column:
     return F.regexp_replace(value, LOG_PATTERN, _GROUP_LIST)
 
 
-def _log_fields(value: Column, listed: Column) -> list[Column]:
+def _log_fields(value: Column, listed: Column, parsed: Column) -> list[Column]:
     plain = F.instr(value, _SEP) == 0
-    parsed = F.coalesce(F.when(plain, listed != value).otherwise(value.rlike(LOG_PATTERN)), F.lit(False))
     pieces = F.split(listed, _SEP)
 
     def group(i: int) -> Column:
@@ -97,22 +96,27 @@ def parse_log_columns(value: Column) -> list[Column]:
     """``parsed`` plus the nine typed fields and ``event_time``; fields are null when unparsed.
 
     bytes is null unless all digits; status is the three-digit code as an int. Prefer
-    ``select_parsed_log``, which runs the pattern once per line; these expressions re-run it
-    for every field.
+    ``select_parsed_log``, which matches each line once; these expressions match it again for
+    every field.
     """
-    return _log_fields(value, _log_listing(value))
+    return _log_fields(value, _log_listing(value), log_parsed(value))
 
 
 def select_parsed_log(df, keep: list[str], value_col: str = "value"):
     """``keep`` columns plus ``parsed``, the nine typed fields and ``event_time``.
 
-    One regex pass lists all nine groups at once: replacing the whole-line match by its groups
-    joined with a NUL separator changes a line exactly when it matches, and splitting the
-    result gives the fields. The listing is computed in its own projection so the pattern
-    runs once per line. The rare line that already holds a NUL is parsed group by group.
+    One regex pass lists all nine groups at once: the whole-line match is replaced by its groups
+    joined with a NUL separator, and splitting the result gives the fields; a second match on
+    the raw line says whether it parses. Both are computed once per line in a projection, and
+    the typed fields are produced by a generator over it, so filters on the fields stay above
+    the parse instead of being pushed into it (where they would repeat the match). The rare
+    line that already holds a NUL is parsed group by group.
     """
-    staged = df.select(*keep, F.col(value_col).alias("_value"), _log_listing(F.col(value_col)).alias("_listed"))
-    return staged.select(*keep, *_log_fields(F.col("_value"), F.col("_listed")))
+    value = F.col(value_col)
+    staged = df.select(*keep, value.alias("_value"), _log_listing(value).alias("_listed"),
+                       log_parsed(value).alias("_parsed"))
+    fields = _log_fields(F.col("_value"), F.col("_listed"), F.col("_parsed"))
+    return staged.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def with_parsed_log(df, value_col: str = "value"):

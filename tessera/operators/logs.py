@@ -89,8 +89,19 @@ def sliding_key_counts(df: DataFrame, time_col: str, key: str,
         F.col("hits").cast("bigint").alias("hits"))
 
 
-def top_per_group(df: DataFrame, group: str, order: list, k: int, rank_col: str = "rank") -> DataFrame:
-    """Rows ranked 1..k within each ``group`` value by ``order`` (ties broken by the order)."""
+def top_per_group(df: DataFrame, group: str, order: list, k: int, rank_col: str = "rank",
+                  salt_by: list[str] | None = None, salt_buckets: int = 32) -> DataFrame:
+    """Rows ranked 1..k within each ``group`` value by ``order`` (ties broken by the order).
+
+    With ``salt_by``, a group's rows are first spread over ``salt_buckets`` sub-groups by a
+    hash of those columns and only each sub-group's own top k survive; the final ranking then
+    sees at most k rows per sub-group. The result is the same (a row in a group's top k is in
+    its sub-group's top k), but no task has to sort a whole large group.
+    """
+    if salt_by:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets))
+        w1 = Window.partitionBy(F.col(group), salt).orderBy(*order)
+        df = df.withColumn("_pre", F.row_number().over(w1)).where(F.col("_pre") <= k).drop("_pre")
     w = Window.partitionBy(group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
@@ -102,9 +113,16 @@ def failure_rate_by(df: DataFrame, key: str) -> DataFrame:
     return agg.withColumn("failure_share", F.col("failures") / F.col("requests"))
 
 
-def approx_distinct_by(df: DataFrame, key: str, value: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per ``key`` (mergeable partial sketches)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(name))
+def approx_distinct_by(df: DataFrame, key: str, value: str, name: str, lg_k: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null ``value`` per ``key``.
+
+    Uses the DataSketches HLL sketch (relative standard error about 1.04 / 2^(lg_k / 2), 1.6%
+    at the default): partial sketches merge across partitions, and a key with few values keeps
+    a small, near-exact list instead of a full register array, which matters when most keys
+    are small.
+    """
+    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(name))
 
 
 def approx_quantiles_by(df: DataFrame, key: str, value: str, quantiles: dict[str, float],

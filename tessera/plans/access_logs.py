@@ -138,7 +138,7 @@ def hourly_top_urls(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     rows = parsed_urls(read_access_lines(spark, data_dir)).where(F.col("event_time").isNotNull())
     hits = rows.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "url").agg(
         F.count(F.lit(1)).alias("hits"))
-    ranked = ops.top_per_group(hits, "hour_start", [F.desc("hits"), F.asc("url")], k)
+    ranked = ops.top_per_group(hits, "hour_start", [F.desc("hits"), F.asc("url")], k, salt_by=["url"])
     return ranked.select("hour_start", "rank", "url", "hits")
 
 
@@ -165,7 +165,7 @@ def sliding_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_urls(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest URLs of every 300 s arrival window sliding by one second."""
     counts = sliding_url_counts(spark, data_dir)
-    ranked = ops.top_per_group(counts, "window_start", [F.desc("hits"), F.asc("url")], k)
+    ranked = ops.top_per_group(counts, "window_start", [F.desc("hits"), F.asc("url")], k, salt_by=["url"])
     return ranked.select("window_start", "rank", "url", "hits")
 
 

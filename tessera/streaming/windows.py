@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import logs as L
 from tessera.functions.text import whitespace_tokens
 from tessera.operators import logs as ops
-from tessera.streaming.runner import read_batches, start, write_batch
+from tessera.streaming.runner import batch_folders, read_batches, start, write_batch
 
 # ---------------------------------------------------------------------------------------------
 # Event-time status counts
@@ -114,7 +114,7 @@ def current_url_seconds(spark: SparkSession, out_dir: str) -> DataFrame:
 def top_urls_from_seconds(seconds: DataFrame, k: int = 10, length: int = 300) -> DataFrame:
     """Top ``k`` URLs of every ``length``-second window, from per-second URL counts."""
     counts = ops.sliding_key_counts(seconds, "second", "url", length=length, slide=1, count_col="c")
-    ranked = ops.top_per_group(counts, "window_start", [F.desc("hits"), F.asc("url")], k)
+    ranked = ops.top_per_group(counts, "window_start", [F.desc("hits"), F.asc("url")], k, salt_by=["url"])
     return ranked.select("window_start", "rank", "url", "hits")
 
 
@@ -150,7 +150,14 @@ def run_trending_urls(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
 
 
 def read_trending(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest ranking of every window over all written batches."""
-    rows = read_batches(spark, f"{out_dir}/top", "window_start timestamp, rank int, url string, hits bigint")
+    """Latest ranking of every window over all written batches.
+
+    A window ranked again by a later batch takes that batch's rows. When a single batch wrote
+    rankings, its rows are the result as they are.
+    """
+    schema = "window_start timestamp, rank int, url string, hits bigint"
+    rows = read_batches(spark, f"{out_dir}/top", schema)
+    if len(batch_folders(spark, f"{out_dir}/top")) <= 1:
+        return rows.select("window_start", "rank", "url", "hits")
     latest = rows.groupBy("window_start").agg(F.max("batch").alias("batch"))
     return rows.join(latest, ["window_start", "batch"]).select("window_start", "rank", "url", "hits")
