@@ -63,6 +63,15 @@ def triplets(vertices: DataFrame, edges: DataFrame, attrs: list[str]) -> DataFra
     return edges.join(src, "src", "left").join(dst, "dst", "left")
 
 
+def subgraph(vertices: DataFrame, edges: DataFrame, attrs: list[str], keep_edge) -> DataFrame:
+    """Edges whose triplet satisfies ``keep_edge``; every vertex stays in the graph.
+
+    ``keep_edge`` is a Column over the edge columns and ``src_<attr>`` / ``dst_<attr>``.
+    Returns the kept edges with their original columns.
+    """
+    return triplets(vertices, edges, attrs).where(keep_edge).select(*edges.columns)
+
+
 def in_degrees(edges: DataFrame) -> DataFrame:
     """(id, in_degree) for every vertex with at least one incoming edge row."""
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.common import reliable_checkpoint
+
 WINDOW_SECONDS = 300
 
 
@@ -41,10 +43,23 @@ def running_outcome_totals(window_counts: DataFrame, seconds: int = WINDOW_SECON
         F.sum("f").over(w).cast("bigint").alias("failures"))
 
 
+def window_outcome_counts(window_counts: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Successes and failures of each window on its own, idle windows included as zeros."""
+    per_window = window_counts.groupBy("window_start").agg(
+        F.sum(F.when(F.col("outcome") == "Success", F.col("n")).otherwise(0)).cast("bigint").alias("successes"),
+        F.sum(F.when(F.col("outcome") == "Failure", F.col("n")).otherwise(0)).cast("bigint").alias("failures"))
+    span = per_window.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
+    starts = span.select(F.explode(F.sequence(
+        "lo", "hi", F.make_dt_interval(secs=F.lit(seconds)))).alias("window_start"))
+    return starts.join(per_window, "window_start", "left").na.fill(0, ["successes", "failures"])
+
+
 def error_alarm(totals: DataFrame, min_failures: int = 100, ratio: float = 0.5) -> DataFrame:
     """Add ``alarm``: failures exceed ``min_failures`` and ``ratio`` times the successes.
 
     Multiplying instead of dividing makes zero successes fire once failures pass the floor.
+    Apply it to running totals for the cumulative alarm, or to ``window_outcome_counts`` for
+    one that looks at each five minutes alone.
     """
     f, s = F.col("failures"), F.col("successes")
     return totals.withColumn("alarm", (f > min_failures) & (f > F.lit(ratio) * s))
@@ -135,3 +150,80 @@ def approx_quantiles_by(df: DataFrame, key: str, value: str, quantiles: dict[str
     agg = df.groupBy(key).agg(*aggs)
     extra = [count_name] if count_name else []
     return agg.select(key, *extra, *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def _counts_in_ranges(rows: DataFrame, length: int, span: int) -> DataFrame:
+    """Exact hits of each key for every window start of its range.
+
+    ``rows`` holds (q, k, t, c): c rows of key k at second t >= q * span, for the windows
+    [s, s + length) with s in [q * span, q * span + span). Each count enters at the first
+    window start that sees it (clipped to the range) and leaves after the last; running sums
+    per (q, k) give constant stretches, expanded to their starts. Returns (q, k, s, hits) for
+    hits > 0.
+    """
+    lo = F.col("q") * span
+    enter = F.greatest(F.col("t") - (length - 1), lo)
+    events = rows.select("q", "k", F.explode(F.array(
+        F.struct(enter.alias("at"), F.col("c").alias("d")),
+        F.struct((F.col("t") + 1).alias("at"), (-F.col("c")).alias("d")))).alias("e"))
+    changes = (events.where(F.col("e.at") < lo + span)
+               .groupBy("q", "k", F.col("e.at").alias("at")).agg(F.sum("e.d").alias("d")))
+    w = Window.partitionBy("q", "k").orderBy("at")
+    levels = changes.select(
+        "q", "k", "at",
+        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("hits"),
+        F.coalesce(F.lead("at").over(w), F.col("q") * span + span).alias("until"))
+    stretches = levels.where(F.col("hits") > 0)
+    return stretches.select("q", "k", "hits", F.explode(F.sequence(F.col("at"), F.col("until") - 1)).alias("s"))
+
+
+def top_sliding_keys(df: DataFrame, time_col: str, key: str, k: int = 10, length: int = WINDOW_SECONDS,
+                     count_col: str | None = None, span: int = 60) -> DataFrame:
+    """The ``k`` keys with most rows in every window [s, s + length) starting each second.
+
+    Ranked by hits descending, then key ascending; windows and keys without rows give none.
+    Exact, without expanding every key into every window it touches. Window starts are grouped
+    into ranges of ``span`` seconds (``span`` divides ``length``); for the range starting at
+    q * span:
+
+    * every window of the range contains the core seconds [q * span + span,
+      q * span + length), so a key's core count is a lower bound of its hits in each of them,
+      and the k-th largest core count is a floor under every window's k-th largest hits;
+    * every window lies inside [q * span, q * span + length + span), so a key's count there is
+      an upper bound of its hits in each of them.
+
+    A key whose upper bound is below the floor cannot rank anywhere in the range. Only the
+    remaining (key, range) pairs are expanded to exact hits per window start and ranked. With
+    heavy-tailed keys the floor is high and almost every key drops out; where a range holds
+    fewer than k keys nothing can be dropped, but then there is little to expand.
+    """
+    if length % span:
+        raise ValueError("span must divide the window length")
+    parts = length // span
+    weight = F.col(count_col) if count_col else F.lit(1)
+    # Per-second counts feed two passes; they are materialized once.
+    steps = reliable_checkpoint(
+        df.select(F.col(key).alias("k"),
+                  F.floor(F.unix_micros(F.col(time_col)) / F.lit(1_000_000)).cast("bigint").alias("t"),
+                  weight.alias("w"))
+        .groupBy("k", "t").agg(F.sum("w").cast("bigint").alias("c")))
+    sub = F.floor(F.col("t") / span).cast("bigint")
+    # A second in sub-range b serves the ranges q = b - j, j = 0..parts; it is in their core
+    # for j = 1..parts-1.
+    served = F.explode(F.array(*[F.struct((sub - j).alias("q"), F.lit(0 < j < parts).alias("core"))
+                                 for j in range(parts + 1)])).alias("r")
+    step_rows = steps.select("k", "t", "c", served).select("k", "t", "c", "r.q", "r.core")
+    per_sub = steps.groupBy("k", sub.alias("b")).agg(F.sum("c").alias("c"))
+    bounds = (per_sub.select("k", "c", F.explode(F.array(*[
+        F.struct((F.col("b") - j).alias("q"), F.lit(0 < j < parts).alias("core")) for j in range(parts + 1)]))
+        .alias("r")).groupBy(F.col("r.q").alias("q"), "k")
+        .agg(F.sum("c").alias("ub"), F.sum(F.when(F.col("r.core"), F.col("c")).otherwise(0)).alias("lb")))
+    kth = (top_per_group(bounds.where(F.col("lb") > 0), "q", [F.desc("lb"), F.asc("k")], k,
+                         rank_col="_r", salt_by=["k"])
+           .where(F.col("_r") == k).select("q", F.col("lb").alias("floor")))
+    survivors = (bounds.join(kth, "q", "left")
+                 .where(F.col("ub") >= F.coalesce(F.col("floor"), F.lit(0))).select("q", "k"))
+    exact = _counts_in_ranges(step_rows.join(survivors, ["q", "k"], "left_semi"), length, span)
+    ranked = top_per_group(exact, "s", [F.desc("hits"), F.asc("k")], k, salt_by=["k"])
+    return ranked.select(F.timestamp_seconds(F.col("s")).alias("window_start"), "rank",
+                         F.col("k").alias(key), F.col("hits").cast("bigint").alias("hits"))

@@ -116,6 +116,16 @@ def error_alarm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.error_alarm(running_status_totals(spark, data_dir))
 
 
+def window_error_alarm(spark: SparkSession, data_dir: str, min_failures: int = 10) -> DataFrame:
+    """The alarm on each five-minute window alone: failures > ``min_failures`` and > half the successes.
+
+    Unlike the cumulative alarm, a burst of failures fires in the windows it occupies and
+    clears once they pass, whatever the traffic before.
+    """
+    counts = outcome_window_counts(read_access_lines(spark, data_dir))
+    return ops.error_alarm(ops.window_outcome_counts(counts), min_failures=min_failures)
+
+
 def failure_rate_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures and failure share per client host over parsed lines."""
     lines = read_access_lines(spark, data_dir)
@@ -164,9 +174,8 @@ def sliding_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_urls(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest URLs of every 300 s arrival window sliding by one second."""
-    counts = sliding_url_counts(spark, data_dir)
-    ranked = ops.top_per_group(counts, "window_start", [F.desc("hits"), F.asc("url")], k, salt_by=["url"])
-    return ranked.select("window_start", "rank", "url", "hits")
+    rows = url_rows(read_access_lines(spark, data_dir))
+    return ops.top_sliding_keys(rows, "arrived_at", "url", k)
 
 
 # DuckDB statement of the parsed log: one row per delivered line with the typed fields.
@@ -269,3 +278,15 @@ x AS (SELECT unnest(generate_series(sec - 299, sec)) AS start, url, c FROM s)
 SELECT make_timestamp(start * 1000000) AS window_start, url, CAST(sum(c) AS BIGINT) AS hits
 FROM x GROUP BY start, url
 """
+
+WINDOW_ERROR_ALARM_SQL = f"""
+WITH c AS ({TUMBLING_STATUS_COUNTS_SQL}),
+w AS (SELECT window_start,
+             CAST(sum(CASE WHEN outcome = 'Success' THEN n ELSE 0 END) AS BIGINT) AS successes,
+             CAST(sum(CASE WHEN outcome = 'Failure' THEN n ELSE 0 END) AS BIGINT) AS failures
+      FROM c GROUP BY window_start),
+g AS (SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 300 SECOND)) AS window_start FROM w)
+SELECT g.window_start, coalesce(successes, 0) AS successes, coalesce(failures, 0) AS failures,
+       coalesce(failures, 0) > 10 AND coalesce(failures, 0) > 0.5 * coalesce(successes, 0) AS alarm
+FROM g LEFT JOIN w USING (window_start)
+"""

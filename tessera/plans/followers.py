@@ -86,8 +86,8 @@ def filtered_subgraph_components(spark: SparkSession, data_dir: str) -> DataFram
     """Components after dropping edges into default (missing) accounts; all vertices stay."""
     vertices = graph_vertices(spark, data_dir)
     edges = follows(spark, data_dir).select("src", "dst")
-    t = G.triplets(vertices, edges, ["role"])
-    kept = t.where(F.col("dst_role").isNull() | (F.col("dst_role") != "Missing")).select("src", "dst")
+    kept = G.subgraph(vertices, edges, ["role"],
+                      F.col("dst_role").isNull() | (F.col("dst_role") != DEFAULT_VERTEX["role"]))
     comp = G.connected_components(kept, vertices)
     return comp.select(F.col("id").alias("person_id"), "component")
 

@@ -40,3 +40,34 @@ def read_census_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(schema).option("header", "false").option("quote", "")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "PERMISSIVE").csv(path))
+
+
+def read_interactions(spark: SparkSession, path: str) -> DataFrame:
+    """Item ids of a tab-separated interaction log: the second field of each line.
+
+    Lines without a numeric second field give no row.
+    """
+    fields = F.split(F.col("value"), "\t")
+    items = spark.read.text(path).select(F.get(fields, 1).try_cast("bigint").alias("item_id"))
+    return items.where(F.col("item_id").isNotNull())
+
+
+def read_catalog(spark: SparkSession, path: str, on_malformed: str = "drop") -> DataFrame:
+    """(position, item_id, title) from 'id|title|...' catalogue lines.
+
+    Byte sequences that are not valid UTF-8 become U+FFFD. Lines without a numeric id and a
+    second field are malformed: dropped, or with ``on_malformed='fail'`` an error.
+    ``position`` increases with the line's place in the files, so later lines can supersede
+    earlier ones.
+    """
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("position"), F.make_valid_utf8("value").alias("line"))
+    parts = F.split(F.col("line"), r"\|")
+    parsed = lines.select("position", F.get(parts, 0).try_cast("bigint").alias("item_id"),
+                          F.get(parts, 1).alias("title"))
+    bad = F.col("item_id").isNull() | F.col("title").isNull()
+    if on_malformed == "fail":
+        n_bad = parsed.where(bad).count()
+        if n_bad:
+            raise ValueError(f"{n_bad} malformed catalogue lines")
+    return parsed.where(~bad)

@@ -113,9 +113,7 @@ def current_url_seconds(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def top_urls_from_seconds(seconds: DataFrame, k: int = 10, length: int = 300) -> DataFrame:
     """Top ``k`` URLs of every ``length``-second window, from per-second URL counts."""
-    counts = ops.sliding_key_counts(seconds, "second", "url", length=length, slide=1, count_col="c")
-    ranked = ops.top_per_group(counts, "window_start", [F.desc("hits"), F.asc("url")], k, salt_by=["url"])
-    return ranked.select("window_start", "rank", "url", "hits")
+    return ops.top_sliding_keys(seconds, "second", "url", k, length, count_col="c")
 
 
 def run_trending_urls(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,

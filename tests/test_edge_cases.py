@@ -187,3 +187,38 @@ def test_unseen_category_is_scored(spark):
     blocks = {r.cat: list(r.features.toArray())[1:] for r in model.transform(train.unionByName(test)).collect()}
     assert blocks["c"] not in (blocks["a"], blocks["b"])
     assert sum(blocks["c"]) == 1.0
+
+
+def test_text_readers_round_trip(spark, tmp_path):
+    # Made-up interaction and catalogue files for the test, one catalogue line with bad UTF-8.
+    inter = tmp_path / "u.data"
+    inter.write_text("1\t50\t5\t881250949\n2\t172\t3\t891717742\nbroken line\n")
+    cat = tmp_path / "u.item"
+    cat.write_bytes(b"1|Toy Story (1995)|x\n2|Caf\xe9 (1990)|y\n3\n4|Later|z\n1|Toy Story re-release|w\n")
+    from tessera.sources.text import read_catalog, read_edge_list, read_interactions
+    assert sorted(r.item_id for r in read_interactions(spark, str(inter)).collect()) == [50, 172]
+    rows = read_catalog(spark, str(cat)).orderBy("position").collect()
+    assert [(r.item_id, r.title) for r in rows] == [
+        (1, "Toy Story (1995)"), (2, "Caf� (1990)"), (4, "Later"), (1, "Toy Story re-release")]
+    with pytest.raises(ValueError):
+        read_catalog(spark, str(cat), on_malformed="fail")
+    edges = tmp_path / "edges.txt"
+    edges.write_text("# comment\n1 2\n\n2\t3 extra\n")
+    assert sorted(tuple(r) for r in read_edge_list(spark, str(edges)).collect()) == [(1, 2), (2, 3)]
+
+
+def test_pairs_text_round_trip(spark, tmp_path):
+    from tessera.sources.sinks import write_pairs_as_text
+    from tessera.sources.text import read_pairs_text
+    df = spark.createDataFrame([(1, 0.5), (-2, 1.25e-7)], "id long, rank double")
+    write_pairs_as_text(df, "id", "rank", str(tmp_path / "out"))
+    lines = sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect())
+    assert lines == ["(-2,1.25E-7)", "(1,0.5)"]
+    assert sorted(read_pairs_text(spark, str(tmp_path / "out"), "id", "rank").collect()) == sorted(df.collect())
+
+
+def test_subgraph_keeps_all_vertices(spark):
+    vertices = spark.createDataFrame([(1, "a"), (2, "Missing")], "id long, role string")
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long")
+    kept = G.subgraph(vertices, edges, ["role"], F.col("dst_role") != "Missing")
+    assert kept.collect() == [Row(src=2, dst=1)]

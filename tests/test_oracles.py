@@ -21,6 +21,7 @@ CASES = [
     (access_logs.tumbling_status_counts, access_logs.TUMBLING_STATUS_COUNTS_SQL),
     (access_logs.running_status_totals, access_logs.RUNNING_STATUS_TOTALS_SQL),
     (access_logs.error_alarm_windows, access_logs.ERROR_ALARM_WINDOWS_SQL),
+    (access_logs.window_error_alarm, access_logs.WINDOW_ERROR_ALARM_SQL),
     (access_logs.failure_rate_by_host, access_logs.FAILURE_RATE_BY_HOST_SQL),
     (access_logs.hourly_top_urls, access_logs.HOURLY_TOP_URLS_SQL),
     (ratings.item_rating_counts, ratings.ITEM_RATING_COUNTS_SQL),
