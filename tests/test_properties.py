@@ -151,3 +151,46 @@ def test_keyed_split_is_stable_and_balanced(spark):
     assert abs(share - 0.7) < 0.01 + 3 / 20000 ** 0.5
     folds = M.keyed_folds(df, "record_id", 5, 7).groupBy("fold").count().collect()
     assert sorted(r.fold for r in folds) == [0, 1, 2, 3, 4]
+
+
+def brute_top_sliding(rows, k, length):
+    """Top k keys of every window [s, s + length) by hits desc, key asc, from (key, second) rows."""
+    from collections import Counter
+    seconds = sorted({t for _, t in rows})
+    starts = sorted({s for t in seconds for s in range(t - length + 1, t + 1)})
+    by_second = defaultdict(Counter)
+    for key, t in rows:
+        by_second[t][key] += 1
+    out = []
+    for s in starts:
+        hits = Counter()
+        for t in range(s, s + length):
+            hits.update(by_second.get(t, {}))
+        ranked = sorted(hits.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        out += [(s, i + 1, key, n) for i, (key, n) in enumerate(ranked)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("dense", [True, False])
+def test_top_sliding_keys_match_brute_force(spark, dense):
+    import datetime as dt
+    from tessera.operators.logs import top_sliding_keys
+    rng = random.Random(11 if dense else 12)
+    rows = []
+    if dense:
+        # Made-up heavy-tailed traffic: a few busy keys every second, many keys seen once.
+        for t in range(0, 400):
+            for h in range(6):
+                rows += [(f"/hot{h}", t)] * rng.randrange(0, 4 - h // 2)
+            rows.append((f"/once{t}", t))
+    else:
+        # Sparse traffic: at most one key per second, many ties.
+        rows = [(f"/u{rng.randrange(30)}", t) for t in range(0, 900, 7)]
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(key, base + dt.timedelta(seconds=t, microseconds=500)) for key, t in rows],
+                               "url string, arrived_at timestamp")
+    got = top_sliding_keys(df, "arrived_at", "url", k=3, length=60, span=20).collect()
+    epoch = int(base.timestamp())
+    want = brute_top_sliding([(key, epoch + t) for key, t in rows], 3, 60)
+    assert sorted((int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) if r.window_start.tzinfo is None
+                   else int(r.window_start.timestamp()), r.rank, r.url, r.hits) for r in got) == want
