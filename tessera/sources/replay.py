@@ -165,5 +165,22 @@ class ArrivalReplaySource(DataSource):
         return _ArrivalReplayReader(self.options, schema)
 
 
+def _pickle_by_value() -> None:
+    """Send this module's code with the source instead of importing it on the workers.
+
+    Spark runs the source's offset and read calls in Python workers, which may not have this
+    package installed (a source tree on the driver only); pickling the module by value lets
+    them run it all the same. An installed package is imported normally.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    module = sys.modules[__name__]
+    if "-packages" not in (module.__file__ or ""):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def register(spark: SparkSession) -> None:
+    """Register the source with the session."""
+    _pickle_by_value()
     spark.dataSource.register(ArrivalReplaySource)
