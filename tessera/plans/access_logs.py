@@ -290,3 +290,10 @@ SELECT g.window_start, coalesce(successes, 0) AS successes, coalesce(failures, 0
        coalesce(failures, 0) > 10 AND coalesce(failures, 0) > 0.5 * coalesce(successes, 0) AS alarm
 FROM g LEFT JOIN w USING (window_start)
 """
+
+TRENDING_URLS_SQL = f"""
+SELECT window_start, CAST(rank AS INTEGER) AS rank, url, hits FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY hits DESC, url) AS rank
+  FROM ({SLIDING_URL_COUNTS_SQL}))
+WHERE rank <= 10
+"""

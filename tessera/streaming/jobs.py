@@ -142,18 +142,14 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, outcome, CA
 FROM w GROUP BY ALL
 """
 
-TRENDING_URLS_STREAM_SQL = f"""
-SELECT window_start, CAST(rank AS INTEGER) AS rank, url, hits FROM (
-  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY hits DESC, url) AS rank
-  FROM ({_logs_sql.SLIDING_URL_COUNTS_SQL}))
-WHERE rank <= 10
-"""
+TRENDING_URLS_STREAM_SQL = _logs_sql.TRENDING_URLS_SQL
 
 WINDOWED_FILE_WORD_COUNTS_SQL = r"""
 WITH w AS (
   SELECT make_timestamp(CAST(floor(epoch_us(arrived_at) / 300000000) AS BIGINT) * 300000000) AS slot, word
   FROM (SELECT arrived_at, unnest(regexp_split_to_array(value, '[ 	
-]+')) AS word FROM prose_lines)
+
+]+')) AS word FROM prose_lines)
   WHERE word <> ''),
 x AS (SELECT slot AS window_start, word FROM w
       UNION ALL SELECT slot - INTERVAL 5 MINUTE, word FROM w)

@@ -92,6 +92,13 @@ def test_sliding_url_counts_match_sql(spark, ducks):
     assert as_multiset(got) == as_multiset(want)
 
 
+def test_trending_batch_matches_sql(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    got = access_logs.trending_urls(spark, folder).collect()
+    want = duck_for(folder).execute(access_logs.TRENDING_URLS_SQL).fetchall()
+    assert as_multiset(got) == as_multiset(want)
+
+
 def test_trending_stream_matches_sql(spark):
     folder = os.path.join(data_root(), "sf0.001")
     got = streams.trending_urls_stream(spark, folder).collect()
