@@ -190,21 +190,33 @@ def _small_star(pairs: DataFrame) -> DataFrame:
             .where(F.col("src") != F.col("dst")).distinct())
 
 
+def _is_star_forest(pairs: DataFrame) -> bool:
+    """True when the (larger, smaller) pairs are stars around their least vertices.
+
+    That is the case exactly when every vertex points to one vertex and no pointed-to vertex
+    points anywhere; then each component is one centre and the vertices pointing at it, and
+    further rewrites change nothing.
+    """
+    if not _is_empty(pairs.groupBy("src").count().where(F.col("count") > 1)):
+        return False
+    centres_pointing = pairs.select(F.col("dst").alias("src")).distinct().join(
+        pairs.select("src"), "src", "left_semi")
+    return _is_empty(centres_pointing)
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Label each vertex with the least id in its component, ignoring edge direction.
 
     Alternates the large-star and small-star rewrites of Kiveris et al. ("Connected Components
-    in MapReduce and Beyond", SoCC 2014) until the edge set stops changing; the result is one
-    star per component centred on its least id. Rounds grow with the logarithm of the
+    in MapReduce and Beyond", SoCC 2014) until the edges form one star per component centred
+    on its least id. Rounds grow with the logarithm of the
     component size, and every step is a join or an aggregate over edge rows, so a hub is
     spread over tasks. Vertices without edges are their own component.
     """
     pairs = _checkpoint(simple_undirected(edges))
     for _ in range(MAX_ROUNDS):
-        nxt = _checkpoint(_small_star(_large_star(pairs)))
-        same = (nxt.count() == pairs.count()) and _is_empty(nxt.exceptAll(pairs))
-        pairs = nxt
-        if same:
+        pairs = _checkpoint(_small_star(_large_star(pairs)))
+        if _is_star_forest(pairs):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")

@@ -194,3 +194,16 @@ def test_top_sliding_keys_match_brute_force(spark, dense):
     want = brute_top_sliding([(key, epoch + t) for key, t in rows], 3, 60)
     assert sorted((int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) if r.window_start.tzinfo is None
                    else int(r.window_start.timestamp()), r.rank, r.url, r.hits) for r in got) == want
+
+
+def test_components_on_long_paths_and_stars(spark):
+    rng = random.Random(9)
+    chain = list(range(100, 160))
+    rng.shuffle(chain)
+    rows = list(zip(chain, chain[1:]))
+    rows += [(7, v) for v in range(200, 240)]
+    rows += [(300 + 2 * i, 301 + 2 * i) for i in range(10)]
+    edges = spark.createDataFrame(rows, "src long, dst long").repartition(4)
+    vertex_ids = sorted({v for e in rows for v in e} | {999})
+    vertices = spark.createDataFrame([(v,) for v in vertex_ids], "id long")
+    assert dict(G.connected_components(edges, vertices).collect()) == brute_components(rows, vertex_ids)
