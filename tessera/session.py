@@ -8,12 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: UTC event times, adaptive query execution
-# (coalesced shuffle partitions, skew-join splitting) and ANSI-safe expressions.
+# (coalesced shuffle partitions, skew-join splitting), and streaming state kept in RocksDB
+# on local disk with checkpointed changelogs rather than in executor memory.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
