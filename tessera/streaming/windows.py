@@ -92,7 +92,10 @@ def run_file_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, trigge
 # Trending URLs over 300 s windows sliding by one second
 # ---------------------------------------------------------------------------------------------
 
-SECOND_SCHEMA = "second timestamp, url string, c bigint"
+SECOND_SCHEMA = "second timestamp, url string, c bigint, bucket bigint"
+# Saved per-second counts are partitioned by this many seconds, so a batch reads only the
+# buckets around the seconds it changed.
+SECOND_BUCKET = 300
 
 
 def _url_seconds(lines: DataFrame) -> DataFrame:
@@ -104,9 +107,16 @@ def _url_seconds(lines: DataFrame) -> DataFrame:
         F.col("w.start").alias("second"), "url", "c")
 
 
-def current_url_seconds(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest hit count of every (second, url) over all written batches."""
+def _second_bucket(second: F.Column) -> F.Column:
+    return F.floor(F.unix_seconds(second) / SECOND_BUCKET).cast("bigint")
+
+
+def current_url_seconds(spark: SparkSession, out_dir: str, lo=None, hi=None) -> DataFrame:
+    """Latest hit count of every (second, url) over all written batches, within [lo, hi]."""
     all_rows = read_batches(spark, f"{out_dir}/seconds", SECOND_SCHEMA)
+    if lo is not None:
+        all_rows = all_rows.where(F.col("bucket").between(_second_bucket(lo), _second_bucket(hi))
+                                  & F.col("second").between(lo, hi))
     w = Window.partitionBy("second", "url").orderBy(F.desc("batch"))
     return all_rows.withColumn("r", F.row_number().over(w)).where("r = 1").select("second", "url", "c")
 
@@ -130,7 +140,8 @@ def run_trending_urls(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch, f"{out_dir}/seconds", batch_id)
+            (batch.withColumn("bucket", _second_bucket(F.col("second"))).write.mode("overwrite")
+             .partitionBy("bucket").parquet(f"{out_dir}/seconds/batch={batch_id}"))
             span = batch.agg(F.min("second").alias("lo"), F.max("second").alias("hi")).first()
         finally:
             batch.unpersist()
@@ -138,7 +149,7 @@ def run_trending_urls(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
             return
         lo = F.lit(span["lo"]) - F.make_dt_interval(secs=F.lit(length - 1))
         hi = F.lit(span["hi"]) + F.make_dt_interval(secs=F.lit(length - 1))
-        near = current_url_seconds(spark, out_dir).where(F.col("second").between(lo, hi))
+        near = current_url_seconds(spark, out_dir, lo, hi)
         top = top_urls_from_seconds(near, k, length).where(
             F.col("window_start").between(lo, F.lit(span["hi"])))
         write_batch(top, f"{out_dir}/top", batch_id)

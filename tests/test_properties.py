@@ -7,7 +7,6 @@ import random
 from collections import defaultdict, deque
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators import ml as M

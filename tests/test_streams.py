@@ -82,3 +82,19 @@ def test_running_post_stats(spark):
     posts.run_running_length_stats(messages, os.path.join(root, "out"), os.path.join(root, "ckpt"), DRAIN)
     row = posts.read_latest_stats(spark, os.path.join(root, "out")).first()
     assert (row.n_posts, row.mean_len, row.max_len, row.min_len) == (3, 2, 5, 0)
+
+
+def test_trending_stream_over_several_batches_equals_batch(spark):
+    from tessera.plans.access_logs import trending_urls
+    from tessera.streaming import windows
+    from tessera.streaming.jobs import chunk_ends, replay_span
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), "sf0.001")
+    root = tempfile.mkdtemp(prefix="run-")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    for end in chunk_ends(replay_span(spark, folder, "access_lines"), 3):
+        lines = replay_table(spark, folder, "access_lines", columns=["arrived_at", "value"], end_time_micros=end)
+        windows.run_trending_urls(lines, out, ckpt, DRAIN)
+    got = windows.read_trending(spark, out)
+    want = trending_urls(spark, folder)
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
