@@ -33,17 +33,14 @@ def typed_access_log(lines: DataFrame) -> DataFrame:
 def write_access_log(lines: DataFrame, log_path: str, quarantine_path: str) -> None:
     """Write parsed lines to the log table and unparsed ones to the quarantine table.
 
-    The lines are parsed once; the two outputs are filtered from the same parse.
+    Two passes over the raw lines instead of one cached parse: the log pass parses, and the
+    quarantine pass needs only the whole-line match, so nothing the size of the input is held
+    in memory or spilled.
     """
-    typed = L.select_parsed_log(lines, ["line_id", "arrived_at", "value"])
-    typed = typed.persist()
-    try:
-        (typed.where("parsed").select("line_id", "arrived_at", *LOG_COLUMNS)
-         .write.mode("overwrite").parquet(log_path))
-        (typed.where(~F.col("parsed")).select("line_id", "arrived_at", "value")
-         .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        typed.unpersist()
+    typed = L.select_parsed_log(lines, ["line_id", "arrived_at"])
+    typed.where("parsed").select("line_id", "arrived_at", *LOG_COLUMNS).write.mode("overwrite").parquet(log_path)
+    (lines.where(~L.log_parsed(F.col("value"))).select("line_id", "arrived_at", "value")
+     .write.mode("overwrite").parquet(quarantine_path))
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

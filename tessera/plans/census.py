@@ -87,12 +87,19 @@ def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     The number of dropped rows is logged.
     """
     rows = census(spark, data_dir)
-    dropped = rows.count() - complete_rows(rows).count()
-    log.info("census_feature_vectors: dropped %d rows with nulls", dropped)
+    log.info("census_feature_vectors: dropped %d rows with nulls", rows_with_nulls(rows))
     out, _ = feature_rows(rows)
     return M.features_as_array(out.select("record_id", "label", "features"))
 
 
+def rows_with_nulls(rows: DataFrame) -> int:
+    """Rows with a null in any column the features use, counted in one pass."""
+    any_null = F.lit(False)
+    for c in NUMERIC + CATEGORICAL + [LABEL]:
+        any_null = any_null | F.col(c).isNull()
+    return rows.agg(F.count(F.when(any_null, F.lit(1))).alias("n")).first()["n"]
+
+
 def census_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """record_id and part ('train' 70%, 'test' 30%), drawn from the record id with seed 46."""
     rows = census(spark, data_dir).select("record_id")
@@ -120,25 +127,32 @@ def logistic_holdout_accuracy(spark: SparkSession, data_dir: str, out_dir: str |
     return agg.select("n_test", "accuracy", (F.lit(1.0) - F.col("accuracy")).alias("test_error"))
 
 
-def regularized_logistic_model(spark: SparkSession, data_dir: str):
-    feats, _ = feature_rows(census(spark, data_dir))
+def _regularized_record(spark: SparkSession, feats: DataFrame) -> DataFrame:
     train = M.keyed_split(feats, "record_id", [0.8, 0.2], BASIC_SPLIT_SEED, ["train", "test"]) \
         .where("part = 'train'")
-    return LogisticRegression(maxIter=2, regParam=0.1).fit(train)
+    model = LogisticRegression(maxIter=2, regParam=0.1).fit(train)
+    return M.logistic_model_table(spark, model, "logistic", {"maxIter": 2.0, "regParam": 0.1})
 
 
 def regularized_logistic_model_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lightly trained penalised logistic model published as (model, term, value) rows."""
-    model = regularized_logistic_model(spark, data_dir)
-    return M.logistic_model_table(spark, model, "logistic", {"maxIter": 2.0, "regParam": 0.1})
+    """A lightly trained penalised logistic model published as (model, term, value) rows.
+
+    Fitted on the 80% training part (seed 123) with 2 iterations and penalty 0.1.
+    """
+    feats, _ = feature_rows(census(spark, data_dir))
+    return _regularized_record(spark, feats)
 
 
 def logistic_scores(spark: SparkSession, data_dir: str, model_table: DataFrame | None = None) -> DataFrame:
-    """Margin, probability and prediction of every feature row under a published model table."""
+    """Margin, probability and prediction of every feature row under a published model table.
+
+    Without ``model_table`` the penalised model is fitted and published first, on the same
+    encoded rows that are then scored.
+    """
+    feats, _ = feature_rows(census(spark, data_dir))
     if model_table is None:
-        model_table = regularized_logistic_model_record(spark, data_dir)
-    feats = census_feature_vectors(spark, data_dir)
-    scored = M.score_with_model_table(feats, model_table)
+        model_table = _regularized_record(spark, feats)
+    scored = M.score_with_model_table(M.features_as_array(feats.select("record_id", "features")), model_table)
     return scored.select("record_id", "margin", "probability", "prediction")
 
 
