@@ -222,3 +222,18 @@ def test_subgraph_keeps_all_vertices(spark):
     edges = spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long")
     kept = G.subgraph(vertices, edges, ["role"], F.col("dst_role") != "Missing")
     assert kept.collect() == [Row(src=2, dst=1)]
+
+
+def test_census_csv_round_trip(spark, tmp_path):
+    import os
+    from tessera.sources.tables import read_table
+    from tessera.sources.text import read_census_csv
+    from tests.conftest import data_root
+    rows = read_table(spark, os.path.join(data_root(), "sf0.001"), "census").drop("record_id")
+    out = str(tmp_path / "census_csv")
+    (rows.write.option("header", "false").option("quote", "").option("escape", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("nullValue", "").csv(out))
+    back = read_census_csv(spark, out)
+    assert back.columns == rows.columns
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
