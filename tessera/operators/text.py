@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import content_words, utf16_length
+from tessera.functions.text import STOP_WORDS, utf16_length, word_tokens
 
 
 def word_counts(df: DataFrame, text_col: str, keys: list[str] | None = None,
@@ -16,7 +16,10 @@ def word_counts(df: DataFrame, text_col: str, keys: list[str] | None = None,
     word is summed locally before the shuffle.
     """
     keys = keys or []
-    words = df.select(*keys, F.explode(content_words(F.col(text_col), stop_words)).alias("word"))
+    stops = STOP_WORDS if stop_words is None else list(stop_words)
+    words = df.select(*keys, F.explode(word_tokens(F.col(text_col))).alias("word"))
+    # A long literal list becomes a hash-set lookup per word.
+    words = words.where(~F.col("word").isin(stops)) if stops else words
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
