@@ -1,21 +1,23 @@
 """The error alarm as a stream: five-minute outcome counts, running totals and the alarm.
 
 Lines are classified as they arrive and counted per epoch-aligned five-minute arrival
-window in the state store (update mode). Every micro-batch writes the windows it changed,
-with their new absolute counts, to ``<out>/window_counts/batch=<id>``; the latest count of
-each window over all batches is the current one, so totals survive restarts through the
-checkpointed state and a replayed batch rewrites its own folder. After the counts, the batch
-writes the running totals and alarm of the windows it touched to ``<out>/alarms/batch=<id>``.
+window in the state store (update mode). Every micro-batch merges the windows it changed,
+with their new absolute counts, into the previous batch's snapshot of all window counts and
+writes the result to ``<out>/snapshot/batch=<id>``: one row per window and outcome, so a
+batch reads one small folder however long the stream has run. It then writes the running
+totals and alarm of the windows it touched to ``<out>/alarms/batch=<id>``. A replayed batch
+rebuilds the same snapshot from the one before it, and totals survive restarts through the
+checkpointed state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import logs as L
 from tessera.operators import logs as ops
-from tessera.streaming.runner import read_batches, start, write_batch
+from tessera.streaming.runner import batch_folders, start, write_batch
 
 COUNT_SCHEMA = "window_start timestamp, outcome string, n bigint"
 
@@ -31,12 +33,19 @@ def outcome_counts(lines: DataFrame, watermark: str | None = None) -> DataFrame:
     return counts.select("window_start", "outcome", "n")
 
 
+def _snapshot(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The latest snapshot of window counts, or the latest written before batch ``before``."""
+    ids = sorted(int(name.split("=", 1)[1]) for name in batch_folders(spark, f"{out_dir}/snapshot"))
+    if before is not None:
+        ids = [i for i in ids if i < before]
+    if not ids:
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    return spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/snapshot/batch={ids[-1]}")
+
+
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest count of every (window, outcome) over all written batches."""
-    all_counts = read_batches(spark, f"{out_dir}/window_counts", COUNT_SCHEMA)
-    w = Window.partitionBy("window_start", "outcome").orderBy(F.desc("batch"))
-    return (all_counts.withColumn("r", F.row_number().over(w)).where("r = 1")
-            .select("window_start", "outcome", "n"))
+    """The current count of every (window, outcome)."""
+    return _snapshot(spark, out_dir)
 
 
 def read_alarms(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -56,13 +65,18 @@ def run_alarm_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: d
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch, f"{out_dir}/window_counts", batch_id)
             touched = batch.agg(F.min("window_start").alias("lo")).first()["lo"]
+            if touched is None:
+                return
+            previous = _snapshot(spark, out_dir, before=batch_id)
+            keys = ["window_start", "outcome"]
+            merged = (previous.join(batch.select(*keys), keys, "left_anti")
+                      .unionByName(batch.select(*keys, "n")))
+            merged.write.mode("overwrite").parquet(f"{out_dir}/snapshot/batch={batch_id}")
         finally:
             batch.unpersist()
-        if touched is None:
-            return
-        alarms = read_alarms(spark, out_dir).where(F.col("window_start") >= F.lit(touched))
+        counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/snapshot/batch={batch_id}")
+        alarms = ops.error_alarm(ops.running_outcome_totals(counts)).where(F.col("window_start") >= F.lit(touched))
         write_batch(alarms, f"{out_dir}/alarms", batch_id)
 
     writer = outcome_counts(lines, watermark).writeStream.outputMode("update").foreachBatch(emit)
