@@ -93,9 +93,9 @@ def run_file_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, trigge
 # ---------------------------------------------------------------------------------------------
 
 SECOND_SCHEMA = "second timestamp, url string, c bigint, bucket bigint"
-# Saved per-second counts are partitioned by this many seconds, so a batch reads only the
+# Saved per-second counts are partitioned by day (this many seconds), so a batch reads only the
 # buckets around the seconds it changed.
-SECOND_BUCKET = 300
+SECOND_BUCKET = 86_400
 
 
 def _url_seconds(lines: DataFrame) -> DataFrame:
