@@ -36,18 +36,39 @@ def terms_of(word: str) -> list[str]:
     return [word, *[word[:n] + "*" for n in STARTS if len(word) > n]]
 
 
-def term_counts(text: str | None, column: dict[str, int] | None = None) -> Counter:
-    """How often each term occurs in a text; with ``column``, only its terms, and the other words as OTHER."""
+def words_of(text: str | None) -> Counter:
+    return Counter(WORD.findall((text or "").lower()))
+
+
+def term_counts(text: str | None) -> Counter:
+    """How often each term occurs in a text."""
     found = Counter()
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
-        terms = terms_of(word)
-        if column is not None:
-            terms = [term for term in terms if term in column] or [OTHER]
-        for term in terms:
+    for word, n in words_of(text).items():
+        for term in terms_of(word):
             found[term] += n
     return found
 
 
+class TellingTerms:
+    """A choice of terms; a text's words without any of them count together as OTHER."""
+
+    def __init__(self, terms: list[str]):
+        self.terms = set(terms)
+        # Few words begin like a telling term, so most need no closer look.
+        self.heads = {term[:min(STARTS)] for term in terms}
+
+    def count(self, text: str | None) -> Counter:
+        found, other = Counter(), 0
+        for word, n in words_of(text).items():
+            terms = self.terms.intersection(terms_of(word)) if word[:min(STARTS)] in self.heads else ()
+            for term in terms:
+                found[term] += n
+            other += 0 if terms else n
+        if other:
+            found[OTHER] = other
+        return found
+
+
 class ExampleIndex:
     """Block-max inverted index of examples' unit vectors, with votes fitted to their labels.
 
@@ -58,6 +79,7 @@ class ExampleIndex:
     def __init__(self, terms: list[str], weights: np.ndarray, counts: np.ndarray, labels: np.ndarray,
                  ids: np.ndarray, share: float):
         self.column = {term: i for i, term in enumerate(terms)}
+        self.telling = TellingTerms([term for term in terms if term != OTHER])
         self.weights, self.labels, self.ids = weights, labels, ids
         example, term, n = counts.T
         value = (1 + np.log(n)) * weights[term]
@@ -113,7 +135,7 @@ class ExampleIndex:
         return float(np.log((ones + 0.1 * self.share) / (weight.sum() - ones + 0.1 * (1 - self.share))))
 
     def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
-        best, cosines = self.nearest(*self.vector(term_counts(text, self.column)))
+        best, cosines = self.nearest(*self.vector(self.telling.count(text)))
         return self._probability(self.vote(best, cosines)), best, cosines
 
     def _probability(self, vote: float) -> float:
@@ -142,13 +164,13 @@ class ExampleIndex:
 
 def _document_counts(terms: list[str]):
     """For each partition, in how many texts each of the terms occurs, and the number of texts as OTHER."""
-    column = dict.fromkeys(terms, 0)
+    telling = TellingTerms(terms)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = Counter()
         for batch in batches:
             for text in batch.text:
-                total.update({OTHER, *term_counts(text, column)})
+                total.update({OTHER, *telling.count(text)})
         yield pd.DataFrame(list(total.items()), columns=["term", "n"])
 
     return count
@@ -156,12 +178,12 @@ def _document_counts(terms: list[str]):
 
 def _by_document(terms: list[str] | None = None):
     """A row for each labelled text and each of its terms, or each of the given terms and OTHER."""
-    column = None if terms is None else dict.fromkeys(terms, 0)
+    counted = term_counts if terms is None else TellingTerms(terms).count
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(doc_id, label, term, n) for doc_id, label, text in zip(batch.doc_id, batch.label, batch.text)
-                    for term, n in (term_counts(text, column) or {OTHER: 1}).items()]
+                    for term, n in (counted(text) or {OTHER: 1}).items()]
             yield pd.DataFrame(rows, columns=["doc_id", "label", "term", "n"])
 
     return count
