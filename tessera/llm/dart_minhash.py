@@ -22,8 +22,10 @@ from tessera.operators.graph import connected_components
 # Two texts with similarity 0.8 share a band with a chance of 99.7 %, with 0.9 of all but certainty.
 BANDS = 32
 BAND_WIDTH = 8
-# Members of a bucket that are compared with all others in the second round; later rounds take more.
-HUBS = 64
+# Members of a bucket that are compared with all others in the second round, and their growth by round.
+# A few are enough to join a large group of near copies, so the many pairs of later rounds rarely arise.
+HUBS = 4
+MORE_HUBS = 8
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,10 +121,12 @@ def text_classes(docs: DataFrame, near: float = NEAR) -> DataFrame:
 
     links = stored(_linked(buckets.where("key != hub").select(F.col("key").alias("src"), F.col("hub").alias("dst")),
                            shingles, near), "links")
-    hubs = HUBS
+    hubs, compared = HUBS, False
     while True:
-        labels = stored(connected_components(links, links.select(F.col("src").alias("id"))
-                                             .union(links.select("dst"))), "classes")
+        ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
+        labels = stored(connected_components(links, ends), "classes")
+        if compared:
+            break
         members = buckets.select("band", "key").join(labels, F.col("key") == F.col("id"), "left").select(
             "band", "key", F.coalesce("component", "key").alias("component"))
         open_ = members.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"),
@@ -139,11 +143,8 @@ def text_classes(docs: DataFrame, near: float = NEAR) -> DataFrame:
         found = _linked(pairs.select(F.greatest("one.key", "other.key").alias("src"),
                                      F.least("one.key", "other.key").alias("dst")), shingles, near)
         links = stored(links.union(found), "links")
-        if largest <= hubs:
-            labels = stored(connected_components(links, links.select(F.col("src").alias("id"))
-                                                 .union(links.select("dst"))), "classes")
-            break
-        hubs *= HUBS
+        compared = largest <= hubs
+        hubs *= MORE_HUBS
 
     classed = texts.select("key", "first_id").join(labels, F.col("key") == F.col("id"), "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
