@@ -19,9 +19,9 @@ NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _LIST = NUMBER + r"(?:," + NUMBER + r")*"
 _INDEX_LIST = r"[0-9]+(?:,[0-9]+)*"
 
-DENSE_FORM = r"^\((" + NUMBER + r"),\[(" + _LIST + r")\]\)$"
-SPARSE_FORM = r"^\((" + NUMBER + r"),\(([0-9]+),\[(" + _INDEX_LIST + r")\],\[(" + _LIST + r")\]\)\)$"
-PLAIN_FORM = r"^(" + NUMBER + r"),(" + NUMBER + r"(?: " + NUMBER + r")*)$"
+DENSE_FORM = r"^\((" + NUMBER + r"),\[(" + _LIST + r")\]\)\z"
+SPARSE_FORM = r"^\((" + NUMBER + r"),\(([0-9]+),\[(" + _INDEX_LIST + r")\],\[(" + _LIST + r")\]\)\)\z"
+PLAIN_FORM = r"^(" + NUMBER + r"),(" + NUMBER + r"(?: " + NUMBER + r")*)\z"
 
 
 def _doubles(text: Column, sep: str) -> Column:

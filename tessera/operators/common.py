@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger sides are returned unmarked, so the
-    planner falls back to a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def latest_by(df: DataFrame, key: str, position: str, cols: list[str]) -> DataFrame:
     """One row per ``key``: the values of ``cols`` from its row with the greatest ``position``.
@@ -36,27 +23,16 @@ def earliest_by(df: DataFrame, key: str, position: str, cols: list[str]) -> Data
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` to the shared checkpoint folder and read it back, which cuts its lineage.
 
     Unlike a local checkpoint, the files survive the loss of the executors that wrote them.
+    A join on the result shuffles it anew, so Spark can split a key that holds many of the rows.
+    The files go when the session's JVM ends.
     """
-    from tessera.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    # Cached while checkpointing, so writing the files does not compute the frame again.
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores before CPU-heavy row work, when input is coarse.
-
-    A large input already has a partition per file split and is returned unchanged; a small
-    one read as a few row groups is redistributed round-robin so all cores share the work.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    from tessera.session import job_folder
+    spark = df.sparkSession
+    folder = job_folder(spark, "steps")
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -174,7 +174,8 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, source: int,
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Link every neighbour larger than a vertex to the least id of that vertex's neighbourhood."""
     both = pairs.select("src", "dst").unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    # Written first, so that the join can split the edges of a vertex that holds many of them.
+    low = _checkpoint(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")))
     return (both.where(F.col("dst") > F.col("src")).join(low, "src")
             .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
 

@@ -136,7 +136,9 @@ def approx_distinct_by(df: DataFrame, key: str, value: str, name: str, lg_k: int
     a small, near-exact list instead of a full register array, which matters when most keys
     are small.
     """
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    # The sketch skips empty strings, so it gets hashes, among which the empty string is a value too.
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    sketch = F.hll_sketch_agg(hashed, lg_k)
     return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(name))
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.common import broadcast_if_small, reliable_checkpoint
+from tessera.operators.common import reliable_checkpoint
 
 # Unit interval resolution of keyed pseudo-random draws.
 _DRAW_SCALE = 1 << 30
@@ -65,8 +65,7 @@ def one_hot_slots(df: DataFrame, key: str, columns: list[str], index_table: Data
     zeros, so its active slot is null).
     """
     sizes = index_table.groupBy("column_name").agg((F.count(F.lit(1)) - 1).cast("int").alias("vector_size"))
-    table = broadcast_if_small(index_table.join(sizes, "column_name").select(
-        "column_name", "value", "category_index", "vector_size"))
+    table = index_table.join(sizes, "column_name").select("column_name", "value", "category_index", "vector_size")
     stacked = df.select(key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("cv")).select(key, "cv.*").where(F.col("value").isNotNull())
@@ -75,26 +74,41 @@ def one_hot_slots(df: DataFrame, key: str, columns: list[str], index_table: Data
     return joined.select(key, "column_name", "category_index", "vector_size", slot.alias("active_slot"))
 
 
-def feature_pipeline(categorical: list[str], numeric: list[str], label: str,
-                     handle_invalid: str = "error") -> Pipeline:
+def feature_pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
     """Index the label and categories, one-hot the categories (last dropped), assemble.
 
     Produces ``label`` (double) and ``features``: the numeric columns unscaled, then one
-    block per categorical column. With ``handle_invalid='keep'`` a category unseen when
-    fitting gets its own extra slot instead of failing.
+    block per categorical column.
     """
     idx_cols = [f"{c}__idx" for c in categorical]
     ohe_cols = [f"{c}__vec" for c in categorical]
     return Pipeline(stages=[
         StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc"),
-        StringIndexer(inputCols=categorical, outputCols=idx_cols, stringOrderType="frequencyDesc",
-                      handleInvalid=handle_invalid),
-        OneHotEncoder(inputCols=idx_cols, outputCols=ohe_cols, dropLast=True,
-                      handleInvalid=handle_invalid),
+        StringIndexer(inputCols=categorical, outputCols=idx_cols, stringOrderType="frequencyDesc"),
+        OneHotEncoder(inputCols=idx_cols, outputCols=ohe_cols, dropLast=True),
         VectorAssembler(inputCols=numeric + ohe_cols, outputCol="features"),
     ])
 
 
+def fit_features_with_unseen(rows: DataFrame, categorical: list[str], numeric: list[str], label: str) -> PipelineModel:
+    """The features of ``feature_pipeline``, with one more slot in each block for unseen categories.
+
+    The last known category is all zeros as before.
+    """
+    idx_cols = [f"{c}__idx" for c in categorical]
+    indexed = Pipeline(stages=[
+        StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc"),
+        StringIndexer(inputCols=categorical, outputCols=idx_cols, stringOrderType="frequencyDesc", handleInvalid="keep"),
+    ]).fit(rows)
+    known = [len(labels) for labels in indexed.stages[1].labelsArray]
+    encoded = Pipeline(stages=[
+        OneHotEncoder(inputCols=idx_cols, outputCols=[f"{c}__all" for c in categorical], dropLast=False),
+        *[VectorSlicer(inputCol=f"{c}__all", outputCol=f"{c}__vec", indices=[*range(n - 1), n]) for c, n in zip(categorical, known)],
+        VectorAssembler(inputCols=numeric + [f"{c}__vec" for c in categorical], outputCol="features"),
+    ]).fit(indexed.transform(rows))
+    return PipelineModel(stages=[*indexed.stages, *encoded.stages])
+
+
 def features_as_array(df: DataFrame, vector_col: str = "features") -> DataFrame:
     return df.withColumn(vector_col, vector_to_array(F.col(vector_col)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.common import broadcast_if_small, latest_by
+from tessera.operators.common import latest_by
 
 
 def count_by_key(df: DataFrame, key: str, name: str = "n") -> DataFrame:
@@ -31,11 +31,11 @@ def title_dictionary(titles: DataFrame) -> DataFrame:
 def label_top_items(top: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Label already-limited top rows from the dictionary, keeping rows without a label.
 
-    The dictionary is shipped to every executor when its checked size allows, so the top rows
-    never shuffle.
+    The dictionary is first reduced to the items of ``top``, of which there are few; what is left
+    is as small as ``top`` whatever the catalogue's size.
     """
-    labels = broadcast_if_small(dictionary.select("item_id", "title"))
-    return top.join(labels, "item_id", "left")
+    labels = dictionary.select("item_id", "title").join(F.broadcast(top.select("item_id")), "item_id", "left_semi")
+    return top.join(F.broadcast(labels), "item_id", "left")
 
 
 def numbered(df: DataFrame, order: list, name: str = "position", start: int = 0) -> DataFrame:

@@ -15,7 +15,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.common import broadcast_if_small
 
 STEP = 0.1
 STEPS = 50
@@ -72,7 +71,7 @@ def predict_as_of(points: DataFrame, models: DataFrame, hour_col: str = "hour")
     hours = models.withColumn("until", until).select(
         F.explode(F.sequence(bs + one_hour, F.col("until"), one_hour)).alias(hour_col),
         bs.alias("model_batch"), "weight", "intercept")
-    joined = points.join(broadcast_if_small(hours), hour_col, "left")
+    joined = points.join(hours, hour_col, "left")
     pred = (F.coalesce(F.col("weight"), F.lit(0.0)) * F.col("x")
             + F.coalesce(F.col("intercept"), F.lit(0.0)))
     return joined.withColumn("prediction", pred)

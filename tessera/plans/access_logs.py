@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import logs as L
 from tessera.operators import logs as ops
-from tessera.operators.common import spread_for_cpu
+from tessera.operators.common import reliable_checkpoint
 from tessera.session import job_folder, prepare
 from tessera.sources.tables import read_table
 
@@ -20,9 +20,9 @@ LOG_COLUMNS = ["host", "client", "user", "time_text", "request", "status", "byte
 
 
 def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines, spread over all cores when the table is only a few row groups."""
+    """The delivered lines."""
     prepare(spark)
-    return spread_for_cpu(read_table(spark, data_dir, "access_lines"))
+    return read_table(spark, data_dir, "access_lines")
 
 
 def typed_access_log(lines: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def tumbling_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals since the start after every five-minute window, idle windows included."""
-    counts = outcome_window_counts(read_access_lines(spark, data_dir))
+    # Used twice below; written once, so the log is parsed once.
+    counts = reliable_checkpoint(outcome_window_counts(read_access_lines(spark, data_dir)))
     return ops.running_outcome_totals(counts)
 
 
@@ -119,7 +120,8 @@ def window_error_alarm(spark: SparkSession, data_dir: str, min_failures: int = 1
     Unlike the cumulative alarm, a burst of failures fires in the windows it occupies and
     clears once they pass, whatever the traffic before.
     """
-    counts = outcome_window_counts(read_access_lines(spark, data_dir))
+    # Used twice below; written once, so the log is parsed once.
+    counts = reliable_checkpoint(outcome_window_counts(read_access_lines(spark, data_dir)))
     return ops.error_alarm(ops.window_outcome_counts(counts), min_failures=min_failures)
 
 

@@ -9,12 +9,14 @@ the same on every rerun whatever the partitioning.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tessera.operators import ml as M
 from tessera.session import job_folder, prepare
@@ -49,7 +51,7 @@ def census_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = census(spark, data_dir)
     table = M.category_index_table(rows, [LABEL]).select(
         F.col("value").alias(LABEL), F.col("category_index").alias("label"))
-    joined = rows.select("record_id", LABEL).join(F.broadcast(table), LABEL, "left")
+    joined = rows.select("record_id", LABEL).join(table, LABEL, "left")
     return joined.select("record_id", LABEL, "label")
 
 
@@ -75,8 +77,11 @@ def feature_rows(rows: DataFrame, fit_rows: DataFrame | None = None,
 
     Encoders are fitted on ``fit_rows`` (default: all of ``rows``).
     """
-    pipeline = M.feature_pipeline(CATEGORICAL, NUMERIC, LABEL, handle_invalid)
-    model = pipeline.fit(rows if fit_rows is None else fit_rows)
+    fit_rows = rows if fit_rows is None else fit_rows
+    if handle_invalid == "keep":
+        model = M.fit_features_with_unseen(fit_rows, CATEGORICAL, NUMERIC, LABEL)
+    else:
+        model = M.feature_pipeline(CATEGORICAL, NUMERIC, LABEL).fit(fit_rows)
     out = model.transform(complete_rows(rows)).select("record_id", "label", "features", LABEL)
     return out, model
 
@@ -173,14 +178,25 @@ def _grid(estimator, grid: dict):
 
 
 def _cross_validate(train: DataFrame, estimator, grid: dict, parallelism: int = 4):
-    """Mean exact AUC of each grid setting over seeded key folds, and the refit best model."""
+    """Mean exact AUC of each grid setting over seeded key folds, and the refit best model.
+
+    Fits run side by side. Each gets its own copy of Spark's local properties: with one shared set,
+    a fit that ends can clear the execution id which another is about to read.
+    """
     maps = _grid(estimator, grid)
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
     folded = M.keyed_folds(train, "record_id", N_FOLDS, FOLD_SEED)
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=N_FOLDS, foldCol="fold", parallelism=parallelism, seed=FOLD_SEED)
-    fitted = cv.fit(folded)
-    return maps, list(fitted.avgMetrics), fitted.bestModel
+
+    def auc(settings: dict, fold: int) -> float:
+        model = estimator.fit(folded.where(F.col("fold") != fold), settings)
+        return evaluator.evaluate(model.transform(folded.where(F.col("fold") == fold)))
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        runs = [[pool.submit(inheritable_thread_target(train.sparkSession)(auc), settings, fold) for fold in range(N_FOLDS)]
+                for settings in maps]
+        metrics = [sum(run.result() for run in of_setting) / N_FOLDS for of_setting in runs]
+    best = max(range(len(maps)), key=lambda i: metrics[i])
+    return maps, metrics, estimator.fit(train, maps[best])
 
 
 def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:

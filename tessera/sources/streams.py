@@ -35,6 +35,14 @@ def folder_stream(spark: SparkSession, folder: str, schema: str, fmt: str = "par
     return reader.load(folder)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of a table's files, each picked up once, whether the table is one file or a folder of them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return folder_stream(spark, table_path(data_dir, name), SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
+    return folder_stream(spark, data_dir, SCHEMAS[name], glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
 def text_folder_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of each new text file in ``folder``, stamped with the time they were read."""
     reader = spark.readStream.format("text")

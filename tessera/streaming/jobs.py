@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tessera.plans import access_logs as _logs_sql
 from tessera.plans import text as _text_sql
 from tessera.session import job_folder, prepare
-from tessera.sources.streams import folder_stream, replay_table
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.streams import replay_table, table_files
 from tessera.streaming import alarm, ingest, posts, regression, windows
-from tessera.streaming.runner import DRAIN
+from tessera.streaming.runner import DRAIN, ONE_SECOND, finish
 
 
 def _lines(spark: SparkSession, data_dir: str, columns=("arrived_at", "value")) -> DataFrame:
@@ -60,10 +59,15 @@ def watermarked_status_counts(spark: SparkSession, data_dir: str, delay: str = "
     prepare(spark)
     out = job_folder(spark, "watermarked_status_counts")
     span = replay_span(spark, data_dir, "access_lines")
-    for end in chunk_ends(span, chunks):
+    *earlier, last = chunk_ends(span, chunks)
+    for end in [*earlier, last]:
         lines = replay_table(spark, data_dir, "access_lines", columns=["arrived_at", "value"],
                              end_time_micros=end)
-        windows.run_watermarked_status_counts(lines, out, f"{out}/checkpoint", DRAIN, delay)
+        # A drained run stops before it writes the windows that its own rows close; a live one goes on.
+        query = windows.run_watermarked_status_counts(lines, out, f"{out}/checkpoint",
+                                                      ONE_SECOND if end == last else DRAIN, delay)
+        if end == last:
+            finish(query)
     return spark.read.schema("window_start timestamp, window_end timestamp, outcome string, n bigint") \
         .parquet(f"{out}/result")
 
@@ -97,8 +101,7 @@ def windowed_file_word_counts(spark: SparkSession, data_dir: str, trigger: dict
     """Word counts in ten-minute windows sliding every five over the prose files of the folder."""
     prepare(spark)
     out = job_folder(spark, "windowed_file_word_counts")
-    lines = folder_stream(spark, data_dir, SCHEMAS["prose_lines"], glob="prose_lines.parquet",
-                          max_files_per_trigger=1).select("arrived_at", "value")
+    lines = table_files(spark, data_dir, "prose_lines", max_files_per_trigger=1).select("arrived_at", "value")
     windows.run_file_word_counts(lines, out, f"{out}/checkpoint", trigger or DRAIN)
     return spark.read.parquet(f"{out}/result")
 
@@ -107,7 +110,7 @@ def running_post_length_stats(spark: SparkSession, data_dir: str, trigger: dict
     """Running count, truncated mean, longest and shortest post length after the last batch."""
     prepare(spark)
     out = job_folder(spark, "running_post_length_stats")
-    messages = folder_stream(spark, data_dir, SCHEMAS["posts"], glob="posts.parquet").select("text")
+    messages = table_files(spark, data_dir, "posts").select("text")
     posts.run_running_length_stats(messages, out, f"{out}/checkpoint", trigger or DRAIN)
     return posts.read_latest_stats(spark, out)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +25,18 @@ def start(writer, checkpoint: str, trigger: dict | None = None, wait: bool | Non
     return query
 
 
+def finish(query: StreamingQuery, idle_seconds: float = 3.0) -> None:
+    """Let a live query take all input there is, then the batches that follow from it, and stop it."""
+    try:
+        query.processAllAvailable()
+        last = None
+        while last != (last := query.lastProgress and query.lastProgress["batchId"]) or query.status["isTriggerActive"]:
+            time.sleep(idle_seconds)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch=<id>``, replacing a replayed batch."""
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
