@@ -10,6 +10,7 @@ Sub-packages:
                   graph algorithms, feature encoding, model scoring.
 * ``plans``     - whole batch jobs over a folder of tables, one function per job.
 * ``streaming`` - whole Structured Streaming jobs with checkpointed, restartable state.
+* ``llm``       - preparing text for language models; nothing else imports it.
 """
 
 __version__ = "0.1.0"
