@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import NEAR, mixed, numbered_shingles, on_workers, stored
@@ -22,10 +22,8 @@ from tessera.operators.graph import connected_components
 # Two texts with similarity 0.8 share a band with a chance of 99.7 %, with 0.9 of all but certainty.
 BANDS = 32
 BAND_WIDTH = 8
-# Members of a bucket that are compared with all others in the second round, and their growth by round.
-# A few are enough to join a large group of near copies, so the many pairs of later rounds rarely arise.
-HUBS = 4
-MORE_HUBS = 8
+# Members of a bucket, about, that are compared with all of other classes in the third round.
+FEW = 4
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,6 +86,44 @@ def _linked(pairs: DataFrame, shingles: DataFrame, near: float) -> DataFrame:
     return both.where(exact("of_src", "of_dst") >= near).select("src", "dst")
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    """The class (id, component) of every linked text."""
+    return stored(connected_components(links, links.select(F.col("src").alias("id")).union(links.select("dst"))), "classes")
+
+
+def _unsettled(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that still hold several classes, with their ``component``."""
+    members = buckets.join(_labels(links), F.col("key") == F.col("id"), "left").select(
+        "band", "key", "hub", F.coalesce("component", "key").alias("component"))
+    several = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.count("*").alias("n")).where("low != high")
+    return stored(members.join(stored(several.select("band", "n"), "unsettled-bands"), "band"), "unsettled")
+
+
+def _sharing_rare_shingles(texts: DataFrame, shingles: DataFrame, near: float) -> DataFrame:
+    """Pairs of texts of different classes that may be near copies, none left out.
+
+    Texts with a similarity of ``near`` differ in so few shingles that, with the rarest first, they
+    share one before the last ``near`` of either text. A passage that many texts hold is not rare,
+    so it does not bring them together.
+    """
+    @F.pandas_udf("array<long>")
+    def listed(packed: pd.Series) -> pd.Series:
+        return packed.map(lambda x: np.frombuffer(x, "<u4").astype(np.int64))
+
+    each = stored(texts.join(shingles, "key").select("key", "component", F.explode(listed("shingles")).alias("shingle")), "shingle-rows")
+    often = stored(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle-counts")
+    in_text = Window.partitionBy("key")  # as many rows as a text has shingles
+    placed = (each.join(often, "shingle", "left").withColumn("place", F.row_number().over(in_text.orderBy(F.coalesce("n", F.lit(1)), "shingle")))
+              .withColumn("size", F.count("*").over(in_text)))
+    rare = stored(placed.where((F.col("n") > 1) & (F.col("place") <= F.col("size") - F.ceil(near * F.col("size")) + 1))
+                  .select("shingle", "key", "component"), "rare-shingles")
+    one, other = rare.alias("one"), rare.alias("other")
+    pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.key") > F.col("other.key"))
+                     & (F.col("one.component") != F.col("other.component")))
+    return pairs.select(F.col("one.key").alias("src"), F.col("other.key").alias("dst"))
+
+
 def text_classes(docs: DataFrame, near: float = NEAR) -> DataFrame:
     """One row for each row of ``docs``: doc_id, key of its text, and class_id.
 
@@ -96,8 +132,7 @@ def text_classes(docs: DataFrame, near: float = NEAR) -> DataFrame:
     without words have no near copies. A row with a null id takes part by its text.
 
     Copies are first reduced to one text. In a bucket of texts that share a band, all are compared
-    with one of them; only where that leaves several classes do more members take that role, until
-    each pair in the bucket is compared or in one class.
+    with one of them. Where that leaves several classes, texts that share a rare shingle are compared too.
     """
     on_workers(docs.sparkSession)
 
@@ -119,32 +154,24 @@ def text_classes(docs: DataFrame, near: float = NEAR) -> DataFrame:
     shingles = stored(docs.select(text_key(), "text").join(candidates, "key", "left_semi").groupBy("key")
                       .agg(F.first("text").alias("text")).select("key", shingled("text").alias("shingles")), "shingles")
 
-    links = stored(_linked(buckets.where("key != hub").select(F.col("key").alias("src"), F.col("hub").alias("dst")),
-                           shingles, near), "links")
-    hubs, compared = HUBS, False
-    while True:
-        ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
-        labels = stored(connected_components(links, ends), "classes")
-        if compared:
-            break
-        members = buckets.select("band", "key").join(labels, F.col("key") == F.col("id"), "left").select(
-            "band", "key", F.coalesce("component", "key").alias("component"))
-        open_ = members.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                            F.max("component").alias("high")).where("low != high and n > 2")
-        unsettled = stored(members.join(open_.select("band", "n"), "band"), "unsettled")
-        largest = unsettled.agg(F.max("n")).first()[0]
-        if largest is None:
-            break
-        # Which members take the role depends on their keys alone, so it is the same in each run.
-        chosen = F.pmod(F.xxhash64("key", "band"), F.col("n")) < hubs
-        one, other = unsettled.where(chosen).alias("one"), unsettled.alias("other")
-        pairs = one.join(other, (F.col("one.band") == F.col("other.band"))
-                         & (F.col("one.component") != F.col("other.component")))
-        found = _linked(pairs.select(F.greatest("one.key", "other.key").alias("src"),
-                                     F.least("one.key", "other.key").alias("dst")), shingles, near)
-        links = stored(links.union(found), "links")
-        compared = largest <= hubs
-        hubs *= MORE_HUBS
+    # One comparison for each text joins most near copies; later ones only run between classes.
+    nearest = buckets.where("key != hub").groupBy("key").agg(F.min("hub").alias("dst"))
+    links = stored(_linked(nearest.select(F.col("key").alias("src"), "dst"), shingles, near), "links")
+    members = _unsettled(buckets, links)
+    pairs = members.where("key != hub").select("key", "component", "hub").distinct().join(
+        members.select(F.col("key").alias("hub"), F.col("component").alias("other")).distinct(), "hub")
+    pairs = pairs.where("component != other").select(F.col("key").alias("src"), F.col("hub").alias("dst"))
+    links = stored(links.union(_linked(pairs, shingles, near)), "links")
+    # A few more members of each bucket join what is left of large groups of near copies.
+    members = _unsettled(buckets, links)
+    few = members.where(F.pmod(F.xxhash64("key", "band"), F.col("n")) < FEW).alias("one")
+    pairs = few.join(members.alias("other"), (F.col("one.band") == F.col("other.band"))
+                     & (F.col("one.component") != F.col("other.component")))
+    links = stored(links.union(_linked(pairs.select(F.greatest("one.key", "other.key").alias("src"),
+                                                    F.least("one.key", "other.key").alias("dst")), shingles, near)), "links")
+    pairs = _sharing_rare_shingles(_unsettled(buckets, links).select("key", "component").distinct(), shingles, near)
+    links = stored(links.union(_linked(pairs, shingles, near)), "links")
+    labels = _labels(links)
 
     classed = texts.select("key", "first_id").join(labels, F.col("key") == F.col("id"), "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
