@@ -103,9 +103,10 @@ def _unsettled(buckets: DataFrame, links: DataFrame) -> DataFrame:
 def _sharing_rare_shingles(texts: DataFrame, shingles: DataFrame, near: float) -> DataFrame:
     """Pairs of texts of different classes that may be near copies, none left out.
 
-    Texts with a similarity of ``near`` differ in so few shingles that, with the rarest first, they
-    share one before the last ``near`` of either text. A passage that many texts hold is not rare,
-    so it does not bring them together.
+    With the rarest shingles first, the first one that two texts share has all the others that they
+    share behind it, in both. So it counts only where enough are left in either for a similarity of
+    ``near``. A passage that many texts hold is not rare, so it does not bring them together, and
+    neither do texts with too many shingles of their own.
     """
     @F.pandas_udf("array<long>")
     def listed(packed: pd.Series) -> pd.Series:
@@ -115,13 +116,17 @@ def _sharing_rare_shingles(texts: DataFrame, shingles: DataFrame, near: float) -
     often = stored(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle-counts")
     in_text = Window.partitionBy("key")  # as many rows as a text has shingles
     placed = (each.join(often, "shingle", "left").withColumn("place", F.row_number().over(in_text.orderBy(F.coalesce("n", F.lit(1)), "shingle")))
-              .withColumn("size", F.count("*").over(in_text)))
-    rare = stored(placed.where((F.col("n") > 1) & (F.col("place") <= F.col("size") - F.ceil(near * F.col("size")) + 1))
-                  .select("shingle", "key", "component"), "rare-shingles")
-    one, other = rare.alias("one"), rare.alias("other")
-    pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.key") > F.col("other.key"))
-                     & (F.col("one.component") != F.col("other.component")))
-    return pairs.select(F.col("one.key").alias("src"), F.col("other.key").alias("dst"))
+              .withColumn("size", F.count("*").over(in_text)).withColumn("rest", F.col("size") - F.col("place") + 1))
+    rounding = 1e-6
+    rare = stored(placed.where((F.col("n") > 1) & (F.col("rest") >= near * F.col("size") - rounding))
+                  .select("shingle", "key", "component", "size", "rest"), "rare-shingles")
+    # Two texts share at least this part of their sizes' sum, so the shorter one shares twice that of its own.
+    part = near / (1 + near)
+    short, long = rare.where(F.col("rest") >= 2 * part * F.col("size") - rounding).alias("short"), rare.alias("long")
+    pairs = short.join(long, (F.col("short.shingle") == F.col("long.shingle")) & (F.col("short.component") != F.col("long.component"))
+                       & (F.struct("short.size", "short.key") < F.struct("long.size", "long.key"))
+                       & (F.least("short.rest", "long.rest") >= part * (F.col("short.size") + F.col("long.size")) - rounding))
+    return pairs.select(F.greatest("short.key", "long.key").alias("src"), F.least("short.key", "long.key").alias("dst"))
 
 
 def text_classes(docs: DataFrame, near: float = NEAR) -> DataFrame:

@@ -1,5 +1,6 @@
 """The text operators on small tables with odd rows, against brute force."""
 
+import random
 import re
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 import corpus_pipeline
 from tessera.llm import (byte_bpe, dart_minhash, fingerprints, line_alignment, nearest_examples, packing, pseudonyms, quality,
                          secret_scan, token_counts)
+from tessera.llm.shared import numbered_shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, n_deleted int"
 
@@ -53,6 +55,20 @@ def test_near_copies_share_a_class(docs):
     assert not {5, 6, 8} & set(kept) and {1, 2, 3, 4, 7, 9, 10, 11} <= set(kept)
 
 
+def test_no_similar_pair_is_left_out_of_the_comparisons(spark):
+    draw = random.Random(5)
+    texts = {}
+    for i in range(120):
+        text = words(i % 3, 60 + i % 3 * 40).split()
+        for _ in range(draw.randrange(6)):
+            text[draw.randrange(len(text))] = f"changed{draw.randrange(4)}"
+        texts[f"{i:03}"] = numbered_shingles(" ".join(text[draw.randrange(6):])) >> 32
+    shingles = spark.createDataFrame([(k, x.astype("<u4").tobytes()) for k, x in texts.items()], "key string, shingles binary")
+    found = dart_minhash._sharing_rare_shingles(shingles.selectExpr("key", "key as component"), shingles, 0.8)
+    similar = {(a, b) for a in texts for b in texts if a > b and dart_minhash.similarity(texts[a], texts[b]) >= 0.8}
+    assert len(similar) > 100 and similar <= {tuple(r) for r in found.collect()}
+
+
 def test_passages_go_from_the_later_document(docs):
     texts = {r.doc_id: r.text for r in line_alignment.without_copied_passages(docs).collect() if r.doc_id}
     assert PASSAGE in texts[2] and texts[3] == words(3, 80) and texts[6] == "" and texts[8] is None and texts[1] == words(1, 80)
