@@ -35,19 +35,24 @@ def dart_signature(regions: np.ndarray, size: int = BANDS * BAND_WIDTH) -> np.nd
     """
     until = size * (math.log(size) + 2) / len(regions)
     while True:
-        state, time, thrown = regions, np.zeros(len(regions)), []
+        # Many darts of each region at once; only regions whose last dart is still in time go on.
+        steps = np.arange(1, 2 + int(until), dtype=np.uint64) * STEP
+        state, now, thrown = regions, np.zeros(len(regions)), []
         while len(state):
-            state = mixed(state + STEP)
-            time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53)
-            hit = time <= until
-            state, time = state[hit], time[hit]
-            thrown.append((state, time))
+            darts = mixed(state[:, None] + steps)
+            waits = -np.log(((darts >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53)
+            waits[:, 0] += now
+            times = waits.cumsum(axis=1)
+            hit = times <= until
+            thrown.append((darts[hit], times[hit]))
+            state, now = state[hit[:, -1]] + steps[-1], times[hit[:, -1], -1]
         darts, times = (np.concatenate(x) for x in zip(*thrown))
-        darts = mixed(darts ^ STEP)
-        order = np.argsort(times, kind="stable")
-        coordinates, earliest = np.unique((darts % np.uint64(size))[order], return_index=True)
-        if len(coordinates) == size:
-            return darts[order][earliest]
+        darts = mixed(darts ^ STEP)[np.argsort(times, kind="stable")[::-1]]
+        earliest, reached = np.zeros(size, np.uint64), np.zeros(size, bool)
+        coordinates = (darts % np.uint64(size)).astype(np.int64)
+        earliest[coordinates], reached[coordinates] = darts, True  # the last one written is the earliest
+        if reached.all():
+            return earliest
         until *= 2
 
 
