@@ -91,14 +91,23 @@ def _linked(pairs: DataFrame, shingles: DataFrame, near: float) -> DataFrame:
     return both.where(exact("of_src", "of_dst") >= near).select("src", "dst")
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    """The class (id, component) of every linked text."""
-    return stored(connected_components(links, links.select(F.col("src").alias("id")).union(links.select("dst"))), "classes")
+def _close_labels(links: DataFrame) -> DataFrame:
+    """A linked text (component) for every linked text (id), mostly the same one throughout a class.
+
+    It takes three joins where the whole search for components takes several in each round. Where a
+    class keeps more than one label, a few texts are compared that need not be.
+    """
+    ends = links.union(links.select("dst", "src")).distinct()
+    least = ends.groupBy("src").agg(F.least("src", F.min("dst")).alias("component"))
+    of_neighbour = least.select(F.col("src").alias("dst"), "component")
+    reached = stored(ends.join(of_neighbour, "dst").groupBy("src").agg(F.min("component").alias("component")), "reached")
+    onward = reached.select(F.col("src").alias("component"), F.col("component").alias("next"))
+    return stored(reached.join(onward, "component").select(F.col("src").alias("id"), F.col("next").alias("component")), "close-labels")
 
 
-def _unsettled(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of buckets that still hold several classes, with their ``component``."""
-    members = buckets.join(_labels(links), F.col("key") == F.col("id"), "left").select(
+def _unsettled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that still hold several labels, with their ``component``."""
+    members = buckets.join(labels, F.col("key") == F.col("id"), "left").select(
         "band", "key", "hub", F.coalesce("component", "key").alias("component"))
     several = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                           F.count("*").alias("n")).where("low != high")
@@ -167,21 +176,22 @@ def text_classes(docs: DataFrame, near: float = NEAR) -> DataFrame:
     # One comparison for each text joins most near copies; later ones only run between classes.
     nearest = buckets.where("key != hub").groupBy("key").agg(F.min("hub").alias("dst"))
     links = stored(_linked(nearest.select(F.col("key").alias("src"), "dst"), shingles, near), "links")
-    members = _unsettled(buckets, links)
+    members = _unsettled(buckets, _close_labels(links))
     pairs = members.where("key != hub").select("key", "component", "hub").distinct().join(
         members.select(F.col("key").alias("hub"), F.col("component").alias("other")).distinct(), "hub")
     pairs = pairs.where("component != other").select(F.col("key").alias("src"), F.col("hub").alias("dst"))
     links = stored(links.union(_linked(pairs, shingles, near)), "links")
     # A few more members of each bucket join what is left of large groups of near copies.
-    members = _unsettled(buckets, links)
+    members = _unsettled(buckets, _close_labels(links))
     few = members.where(F.pmod(F.xxhash64("key", "band"), F.col("n")) < FEW).alias("one")
     pairs = few.join(members.alias("other"), (F.col("one.band") == F.col("other.band"))
                      & (F.col("one.component") != F.col("other.component")))
     links = stored(links.union(_linked(pairs.select(F.greatest("one.key", "other.key").alias("src"),
                                                     F.least("one.key", "other.key").alias("dst")), shingles, near)), "links")
-    pairs = _sharing_rare_shingles(_unsettled(buckets, links).select("key", "component").distinct(), shingles, near)
+    pairs = _sharing_rare_shingles(_unsettled(buckets, _close_labels(links)).select("key", "component").distinct(), shingles, near)
     links = stored(links.union(_linked(pairs, shingles, near)), "links")
-    labels = _labels(links)
+    ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
+    labels = stored(connected_components(links, ends), "classes")
 
     classed = texts.select("key", "first_id").join(labels, F.col("key") == F.col("id"), "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
