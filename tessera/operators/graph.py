@@ -9,7 +9,7 @@ partitioned by source once and cached, so rounds shuffle only the (much smaller)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.common import reliable_checkpoint
@@ -260,6 +260,21 @@ def triangle_counts(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         pairs.unpersist()
 
 
+def common_follows(links: DataFrame, k: int) -> DataFrame:
+    """The ``k`` accounts not yet followed that most followed accounts follow: person_id, candidate_id, common, rank.
+
+    ``links`` holds distinct (src, dst) rows without self-follows. Two-step paths are counted
+    where they arise, so only counts are shuffled; ties go to the smaller id.
+    """
+    onward = links.select(F.col("src").alias("dst"), F.col("dst").alias("candidate_id"))
+    common = (links.join(onward, "dst").where("src <> candidate_id")
+              .groupBy(F.col("src").alias("person_id"), "candidate_id").agg(F.count(F.lit(1)).alias("common")))
+    followed = links.select(F.col("src").alias("person_id"), F.col("dst").alias("candidate_id"))
+    fresh = common.join(followed, ["person_id", "candidate_id"], "left_anti")
+    order = Window.partitionBy("person_id").orderBy(F.desc("common"), "candidate_id")
+    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 # ---------------------------------------------------------------------------------------------
 # PageRank
 # ---------------------------------------------------------------------------------------------

@@ -10,35 +10,40 @@ from tessera.operators.common import reliable_checkpoint
 WINDOW_SECONDS = 300
 
 
-def tumbling_counts(df: DataFrame, time_col: str, key: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Rows per epoch-aligned ``seconds``-long window and ``key`` value.
+def tumbling_counts(df: DataFrame, time_col: str, *keys: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Rows per epoch-aligned ``seconds``-long window and values of ``keys``.
 
     Works on batch and streaming frames alike.
     """
     w = F.window(F.col(time_col), f"{seconds} seconds")
-    return (df.groupBy(w.alias("w"), F.col(key)).agg(F.count(F.lit(1)).alias("n"))
+    return (df.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    F.col(key), "n"))
+                    *keys, "n"))
 
 
-def running_outcome_totals(window_counts: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+def running_outcome_totals(window_counts: DataFrame, seconds: int = WINDOW_SECONDS,
+                           by: tuple[str, ...] = ()) -> DataFrame:
     """Success and failure totals since the start, one row per window, gaps filled.
 
     ``window_counts`` holds (window_start, outcome, n) with outcomes 'Success' and 'Failure'.
     Every window between the earliest and latest one gets a row, so an idle stretch still
     reports. The running sum orders windows globally, which is safe because its input has one
     row per five minutes of log, however many lines those minutes hold.
+
+    With ``by`` each of its values has totals of its own, from its first window to the latest
+    one of all, so a value that falls silent keeps reporting.
     """
-    per_window = window_counts.groupBy("window_start").agg(
+    per_window = window_counts.groupBy("window_start", *by).agg(
         F.sum(F.when(F.col("outcome") == "Success", F.col("n")).otherwise(0)).alias("s"),
         F.sum(F.when(F.col("outcome") == "Failure", F.col("n")).otherwise(0)).alias("f"))
-    span = per_window.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    starts = span.select(F.explode(F.sequence(
+    span = per_window.groupBy(*by).agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
+    latest = F.max("hi").over(Window.partitionBy())  # one row per value of ``by``
+    starts = span.withColumn("hi", latest).select(*by, F.explode(F.sequence(
         "lo", "hi", F.make_dt_interval(secs=F.lit(seconds)))).alias("window_start"))
-    filled = starts.join(per_window, "window_start", "left").na.fill(0, ["s", "f"])
-    w = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = starts.join(per_window, ["window_start", *by], "left").na.fill(0, ["s", "f"])
+    w = Window.partitionBy(*by).orderBy("window_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return filled.select(
-        "window_start",
+        "window_start", *by,
         F.sum("s").over(w).cast("bigint").alias("successes"),
         F.sum("f").over(w).cast("bigint").alias("failures"))
 
@@ -229,3 +234,22 @@ def top_sliding_keys(df: DataFrame, time_col: str, key: str, k: int = 10, length
     ranked = top_per_group(exact, "s", [F.desc("hits"), F.asc("k")], k, salt_by=["k"])
     return ranked.select(F.timestamp_seconds(F.col("s")).alias("window_start"), "rank",
                          F.col("k").alias(key), F.col("hits").cast("bigint").alias("hits"))
+
+
+def visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each ``host``: runs of (line_id, host, event_time, url) rows at most ``gap_seconds`` apart.
+
+    Rows in one time slot as long as the gap always belong together, so they are aggregated
+    first; only one row per host and slot is put in order, however busy the host is.
+    """
+    order = F.struct("event_time", "line_id")
+    slots = requests.groupBy("host", F.floor(F.unix_seconds("event_time") / gap_seconds).alias("slot")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.min_by("url", order).alias("entry"), F.max_by("url", order).alias("exit"))
+    in_order = Window.partitionBy("host").orderBy("slot")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = F.when(idle <= gap_seconds * 1_000_000, 0).otherwise(1)
+    numbered = slots.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(in_order))
+    return numbered.groupBy("host", "visit").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("requests"),
+        F.min_by("entry", "slot").alias("entry_url"), F.max_by("exit", "slot").alias("exit_url")).drop("visit")

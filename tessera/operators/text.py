@@ -23,6 +23,16 @@ def word_counts(df: DataFrame, text_col: str, keys: list[str] | None = None,
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def search_weights(counts: DataFrame, file: str, n_files: int) -> DataFrame:
+    """Add ``n_files`` and ``weight`` to the (file, word, n) rows of an index over ``n_files`` files.
+
+    The weight is n * ln((all files + 1) / (files with the word + 1)): 0 for a word of every file.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    weight = F.col("n") * F.log((F.lit(n_files) + 1) / (F.col("n_files") + 1))
+    return counts.join(spread, "word").select(file, "word", "n", "n_files", weight.alias("weight"))
+
+
 def length_summary(df: DataFrame, text_col: str) -> DataFrame:
     """Count, total, extremes and truncated mean of UTF-16 lengths of non-null texts."""
     lengths = df.where(F.col(text_col).isNotNull()).select(utf16_length(F.col(text_col)).alias("len"))

@@ -125,6 +125,14 @@ def window_error_alarm(spark: SparkSession, data_dir: str, min_failures: int = 1
     return ops.error_alarm(ops.window_outcome_counts(counts), min_failures=min_failures)
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per client host, split where a host is idle for over 30 minutes; redelivered lines count once."""
+    typed = typed_access_log(read_access_lines(spark, data_dir)).where(
+        "parsed AND host <> '' AND event_time IS NOT NULL")
+    requests = typed.select("line_id", "host", "event_time", L.request_url(F.col("parsed"), F.col("request")).alias("url"))
+    return ops.visits(requests.dropDuplicates(["line_id"]))
+
+
 def failure_rate_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures and failure share per client host over parsed lines."""
     lines = read_access_lines(spark, data_dir)
@@ -296,3 +304,16 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, url, hits FROM (
   FROM ({SLIDING_URL_COUNTS_SQL}))
 WHERE rank <= 10
 """
+
+VISITOR_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (line_id) line_id, host, event_time,
+         CASE WHEN len(string_split(request, ' ')) > 1 THEN string_split(request, ' ')[2] ELSE '[error]' END AS url
+  FROM ({PARSED_ACCESS_LINES_SQL}) WHERE parsed AND host <> '' AND event_time IS NOT NULL),
+g AS (SELECT *, lag(event_time) OVER (PARTITION BY host ORDER BY event_time, line_id) AS before FROM r),
+v AS (SELECT *, sum(CASE WHEN event_time - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+                OVER (PARTITION BY host ORDER BY event_time, line_id) AS visit FROM g)
+SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, CAST(count(*) AS BIGINT) AS requests,
+       first(url ORDER BY event_time, line_id) AS entry_url, last(url ORDER BY event_time, line_id) AS exit_url
+FROM v GROUP BY host, visit
+"""

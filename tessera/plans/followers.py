@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators import ranking as R
+from tessera.operators.common import reliable_checkpoint
 from tessera.session import job_folder, prepare
 from tessera.sources.sinks import write_pairs_as_text
 from tessera.sources.text import read_pairs_text
@@ -57,6 +58,16 @@ def follower_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("src", "dst", "followed_at", "src_name", "src_role", "dst_name", "dst_role")
 
 
+def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each account the ``k`` accounts that most of those it follows also follow, with their names."""
+    known = people(spark, data_dir).select(F.col("person_id").alias("candidate_id"), F.col("name").alias("candidate_name"))
+    links = (follows(spark, data_dir).where("src <> dst").select("src", "dst").distinct()
+             .join(known, F.col("dst") == F.col("candidate_id"), "left_semi"))
+    # Read three times below; a join on the written table can split an account that many follow.
+    top = G.common_follows(reliable_checkpoint(links), k)
+    return top.join(known, "candidate_id").select("person_id", "rank", "candidate_id", "common", "candidate_name")
+
+
 def follower_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming follows rows per account that has any."""
     return G.in_degrees(follows(spark, data_dir)).select(F.col("id").alias("vertex_id"), "in_degree")
@@ -261,3 +272,13 @@ SELECT CAST(row_number() OVER (ORDER BY r.rank DESC, r.id) AS INTEGER) AS positi
 FROM (SELECT * FROM ({PAGERANK_CONVERGED_SQL}) ORDER BY rank DESC, id LIMIT 20) r
 LEFT JOIN people p ON p.person_id = r.id
 """
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH l AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst AND dst IN (SELECT person_id FROM people)),
+c AS (SELECT a.src AS person_id, b.dst AS candidate_id, count(*) AS common
+      FROM l a JOIN l b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY common DESC, candidate_id) AS rank
+      FROM c WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.src = c.person_id AND l.dst = c.candidate_id))
+SELECT r.person_id, CAST(rank AS INTEGER) AS rank, candidate_id, CAST(common AS BIGINT) AS common, name AS candidate_name
+FROM r JOIN people p ON p.person_id = candidate_id WHERE rank <= 10
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import STOP_WORDS, WORD_SEPARATOR
 from tessera.operators import text as T
+from tessera.operators.common import reliable_checkpoint
 from tessera.session import prepare
 from tessera.sources.tables import read_table
 
@@ -28,6 +29,15 @@ def word_counts_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.word_counts(posts.select("lang", "text"), "text", keys=["lang"])
 
 
+def file_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every content word of every prose file, weighted up where the file uses it often and few files do."""
+    prepare(spark)
+    lines = read_table(spark, data_dir, "prose_lines").select("file_name", "value")
+    n_files = lines.select("file_name").distinct().count()
+    # Used twice below; written once, so the files are split into words once.
+    return T.search_weights(reliable_checkpoint(T.word_counts(lines, "value", keys=["file_name"])), "file_name", n_files)
+
+
 def post_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total, extremes and truncated mean of post lengths in UTF-16 units."""
     prepare(spark)
@@ -67,3 +77,14 @@ SELECT CAST(count(*) AS BIGINT) AS n_posts, CAST(coalesce(sum(len), 0) AS BIGINT
        CAST(CASE WHEN count(*) > 0 THEN sum(len) // count(*) END AS BIGINT) AS mean_len
 FROM (SELECT {_UTF16_LEN.format(c='text')} AS len FROM posts WHERE text IS NOT NULL)
 """
+
+FILE_SEARCH_INDEX_SQL = f"""
+WITH c AS (
+  SELECT file_name, word, count(*) AS n FROM (
+    SELECT file_name, lower(unnest(regexp_split_to_array(value, '{WORD_SEPARATOR}'))) AS word FROM prose_lines)
+  WHERE word <> '' AND word NOT IN ({_STOP_LIST}) GROUP BY file_name, word),
+d AS (SELECT word, count(*) AS n_files FROM c GROUP BY word)
+SELECT file_name, word, CAST(n AS BIGINT) AS n, CAST(n_files AS BIGINT) AS n_files,
+       n * ln(((SELECT count(DISTINCT file_name) FROM prose_lines) + 1) / (n_files + 1)) AS weight
+FROM c JOIN d USING (word)
+"""

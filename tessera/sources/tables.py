@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "access_lines": "line_id bigint, arrived_at timestamp, source string, value string",
+    "edge_lines": "line_id bigint, arrived_at timestamp, source string, value string",
     "ratings": "user_id bigint, item_id bigint, rating int, rated_at timestamp",
     "titles": "item_id bigint, title string, genres string, line_no bigint",
     "hero_names": "line_no bigint, value string",

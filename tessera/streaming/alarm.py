@@ -5,13 +5,16 @@ window in the state store (update mode). Every micro-batch merges the windows it
 with their new absolute counts, into the previous batch's snapshot of all window counts and
 writes the result to ``<out>/snapshot/batch=<id>``: one row per window and outcome, so a
 batch reads one small folder however long the stream has run. It then writes the running
-totals and alarm of the windows it touched to ``<out>/alarms/batch=<id>``. A replayed batch
+totals and alarm of the windows that closed, as later lines came in, to
+``<out>/alarms/batch=<id>``; late lines write a closed window anew. A replayed batch
 rebuilds the same snapshot from the one before it, and totals survive restarts through the
 checkpointed state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,46 +22,46 @@ from tessera.functions import logs as L
 from tessera.operators import logs as ops
 from tessera.streaming.runner import batch_folders, start, write_batch
 
-COUNT_SCHEMA = "window_start timestamp, outcome string, n bigint"
 
 
-def outcome_counts(lines: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Streaming counts per five-minute arrival window and outcome."""
+def _count_schema(by: tuple[str, ...]) -> str:
+    return ", ".join(["window_start timestamp", *[f"{column} string" for column in by], "outcome string", "n bigint"])
+
+
+def outcome_counts(lines: DataFrame, watermark: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Streaming counts per five-minute arrival window, values of ``by`` and outcome."""
     parsed = L.log_parsed(F.col("value"))
     status = F.when(parsed, F.regexp_extract("value", L.LOG_PATTERN, 6).cast("int"))
-    rows = lines.select("arrived_at", L.status_outcome(parsed, status).alias("outcome"))
+    rows = lines.select("arrived_at", *by, L.status_outcome(parsed, status).alias("outcome"))
     if watermark:
         rows = rows.withWatermark("arrived_at", watermark)
-    counts = ops.tumbling_counts(rows, "arrived_at", "outcome")
-    return counts.select("window_start", "outcome", "n")
+    return ops.tumbling_counts(rows, "arrived_at", *by, "outcome").drop("window_end")
 
 
-def _snapshot(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+def _snapshot(spark: SparkSession, out_dir: str, by: tuple[str, ...], before: int | None = None) -> DataFrame:
     """The latest snapshot of window counts, or the latest written before batch ``before``."""
     ids = sorted(int(name.split("=", 1)[1]) for name in batch_folders(spark, f"{out_dir}/snapshot"))
     if before is not None:
         ids = [i for i in ids if i < before]
     if not ids:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/snapshot/batch={ids[-1]}")
+        return spark.createDataFrame([], _count_schema(by))
+    return spark.read.schema(_count_schema(by)).parquet(f"{out_dir}/snapshot/batch={ids[-1]}")
 
 
-def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current count of every (window, outcome)."""
-    return _snapshot(spark, out_dir)
-
-
-def read_alarms(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Totals since the start and the alarm for every window, idle ones included."""
-    return ops.error_alarm(ops.running_outcome_totals(current_counts(spark, out_dir)))
+def read_alarms(spark: SparkSession, out_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Totals since the start and the alarm for every window so far, idle ones included."""
+    return ops.error_alarm(ops.running_outcome_totals(_snapshot(spark, out_dir, by), by=by))
 
 
 def run_alarm_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                     watermark: str | None = None):
-    """Start the alarm over a stream of (arrived_at, value) lines.
+                     watermark: str | None = None, by: tuple[str, ...] = (),
+                     after_batch: Callable[[int], None] | None = None):
+    """Start the alarm over a stream of (arrived_at, value) lines, for each value of the columns ``by``.
 
     ``watermark`` (an arrival-time delay) lets the state store drop closed windows; leave it
-    unset when arrivals may be replayed out of order.
+    unset when arrivals may be replayed out of order. ``after_batch`` is called with the id of
+    each batch once its output is written; if it fails, the stream stops and repeats the batch
+    when it is restarted.
     """
     spark = lines.sparkSession
 
@@ -68,16 +71,21 @@ def run_alarm_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: d
             touched = batch.agg(F.min("window_start").alias("lo")).first()["lo"]
             if touched is None:
                 return
-            previous = _snapshot(spark, out_dir, before=batch_id)
-            keys = ["window_start", "outcome"]
+            previous = _snapshot(spark, out_dir, by, before=batch_id)
+            still_open = previous.agg(F.max("window_start").alias("hi")).first()["hi"]
+            keys = ["window_start", *by, "outcome"]
             merged = (previous.join(batch.select(*keys), keys, "left_anti")
                       .unionByName(batch.select(*keys, "n")))
             merged.write.mode("overwrite").parquet(f"{out_dir}/snapshot/batch={batch_id}")
         finally:
             batch.unpersist()
-        counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/snapshot/batch={batch_id}")
-        alarms = ops.error_alarm(ops.running_outcome_totals(counts)).where(F.col("window_start") >= F.lit(touched))
-        write_batch(alarms, f"{out_dir}/alarms", batch_id)
-
-    writer = outcome_counts(lines, watermark).writeStream.outputMode("update").foreachBatch(emit)
+        counts = spark.read.schema(_count_schema(by)).parquet(f"{out_dir}/snapshot/batch={batch_id}")
+        newest = counts.agg(F.max("window_start").alias("hi")).first()["hi"]
+        changed = F.col("window_start") >= F.lit(min(touched, still_open or touched))
+        alarms = ops.error_alarm(ops.running_outcome_totals(counts, by=by))
+        write_batch(alarms.where(changed & (F.col("window_start") < F.lit(newest))), f"{out_dir}/alarms", batch_id)
+        if after_batch:
+            after_batch(batch_id)
+
+    writer = outcome_counts(lines, watermark, by).writeStream.outputMode("update").foreachBatch(emit)
     return start(writer, checkpoint, trigger)

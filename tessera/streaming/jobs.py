@@ -1,9 +1,10 @@
 """Whole streaming jobs over a folder of tables, run to the end of their input.
 
 Each job streams its table in arrival order (the replay source, or the folder's new files),
-runs the streaming query with an ``availableNow`` trigger under a fresh folder of the
-checkpoint root, and returns the final result assembled from what the query wrote. With a
-``processingTime`` trigger the same ``run_*`` functions serve live inputs.
+runs the streaming query under a fresh folder of the checkpoint root until it has taken all
+input there is, and returns the final result assembled from what the query wrote. The alarm
+and trending jobs run live, with a batch a second; the ``run_*`` functions keep such a query
+running until it is stopped.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.logs import LOG_PATTERN
 from tessera.plans import access_logs as _logs_sql
 from tessera.plans import text as _text_sql
 from tessera.session import job_folder, prepare
 from tessera.sources.streams import replay_table, table_files
 from tessera.streaming import alarm, ingest, posts, regression, windows
-from tessera.streaming.runner import DRAIN, ONE_SECOND, finish
+from tessera.streaming.runner import DRAIN, ONE_SECOND, finish, take_all
 
 
 def _lines(spark: SparkSession, data_dir: str, columns=("arrived_at", "value")) -> DataFrame:
@@ -27,16 +29,25 @@ def access_alarm_stream(spark: SparkSession, data_dir: str, trigger: dict | None
     """Outcome counts per five minutes, running totals and the alarm over the line stream."""
     prepare(spark)
     out = job_folder(spark, "access_alarm_stream")
-    alarm.run_alarm_stream(_lines(spark, data_dir), out, f"{out}/checkpoint", trigger or DRAIN)
+    take_all(alarm.run_alarm_stream(_lines(spark, data_dir), out, f"{out}/checkpoint", trigger or ONE_SECOND))
     return alarm.read_alarms(spark, out)
 
 
+def alarm_by_source(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+    """The alarm for each edge server, so that one failing server is not hidden by the others."""
+    prepare(spark)
+    out = job_folder(spark, "alarm_by_source")
+    lines = replay_table(spark, data_dir, "edge_lines", columns=["arrived_at", "source", "value"])
+    take_all(alarm.run_alarm_stream(lines, out, f"{out}/checkpoint", trigger or ONE_SECOND, by=("source",)))
+    return alarm.read_alarms(spark, out, by=("source",))
+
+
 def access_log_stream_ingest(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """The typed log table written by the exactly-once streaming ingest."""
     prepare(spark)
     out = job_folder(spark, "access_log_stream_ingest")
     lines = _lines(spark, data_dir, ("line_id", "arrived_at", "value"))
-    ingest.run_log_ingest_stream(lines, out, f"{out}/checkpoint", trigger or DRAIN)
+    take_all(ingest.run_log_ingest_stream(lines, out, f"{out}/checkpoint", trigger or DRAIN))
     return ingest.read_log_table(spark, out)
 
 
@@ -44,7 +55,7 @@ def sliding_status_counts_stream(spark: SparkSession, data_dir: str, trigger: di
     """Event-time outcome counts over five-minute windows sliding every minute."""
     prepare(spark)
     out = job_folder(spark, "sliding_status_counts_stream")
-    windows.run_sliding_status_counts(_lines(spark, data_dir), out, f"{out}/checkpoint", trigger or DRAIN)
+    take_all(windows.run_sliding_status_counts(_lines(spark, data_dir), out, f"{out}/checkpoint", trigger or DRAIN))
     return spark.read.parquet(f"{out}/result")
 
 
@@ -93,7 +104,7 @@ def trending_urls_stream(spark: SparkSession, data_dir: str, trigger: dict | Non
     """The ten busiest URLs of every 300 s window sliding by one second."""
     prepare(spark)
     out = job_folder(spark, "trending_urls_stream")
-    windows.run_trending_urls(_lines(spark, data_dir), out, f"{out}/checkpoint", trigger or DRAIN)
+    take_all(windows.run_trending_urls(_lines(spark, data_dir), out, f"{out}/checkpoint", trigger or ONE_SECOND))
     return windows.read_trending(spark, out)
 
 
@@ -102,7 +113,7 @@ def windowed_file_word_counts(spark: SparkSession, data_dir: str, trigger: dict
     prepare(spark)
     out = job_folder(spark, "windowed_file_word_counts")
     lines = table_files(spark, data_dir, "prose_lines", max_files_per_trigger=1).select("arrived_at", "value")
-    windows.run_file_word_counts(lines, out, f"{out}/checkpoint", trigger or DRAIN)
+    take_all(windows.run_file_word_counts(lines, out, f"{out}/checkpoint", trigger or DRAIN))
     return spark.read.parquet(f"{out}/result")
 
 
@@ -111,7 +122,7 @@ def running_post_length_stats(spark: SparkSession, data_dir: str, trigger: dict
     prepare(spark)
     out = job_folder(spark, "running_post_length_stats")
     messages = table_files(spark, data_dir, "posts").select("text")
-    posts.run_running_length_stats(messages, out, f"{out}/checkpoint", trigger or DRAIN)
+    take_all(posts.run_running_length_stats(messages, out, f"{out}/checkpoint", trigger or DRAIN))
     return posts.read_latest_stats(spark, out)
 
 
@@ -121,7 +132,7 @@ def online_regression_stream(spark: SparkSession, data_dir: str, trigger: dict |
     out = job_folder(spark, "online_regression_stream")
     train = replay_table(spark, data_dir, "labeled_points").where(F.col("stream") == "train")
     test = replay_table(spark, data_dir, "labeled_points").where(F.col("stream") == "test")
-    regression.run_online_regression(train, test, out, f"{out}/checkpoint", trigger or DRAIN)
+    take_all(regression.run_online_regression(train, test, out, f"{out}/checkpoint", trigger or DRAIN))
     return regression.read_predictions(spark, out)
 
 
@@ -134,6 +145,21 @@ SELECT line_id, arrived_at, host, client, "user", time_text, request, status, by
 FROM ({_logs_sql.PARSED_ACCESS_LINES_SQL}) WHERE parsed
 """
 
+ALARM_BY_SOURCE_SQL = f"""
+WITH c AS (
+  SELECT source, make_timestamp(CAST(floor(epoch_us(arrived_at) / 300000000) AS BIGINT) * 300000000) AS window_start,
+         coalesce(regexp_matches(value, '{LOG_PATTERN}', 's')
+                  AND regexp_extract(value, '{LOG_PATTERN}', 6, 's') BETWEEN '200' AND '299', false) AS ok
+  FROM edge_lines),
+w AS (SELECT source, window_start, count(*) FILTER (ok) AS s, count(*) FILTER (NOT ok) AS f FROM c GROUP BY ALL),
+g AS (SELECT source, unnest(generate_series(min(window_start), (SELECT max(window_start) FROM w), INTERVAL 5 MINUTE)) AS window_start
+      FROM w GROUP BY source),
+t AS (SELECT window_start, source, CAST(sum(coalesce(s, 0)) OVER o AS BIGINT) AS successes,
+             CAST(sum(coalesce(f, 0)) OVER o AS BIGINT) AS failures
+      FROM g LEFT JOIN w USING (source, window_start) WINDOW o AS (PARTITION BY source ORDER BY window_start))
+SELECT *, failures > 100 AND failures > 0.5 * successes AS alarm FROM t
+"""
+
 SLIDING_STATUS_COUNTS_STREAM_SQL = f"""
 WITH r AS (
   SELECT event_time, CASE WHEN status BETWEEN 200 AND 300 THEN 'success' ELSE 'failure' END AS outcome

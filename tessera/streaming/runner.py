@@ -25,6 +25,17 @@ def start(writer, checkpoint: str, trigger: dict | None = None, wait: bool | Non
     return query
 
 
+def take_all(query: StreamingQuery) -> None:
+    """Let a live query take all input there is, then stop it; a drained query has ended already."""
+    try:
+        if query.isActive:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def finish(query: StreamingQuery, idle_seconds: float = 3.0) -> None:
     """Let a live query take all input there is, then the batches that follow from it, and stop it."""
     try:

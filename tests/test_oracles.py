@@ -24,6 +24,10 @@ CASES = [
     (access_logs.window_error_alarm, access_logs.WINDOW_ERROR_ALARM_SQL),
     (access_logs.failure_rate_by_host, access_logs.FAILURE_RATE_BY_HOST_SQL),
     (access_logs.hourly_top_urls, access_logs.HOURLY_TOP_URLS_SQL),
+    (access_logs.visitor_sessions, access_logs.VISITOR_SESSIONS_SQL),
+    (text.file_search_index, text.FILE_SEARCH_INDEX_SQL),
+    (followers.follow_suggestions, followers.FOLLOW_SUGGESTIONS_SQL),
+    (streams.alarm_by_source, streams.ALARM_BY_SOURCE_SQL),
     (ratings.item_rating_counts, ratings.ITEM_RATING_COUNTS_SQL),
     (ratings.title_dictionary, ratings.TITLE_DICTIONARY_SQL),
     (ratings.top_rated_items_lookup, ratings.TOP_RATED_ITEMS_LOOKUP_SQL),

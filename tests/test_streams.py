@@ -6,12 +6,15 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tessera.operators import logs as ops
 from tessera.plans.access_logs import outcome_window_counts
 from tessera.sources.streams import folder_stream, replay_table
 from tessera.streaming import alarm, ingest, posts
-from tessera.streaming.runner import DRAIN
+from tessera.streaming.jobs import alarm_by_source
+from tessera.streaming.runner import DRAIN, ONE_SECOND, take_all
 from tests.conftest import as_multiset
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -56,6 +59,39 @@ def test_alarm_stream_survives_restart_and_equals_batch(spark):
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
 
+def test_alarm_stream_repeats_a_batch_that_was_broken_off(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    inbox, out, ckpt = (os.path.join(root, name) for name in ("inbox", "out", "ckpt"))
+    first, second = made_up_lines(300), made_up_lines(200, offset=300)
+    stream = lambda: folder_stream(spark, inbox, SCHEMA, glob="*.parquet").select("arrived_at", "value")
+
+    def break_off(batch_id):
+        raise InterruptedError("broken off")
+
+    write_part(spark, inbox, first, "part1")
+    with pytest.raises(StreamingQueryException, match="broken off"):
+        alarm.run_alarm_stream(stream(), out, ckpt, DRAIN, after_batch=break_off)
+    write_part(spark, inbox, second, "part2")
+    take_all(alarm.run_alarm_stream(stream(), out, ckpt, ONE_SECOND))
+    want = ops.error_alarm(ops.running_outcome_totals(outcome_window_counts(spark.createDataFrame(first + second, SCHEMA))))
+    assert as_multiset(alarm.read_alarms(spark, out).collect()) == as_multiset(want.collect())
+    # Each window is reported once it has closed; the newest one is still open.
+    told = {r.window_start for r in spark.read.parquet(f"{out}/alarms").collect()}
+    assert told == set(sorted(r.window_start for r in want.collect())[:-1])
+
+
+def test_one_failing_server_raises_its_own_alarm(spark, tmp_path):
+    # Made-up lines: one server fails throughout and falls silent, the other answers ten times as often.
+    def line(i, source, status, seconds):
+        text = f'10.0.0.1 - - [01/Jan/2024:00:00:00 +0000] "GET / HTTP/1.1" {status} 10 "-" "t"'
+        return i, BASE + dt.timedelta(seconds=seconds), source, text
+    rows = [line(i, "edge-a", 500, i) for i in range(150)] + [line(1000 + i, "edge-b", 200, i % 900) for i in range(1500)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/edge_lines.parquet")
+    found = {(r.source, r.window_start.minute): (r.successes, r.failures, r.alarm) for r in alarm_by_source(spark, str(tmp_path)).collect()}
+    assert {found["edge-a", minute] for minute in (0, 5, 10)} == {(0, 150, True)}
+    assert found["edge-b", 10] == (1500, 0, False)
+
+
 def test_replay_source_resumes_exactly(spark):
     root = tempfile.mkdtemp(prefix="run-")
     rows = made_up_lines(400)
