@@ -9,78 +9,83 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import on_workers
 
-# Labelled rows of each class that serve as examples, and terms in their vectors.
+# Labelled rows of each class that serve as examples.
 EXAMPLES = 1000
-TERMS = 3000
-# Chi-square of a term's documents by class from which the term is used (one chance in 10,000).
+# Chi-square from which the beginning of a word is a term of its own (one chance in 10,000).
 TELLING = 15.1
 NEAREST = 25
-BLOCK = 100
+BLOCK = 2000
 WORD = re.compile(r"\w+")
-# Besides whole words, their first letters are terms, so that forms of a word count together.
+# Besides all words, those of their beginnings are terms that tell the classes apart, so that forms of a word count together.
 STARTS = (3, 5, 7)
-# The term that stands for all words without a telling one.
-OTHER = ""
 
 
-def terms_of(word: str) -> list[str]:
-    return [word, *[word[:n] + "*" for n in STARTS if len(word) > n]]
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
 
 
-def words_of(text: str | None) -> Counter:
-    return Counter(WORD.findall((text or "").lower()))
+def starts_of(word: str) -> list[str]:
+    return [word[:n] + "*" for n in STARTS if len(word) > n]
 
 
-def term_counts(text: str | None) -> Counter:
-    """How often each term occurs in a text."""
-    found = Counter()
-    for word, n in words_of(text).items():
-        for term in terms_of(word):
-            found[term] += n
-    return found
+class Vocabulary:
+    """The examples' terms, numbered: all their words, and beginnings of words."""
 
+    def __init__(self, words: list[str], starts: list[str]):
+        self.column = {term: i for i, term in enumerate([*words, *starts])}
+        # Few words begin like one of these, so most need no closer look.
+        self.heads = {start[:min(STARTS)] for start in starts}
 
-class TellingTerms:
-    """A choice of terms; a text's words without any of them count together as OTHER."""
+    def __len__(self) -> int:
+        return len(self.column)
 
-    def __init__(self, terms: list[str]):
-        self.terms = set(terms)
-        # Few words begin like a telling term, so most need no closer look.
-        self.heads = {term[:min(STARTS)] for term in terms}
+    def terms(self, words: list[str]) -> list[str]:
+        """A text's words, and each word's beginnings that are terms."""
+        heads, short = self.heads, min(STARTS)
+        return words + [start for word in words if word[:short] in heads for start in starts_of(word) if start in self.column]
 
-    def count(self, text: str | None) -> Counter:
-        found, other = Counter(), 0
-        for word, n in words_of(text).items():
-            terms = self.terms.intersection(terms_of(word)) if word[:min(STARTS)] in self.heads else ()
-            for term in terms:
-                found[term] += n
-            other += 0 if terms else n
-        if other:
-            found[OTHER] = other
-        return found
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of a text's terms and how often each occurs; words of no example are left out."""
+        found = Counter(self.terms(words_of(text)))
+        columns = np.fromiter(map(self.column.get, found, repeat(-1)), np.int64, len(found))
+        n = np.fromiter(found.values(), np.int64, len(found))
+        return columns[columns >= 0], n[columns >= 0]
+
+
+def chi_square(terms: list[Iterable[str]], labels: np.ndarray) -> dict[str, float]:
+    """How unevenly the examples with each term divide between the labels; 0 for a term of fewer than five examples."""
+    held = [Counter(chain.from_iterable(found for found, of in zip(terms, labels) if of == label)) for label in (0, 1)]
+    names = list(held[0] | held[1])
+    zero, one = (np.array([by_term[name] for name in names], float) for by_term in held)
+    every, ones = len(labels), (labels == 1).sum()
+    odd = one * (every - ones - zero) - zero * (ones - one)
+    spread = (one + zero) * (every - one - zero) * ones * (every - ones)
+    chi = np.divide(every * odd**2, spread, out=np.zeros(len(names)), where=(spread > 0) & (one + zero >= 5))
+    return dict(zip(names, chi.tolist()))
 
 
 class ExampleIndex:
     """Block-max inverted index of examples' unit vectors, with votes fitted to their labels.
 
     ``counts`` has a row (example, term, n) for each term of an example; ``weights`` is the inverse
-    document frequency by term. ``share`` is how often the label is 1 outside the sample.
+    document frequency by term, times what the term tells. ``share`` is how often the label is 1
+    outside the sample.
     """
 
-    def __init__(self, terms: list[str], weights: np.ndarray, counts: np.ndarray, labels: np.ndarray,
+    def __init__(self, terms: Vocabulary, weights: np.ndarray, counts: np.ndarray, labels: np.ndarray,
                  ids: np.ndarray, share: float):
-        self.column = {term: i for i, term in enumerate(terms)}
-        self.telling = TellingTerms([term for term in terms if term != OTHER])
-        self.weights, self.labels, self.ids = weights, labels, ids
+        self.terms, self.weights, self.labels, self.ids = terms, weights, labels, ids
         example, term, n = counts.T
         value = (1 + np.log(n)) * weights[term]
         norm = np.sqrt(np.bincount(example, value**2, len(labels)))
@@ -100,12 +105,8 @@ class ExampleIndex:
         self.slope, self.offset = 1.0, 0.0
         self._fit(counts)
 
-    def vector(self, found: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Columns and weights of a text's unit vector."""
-        pairs = [(self.column[term], n) for term, n in found.items()]
-        if not pairs:
-            return np.empty(0, np.int64), np.empty(0)
-        columns, n = np.array(pairs).T
+    def vector(self, columns: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Columns and weights of the unit vector of a text with these counts."""
         value = (1 + np.log(n)) * self.weights[columns]
         return columns, value / np.sqrt((value**2).sum())
 
@@ -116,13 +117,15 @@ class ExampleIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(best) == NEAREST and bounds[block] <= cosines[-1] + 1e-9:
                 break
-            at = block * len(self.column) + columns
+            at = block * len(self.terms) + columns
             start, size = self.places[at], self.places[at + 1] - self.places[at]
             posting = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
             inside = self.example[posting] - block * BLOCK
             cosine = np.bincount(inside, self.value[posting] * np.repeat(value, size), BLOCK)
-            found = np.flatnonzero(cosine > 0)
-            found = found[found + block * BLOCK != without]
+            if block == without // BLOCK:
+                cosine[without % BLOCK] = 0
+            # Only those level with the last of the nearest, or nearer, need sorting.
+            found = np.flatnonzero(cosine >= max(np.partition(cosine, -NEAREST)[-NEAREST], 1e-300))
             best, cosines = np.r_[best, found + block * BLOCK], np.r_[cosines, cosine[found]]
             order = np.lexsort((best, -cosines))[:NEAREST]
             best, cosines = best[order], cosines[order]
@@ -135,7 +138,7 @@ class ExampleIndex:
         return float(np.log((ones + 0.1 * self.share) / (weight.sum() - ones + 0.1 * (1 - self.share))))
 
     def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
-        best, cosines = self.nearest(*self.vector(self.telling.count(text)))
+        best, cosines = self.nearest(*self.vector(*self.terms.count(text)))
         return self._probability(self.vote(best, cosines)), best, cosines
 
     def _probability(self, vote: float) -> float:
@@ -148,8 +151,7 @@ class ExampleIndex:
         by_example = np.split(counts[:, 1:], np.flatnonzero(np.diff(counts[:, 0])) + 1) if len(counts) else []
         votes = np.full(len(self.labels), self.vote(np.empty(0, np.int64), np.empty(0)))
         for example, rows in zip(np.unique(counts[:, 0]), by_example):
-            value = (1 + np.log(rows[:, 1])) * self.weights[rows[:, 0]]
-            votes[example] = self.vote(*self.nearest(rows[:, 0], value / np.sqrt((value**2).sum()), example))
+            votes[example] = self.vote(*self.nearest(*self.vector(*rows.T), example))
         x, penalty = np.c_[votes, np.ones(len(votes))], np.diag([1e-2, 1e-2])
         fitted = np.array([1.0, 0.0])
         for _ in range(50):  # Newton's method; the penalty draws towards the votes as they are
@@ -162,53 +164,26 @@ class ExampleIndex:
         self.slope, self.offset = fitted
 
 
-def _document_counts(terms: list[str]):
-    """For each partition, in how many texts each of the terms occurs, and the number of texts as OTHER."""
-    telling = TellingTerms(terms)
-
+def _document_counts(shared: Broadcast):
+    """For each partition, in how many texts each term of a shared vocabulary occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms = shared.value
         total = Counter()
         for batch in batches:
             for text in batch.text:
-                total.update({OTHER, *telling.count(text)})
-        yield pd.DataFrame(list(total.items()), columns=["term", "n"])
-
-    return count
-
-
-def _by_document(terms: list[str] | None = None):
-    """A row for each labelled text and each of its terms, or each of the given terms and OTHER."""
-    counted = term_counts if terms is None else TellingTerms(terms).count
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(doc_id, label, term, n) for doc_id, label, text in zip(batch.doc_id, batch.label, batch.text)
-                    for term, n in (counted(text) or {OTHER: 1}).items()]
-            yield pd.DataFrame(rows, columns=["doc_id", "label", "term", "n"])
+                total.update(terms.column.keys() & set(terms.terms(words_of(text))))
+        yield pd.DataFrame({"term": [terms.column[term] for term in total], "n": list(total.values())}, dtype="int64")
 
     return count
 
 
-def _telling_terms(texts: DataFrame) -> list[str]:
-    """The terms whose documents divide most unevenly between the labels, by chi-square."""
-    size = {r.label: float(r["count"]) for r in texts.groupBy("label").count().collect()}
-    zeros, ones = size.get(0, 0.0), size.get(1, 0.0)
-    by_term = (texts.mapInPandas(_by_document(), "doc_id long, label int, term string, n long").groupBy("term")
-               .agg(F.sum("label").cast("double").alias("one"), F.sum(1 - F.col("label")).cast("double").alias("zero")))
-    one, zero, every = F.col("one"), F.col("zero"), zeros + ones
-    odd = one * (zeros - zero) - zero * (ones - one)
-    spread = F.nullif((one + zero) * (every - one - zero) * ones * zeros, F.lit(0.0))
-    telling = by_term.where((one + zero >= 5) & (F.col("term") != OTHER)).withColumn("chi", every * odd * odd / spread)
-    return [r.term for r in telling.where(F.col("chi") >= TELLING).orderBy(F.desc("chi"), "term").limit(TERMS).collect()]
-
-
 def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES) -> ExampleIndex:
     """Build the index from at most ``per_class`` labelled documents of each class.
 
     ``labels`` has doc_id and label (0 or 1); null ids and labels are left out, and of repeated
     ids the greatest label counts. The sample takes the ids with the least hashes, so it is the
-    same in each run. Terms are those that tell the classes apart; how many documents hold them is
-    counted over all of ``docs``. What reaches the driver is bounded by examples times terms.
+    same in each run. All words of the examples count, and more the better they tell the classes apart; how many documents hold them is counted
+    over all of ``docs``. What reaches the driver is bounded by the examples' texts.
     """
     on_workers(docs.sparkSession)
     labels = (labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id")
@@ -218,31 +193,31 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES)
               for label in (0, 1)]
     # At most 2 * per_class ids go to every task.
     texts = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-             .dropDuplicates(["doc_id"]).persist())
-    terms = _telling_terms(texts)
-    held = dict(docs.select("text").mapInPandas(_document_counts(terms), "term string, n long")
-                .groupBy("term").agg(F.sum("n")).collect())
-    rows = (texts.mapInPandas(_by_document(terms), "doc_id long, label int, term string, n long").toPandas()
-            .sort_values(["label", "doc_id", "term"]))
-    texts.unpersist()
-
-    terms = [*terms, OTHER]
-    weights = np.log((1 + held.get(OTHER, 0)) / np.array([1 + held.get(term, 0) for term in terms])) + 1
-    column = {term: i for i, term in enumerate(terms)}
-    examples = rows[["doc_id", "label"]].drop_duplicates()
-    place = {doc_id: i for i, doc_id in enumerate(examples.doc_id)}
-    counts = np.array([(place[doc_id], column[term], n) for doc_id, term, n in zip(rows.doc_id, rows.term, rows.n)],
-                      np.int64).reshape(-1, 3)
-    return ExampleIndex(terms, weights, counts, examples.label.to_numpy(np.int64),
-                        examples.doc_id.to_numpy(np.int64), (ones + 0.5) / (n + 1))
+             .groupBy("doc_id").agg(F.max("label").alias("label"), F.min("text").alias("text"))
+             .orderBy("label", "doc_id").toPandas())
+    labels_of, words = texts.label.to_numpy(np.int64), [words_of(text) for text in texts.text]
+    telling = chi_square([set(found) for found in words], labels_of)
+    starts = chi_square([{start for word in set(found) for start in starts_of(word)} for found in words], labels_of)
+    starts = {start: chi for start, chi in starts.items() if chi >= TELLING}
+    terms = Vocabulary(sorted(telling), sorted(starts))
+    weighing = telling | starts
+    counts = np.concatenate([np.empty((0, 3), np.int64), *[
+        np.column_stack([np.full(len(columns), i), columns, n]) for i, (columns, n) in enumerate(map(terms.count, texts.text))]])
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    held = np.zeros(len(terms))
+    for row in docs.select("text").mapInPandas(_document_counts(shared), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+        held[row.term] = row.n
+    labels_of = texts.label.to_numpy(np.int64)
+    weights = (np.log((1 + docs.count()) / (1 + held)) + 1) * np.maximum(1.0, np.sqrt([weighing[term] for term in terms.column]))
+    return ExampleIndex(terms, weights, counts, labels_of, texts.doc_id.to_numpy(np.int64), (ones + 0.5) / (n + 1))
 
 
 def scored(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """Score every text: doc_id, score, and as evidence the ids and cosines of its nearest examples.
 
-    Texts without a telling word, empty and null ones too, get the score of no evidence.
+    Texts that share no word with any example, empty and null ones too, get the score of no evidence.
     """
-    shared = on_workers(docs.sparkSession).sparkContext.broadcast(index)  # bounded by examples times terms
+    shared = on_workers(docs.sparkSession).sparkContext.broadcast(index)  # bounded by the examples' texts
 
     @F.pandas_udf("score double, evidence array<struct<doc_id: long, cosine: double>>")
     def score(texts: pd.Series) -> pd.DataFrame:

@@ -130,12 +130,21 @@ def test_toxicity_learns_from_examples(spark):
     index = nearest_examples.fit_examples(table, labels)
     scores = {r.doc_id: r.score for r in nearest_examples.scored(table, index).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) and scores[400] == scores[401] < 0.5
-    columns, value = index.vector(index.telling.count(rows[0][1]))
+    columns, value = index.vector(*index.terms.count(rows[0][1]))
     best, cosines = index.nearest(columns, value)
     every = [index.nearest(columns, value, without=i)[1][0] for i in best[:1]]
     assert cosines[0] >= max(every) and len(best) == nearest_examples.NEAREST
 
 
+def test_nearest_examples_share_the_text_itself(spark):
+    # Invented texts on twenty subjects; only the insult, in every tenth text, tells the classes apart.
+    rows = [(i, words(i % 20, 40) + (" blaggard" if i % 10 == 0 else "")) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(300)], "doc_id long, label int")
+    found = nearest_examples.scored(table, nearest_examples.fit_examples(table, labels)).where("doc_id >= 300").collect()
+    assert len(found) == 100 and all(near.doc_id % 20 == r.doc_id % 20 for r in found for near in r.evidence)
+
+
 def test_pipeline_stages_take_effect(spark, docs, tmp_path):
     docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
     ids = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
