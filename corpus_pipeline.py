@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, dart_minhash, line_alignment, packing, pseudonyms, quality
+from tessera.llm import dart_minhash, line_alignment, packing, pseudonyms, quality
 from tessera.llm.shared import stored
 
 
@@ -38,9 +38,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each document's tokens lie in the training sequences, with one token to end each text."""
-    ids = byte_bpe.encoder(spark, byte_bpe.read_ranks())("text")
-    sized = stored(docs.select("doc_id", byte_bpe.token_count(ids).alias("n_tokens")), "token-counts")
-    return packing.packed(sized, F.col("n_tokens") + 1)
+    return packing.packed_tokens(docs)
 
 
 STAGES = [

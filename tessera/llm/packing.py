@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import on_workers
+from tessera.llm import byte_bpe
+from tessera.llm.shared import on_workers, stored
 
 LENGTHS = (2048, 4096, 8192, 16384)
 # Documents that are packed together: enough that half-empty last sequences don't count.
@@ -93,7 +94,13 @@ def packed(docs: DataFrame, size: Column, lengths: tuple[int, ...] = LENGTHS) ->
     return dealt.drop("size").groupBy("shard").applyInPandas(pack, PACKED)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Where the tokens of every document go, with one token to end each text."""
+    ids = byte_bpe.encoder(docs.sparkSession, byte_bpe.read_ranks())("text")
+    sized = stored(docs.select("doc_id", byte_bpe.token_count(ids).alias("n_tokens")), "token-counts")
+    return packed(sized, F.col("n_tokens") + 1)
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed for a model that reads bytes, with one byte to end each text."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return packed(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    """Where the tokens of all documents lie in the training sequences."""
+    return packed_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"))

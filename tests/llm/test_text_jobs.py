@@ -122,6 +122,14 @@ def test_packing_places_every_piece(docs):
     assert all(r.offset + r.end - r.start <= r.capacity for r in rows)
 
 
+def test_documents_are_measured_in_tokens(spark, tmp_path):
+    text = "the house and the garden " * 1000  # more bytes than the longest sequence holds, but fewer tokens
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = len(byte_bpe.Codec(byte_bpe.read_ranks()).encode(text))
+    rows = {r.doc_id: (r.start, r.end) for r in packing.packed_documents(spark, str(tmp_path)).collect()}
+    assert len(text) > max(packing.LENGTHS) > tokens and rows == {1: (0, tokens + 1), 2: (0, 1)}
+
+
 def test_toxicity_learns_from_examples(spark):
     # Invented insults mark the toxic texts.
     rows = [(i, words(i, 60) + (" zounds blaggard" if i % 4 == 0 else "")) for i in range(400)]
