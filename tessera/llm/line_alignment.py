@@ -1,8 +1,9 @@
 """Removal of passages that a document shares with an earlier one, by aligning their lines.
 
 Documents that hold the same long line are aligned by patience diff: lines that occur once in both
-are matched where their order agrees, and the matches grow to neighbouring equal lines. Aligned
-blocks of enough words are deleted from the later document. Short lines recur by chance, so they
+are matched where their order agrees, and the matches grow to neighbouring equal lines. Blocks that
+are repeated or stand in another order are then found by digests of runs of lines. Blocks of enough
+words are deleted from the later document. Short lines recur by chance, so they
 neither bring documents together nor are deleted alone.
 """
 
@@ -11,16 +12,19 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import SHINGLE_WORDS, on_workers, stored
+from tessera.llm.shared import SHINGLE_WORDS, mixed, on_workers, stored
 
 # Words in a line that is rare enough to bring documents together.
 TELLING_WORDS = SHINGLE_WORDS
 # Words in an aligned block from which it is deleted.
 BLOCK_WORDS = 25
+# An odd number, so that it has an inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
 
 
 def _rising(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -67,8 +71,29 @@ def aligned_lines(later: list[int], earlier: list[int]) -> list[tuple[int, int]]
     return sorted(found)
 
 
+def runs(lines: list[int], words: list[int], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest runs of ``least`` words or more from each line on and up to each line: starts, ends and digests.
+
+    Whatever longer run two texts share, these runs within it cover all its lines.
+    """
+    upto = np.concatenate([[0], np.cumsum(np.asarray(words, np.int64))])
+    ends = np.searchsorted(upto, upto[:-1] + least)
+    starts = np.searchsorted(upto, upto[1:] - least, "right") - 1
+    from_line, up_to_line = np.flatnonzero(ends < len(upto)), np.flatnonzero(starts >= 0)
+    start, end = np.concatenate([from_line, starts[up_to_line]]), np.concatenate([ends[from_line], up_to_line + 1])
+    # A run's digest is a polynomial of its lines' hashes, modulo 2**64; odd ones, so that none counts as nothing.
+    first = np.ones(1, np.uint64)
+    power, inverse = (np.concatenate([first, np.cumprod(np.full(len(lines), base, np.uint64))]) for base in (BASE, pow(BASE, -1, 2**64)))
+    sums = np.concatenate([first - first, np.cumsum((mixed(np.asarray(lines, np.int64).view(np.uint64)) | first) * power[:-1])])
+    return start, end, (sums[end] - sums[start]) * inverse[start]
+
+
 def copied_lines(later: list[int], words: list[int], earlier: list[int], least: int = BLOCK_WORDS) -> list[int]:
-    """Places of the later text's lines that lie in aligned blocks of at least ``least`` words."""
+    """Places of the later text's lines in blocks of at least ``least`` words that the earlier one holds too.
+
+    Alignment finds blocks in the same order. If other lines are left that both texts hold, repeated
+    and moved blocks are looked for as well.
+    """
     copied, block = [], []
     for i, j in [*aligned_lines(later, earlier), (-1, -1)]:
         if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
@@ -76,7 +101,15 @@ def copied_lines(later: list[int], words: list[int], earlier: list[int], least:
                 copied += [k for k, _ in block]
             block = []
         block.append((i, j))
-    return copied
+    held, found = set(earlier), set(copied)
+    if any(line in held and words[i] and i not in found for i, line in enumerate(later)):
+        # A line that only the earlier text holds ends every run there, as none with it can be shared.
+        size = dict(zip(later, words))
+        start, end, digest = runs(later, words, least)
+        shared = np.isin(digest, runs(earlier, [size.get(line, least) for line in earlier], least)[2])
+        for a, b in zip(start[shared].tolist(), end[shared].tolist()):
+            found.update(range(a, b))
+    return sorted(found)
 
 
 def _document() -> Column:

@@ -72,6 +72,24 @@ def test_patience_alignment_deletes_common_blocks_only():
     assert line_alignment.copied_lines([1, 2, 3, 9, 5], [5, 20, 20, 5, 5], [7, 2, 3, 4, 5], 25) == [1, 2]
 
 
+def test_repeated_and_moved_blocks_are_copies():
+    a, b = [1, 2, 3], [4, 5, 6]
+    assert line_alignment.copied_lines([*a, 9, *a], [10] * 7, [7, *a, 8]) == [0, 1, 2, 4, 5, 6]
+    assert line_alignment.copied_lines([*b, 9, *a], [10] * 7, [*a, *b]) == [0, 1, 2, 4, 5, 6]
+
+
+def test_copied_lines_equal_brute_force():
+    rng = random.Random(6)
+    for _ in range(2000):
+        size = {line: rng.choice([0, 1, 3, 8, 30]) for line in range(6)}
+        later, earlier = (rng.choices(range(6), k=rng.randrange(14)) for _ in range(2))
+        held = {tuple(earlier[i:j]) for i in range(len(earlier)) for j in range(i + 1, len(earlier) + 1)}
+        expected = {k for i in range(len(later)) for j in range(i + 1, len(later) + 1)
+                    if tuple(later[i:j]) in held and sum(size[x] for x in later[i:j]) >= 25 for k in range(i, j)}
+        found = set(line_alignment.copied_lines(later, [size[x] for x in later], earlier))
+        assert found <= expected and all(size[later[k]] == 0 for k in expected - found)
+
+
 def test_best_fit_wastes_little_and_overfills_nothing():
     rng = np.random.default_rng(4)
     sizes = np.sort(rng.integers(1, 4097, 3000))[::-1]
