@@ -1,10 +1,10 @@
 """Removal of passages that a document shares with an earlier one, by aligning their lines.
 
-Documents that hold the same long line are aligned by patience diff: lines that occur once in both
+Documents that hold the same run of lines with enough words are aligned by patience diff: lines that occur once in both
 are matched where their order agrees, and the matches grow to neighbouring equal lines. Blocks that
 are repeated or stand in another order are then found by digests of runs of lines. Blocks of enough
 words are deleted from the later document. Short lines recur by chance, so they
-neither bring documents together nor are deleted alone.
+count only together with those beside them.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import SHINGLE_WORDS, mixed, on_workers, stored
+from tessera.llm.shared import mixed, on_workers, stored
 
-# Words in a line that is rare enough to bring documents together.
-TELLING_WORDS = SHINGLE_WORDS
 # Words in an aligned block from which it is deleted.
 BLOCK_WORDS = 25
 # An odd number, so that it has an inverse modulo 2**64.
@@ -124,18 +122,22 @@ def without_copied_passages(docs: DataFrame, least: int = BLOCK_WORDS) -> DataFr
     that repeat an id and its text are one document and fare alike. A document that is a copy as a
     whole keeps its row, with an empty text. Null texts stay null. A column named n_deleted is replaced.
 
-    Each long line links the documents that hold it to the first one alone, so a line in a third of
-    all documents makes one link for each, and every deleted line remains in an earlier document.
+    Each shortest run of ``least`` words links the documents that hold it to the first one alone, so a
+    passage in a third of all documents makes one link for each, and every deleted line remains in an earlier document.
     """
     on_workers(docs.sparkSession)
     lines = F.split("text", "\n", -1)
     lined = stored(docs.where("text is not null").select(
         _document().alias("document"), F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
         F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+"))).alias("words")).dropDuplicates(["document"]), "lines")
-    telling = lined.select("document", F.explode(F.array_distinct(F.filter(
-        "lines", lambda line, i: F.get("words", i) >= TELLING_WORDS))).alias("line"))
-    first = telling.groupBy("line").agg(F.min("document").alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    links = (telling.join(stored(first.drop("n"), "first-holders"), "line").where("document != earlier")
+
+    @F.pandas_udf("array<long>")
+    def digests(lines: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(runs(a, w, least)[2]).view(np.int64) for a, w in zip(lines, words)], dtype=object)
+
+    held = stored(lined.select("document", F.explode(digests("lines", "words")).alias("run")), "runs")
+    first = held.groupBy("run").agg(F.min("document").alias("earlier"), F.count("*").alias("n")).where("n > 1")
+    links = (held.join(stored(first.drop("n"), "first-holders"), "run").where("document != earlier")
              .select("document", "earlier").distinct())
 
     @F.pandas_udf("array<int>")

@@ -74,6 +74,13 @@ def test_passages_go_from_the_later_document(docs):
     assert PASSAGE in texts[2] and texts[3] == words(3, 80) and texts[6] == "" and texts[8] is None and texts[1] == words(1, 80)
 
 
+def test_passages_of_short_lines_go_too(spark):
+    verse = "\n".join(words(i, 3) for i in range(20))
+    table = spark.createDataFrame([(1, words(1, 30) + "\n" + verse), (2, verse + "\n" + words(2, 30))], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in line_alignment.without_copied_passages(table).collect()}
+    assert texts == {1: words(1, 30) + "\n" + verse, 2: words(2, 30)}
+
+
 def test_fingerprints_compare_with_the_next_document(spark):
     texts = [words(i % 40, 30 + i) for i in range(90)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
