@@ -27,10 +27,13 @@ FORMATS = [
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 ]
 GUESS = "guess"
-# A word for a credential, a sign or verb that assigns it, and the value up to a space or quote.
-CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|credentials?|login|pin)"""
+# A word for a credential, a sign or verb that assigns it, and the value up to a space or quote. The word may end a
+# longer name; short ones, which other words end in too, only after an underscore or where a capital begins them.
+CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[ _-]?key|credentials?"""
+                     r"""|(?:\b|(?<=_)|(?-i:(?<=[a-z0-9])(?=[A-Z])))(?:pass|login|pin))"""
                      r"""["']?(?: is | was |\x20*(?:[:=]|=>)\x20*)["'`]?([^\s"'`]{6,})""", re.ASCII | re.IGNORECASE)
 KEYWORD = re.compile("pass|pwd|secret|token|key|credential|login|pin", re.ASCII | re.IGNORECASE)
+CLAUSE_ENDS = ",;:.)]}>"
 # Power of ten of the guesses from which a value counts as a secret.
 COSTLY = 8.0
 
@@ -107,14 +110,16 @@ def guess_cost(value: str) -> float:
 def secret_spans(text: str, costly: float = COSTLY) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, in the order of starts and then of kinds.
 
-    A credential's value is added as ``guess`` where no format has found it already.
+    A credential's value is added as ``guess`` unless a format has found all of it already, but for
+    marks that end a clause. It may overlap what a format found.
     """
     found = [(m.start(), order, kind, m.end()) for order, (kind, pattern, group, least) in enumerate(FORMATS)
              for m in pattern.finditer(text) if len(m[group]) >= least]
     taken = [(start, end) for start, _, _, end in found]
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        if not any(s < end and start < e for s, e in taken) and guess_cost(m[1]) >= costly:
+        written = start + len(m[1].rstrip(CLAUSE_ENDS))
+        if not any(s <= start and written <= e for s, e in taken) and guess_cost(m[1]) >= costly:
             found.append((start, len(FORMATS), GUESS, end))
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 

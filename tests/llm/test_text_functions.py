@@ -118,3 +118,16 @@ def test_secret_formats():
     assert [kind for kind, _, _ in spans] == ["assign", "access", "hex", "guess", "guess"][:len(spans)]
     assert text[slice(*spans[0][1:])] == 'Password = "abc12345' and text[slice(*spans[-1][1:])] == "vK9$xq2LmZ8w"
     assert secret_scan.secret_spans("") == []
+
+
+@pytest.mark.parametrize("name", ["DB_PASSWORD=", "dbPass: ", "password: "])
+@pytest.mark.parametrize("value", ["Tr$9!kq#Lm2vX", "Winter2024!x$Q9"])
+def test_whole_credentials_are_found(name, value):
+    # Invented credentials.
+    text = f"{name}{value} and more"
+    assert ("guess", len(name), len(name) + len(value)) in secret_scan.secret_spans(text)
+
+
+def test_a_clause_after_a_known_format_adds_nothing():
+    # An invented credential, and a word that only ends like one for a credential.
+    assert [kind for kind, _, _ in secret_scan.secret_spans("token: vK9xq2LmZ8w, compass: vK9$xq2LmZ8w")] == ["assign"]
