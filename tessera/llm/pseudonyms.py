@@ -11,11 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Phone numbers with a country, and national ones: with an area in brackets, in groups of 3, 3 and 4 digits, or with a leading 0.
+PHONES = [
+    r"(?<![\w+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])",
+    r"(?<![\w+.-])(?:[18][ .-]?)?\([0-9]{2,5}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![\w]|[.-][0-9])",
+    r"(?<![\w+.-])(?:1[ .-])?[2-9][0-9]{2}[ .-][2-9][0-9]{2}[ .-][0-9]{4}(?![\w]|[ .-][0-9])",
+    r"(?<![\w+.-])0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}(?![\w]|[ .-][0-9])",
+    r"(?<![\w+.-])0[1-9](?:[ .-][0-9]{2}){4}(?![\w]|[ .-][0-9])",
+    r"(?<![\w+.-])020[ -][0-9]{4}[ -][0-9]{4}(?![\w]|[ .-][0-9])",
+]
+# What stays of a phone number's digits: the country, or the digit dialled before an area.
+DIALLED_FIRST = (r"^(\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|0|[18](?=[0-9]{10}$)|)")
+
 # Kinds of personal data, in the order in which they are tried at each place of a text. Borders are
 # looked for on both sides, so that parts of longer numbers and names don't count.
 KINDS = {
     "mail": r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
-    "phone": r"(?<![\w+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])",
+    "phone": "|".join(PHONES),
     "date": r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w-])",
     "address": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])",
     "card": r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w]|[.-][0-9])",
@@ -110,23 +122,44 @@ def _address(value: Column, key: str) -> Column:
     return _let(F.transform(F.split(value, r"\."), lambda part: part.cast("long")), renumbered)
 
 
+def _phone(value: Column, key: str) -> Column:
+    """Another number in the same layout; however it is written, one number has one pseudonym."""
+    def renumbered(digits: Column) -> Column:
+        return _let(F.regexp_extract(digits, DIALLED_FIRST, 1), lambda first: _in_layout(F.concat(
+            F.regexp_replace(first, r"\+", ""), _permuted_text(F.substring(digits, F.length(first) + 1, F.length(digits)), key)), value))
+
+    return _let(F.regexp_replace(value, "[^0-9+]", ""), renumbered)
+
+
 def _date(value: Column, key: str) -> Column:
-    """Another date, written alike; a day that the calendar lacks, or outside 1904 to 2099, stays."""
+    """Another date, written alike; a day that the calendar lacks, or outside 1904 to 2099, stays.
+
+    With slashes the day comes first, or the month where only that gives a date. Pseudonyms of the
+    latter can be read in that way only too, so that different dates stay apart.
+    """
     first = F.to_date(F.lit(FIRST_DAY))
 
-    def written(pattern: str, otherwise: Column) -> Column:
+    def moved(day: Column) -> Column:
+        return _permuted_number(day, DAYS, key)
+
+    def moved_among_late_days(day: Column) -> Column:
+        # Three in five dates have a day after the 12th, so 64 steps reach one.
+        return F.aggregate(F.sequence(F.lit(1), F.lit(63)), moved(day), lambda at, _: F.when(
+            F.dayofmonth(F.date_add(first, at.cast("int"))) > 12, at).otherwise(moved(at)))
+
+    def written(pattern: str, otherwise: Column, moved=moved) -> Column:
         day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit(pattern))), first)
         return _let(day, lambda day: F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(
-            F.date_add(first, _permuted_number(day.cast("long"), DAYS, key).cast("int")), pattern)).otherwise(otherwise))
+            F.date_add(first, moved(day.cast("long")).cast("int")), pattern)).otherwise(otherwise))
 
-    return written("yyyy-MM-dd", written("dd/MM/yyyy", written("dd.MM.yyyy", value)))
+    return written("yyyy-MM-dd", written("dd/MM/yyyy", written("dd.MM.yyyy", written(
+        "MM/dd/yyyy", value, moved_among_late_days))))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ANY."""
-    phone = F.regexp_extract(value, r"^(\+[0-9]{1,3})(?=[ .(-])", 1)  # the country stays
     return (F.when(F.contains(value, F.lit("@")), _permuted_text(value, key))
-            .when(F.startswith(value, F.lit("+")), F.concat(phone, _permuted_text(F.substring(value, F.length(phone) + 1, F.length(value)), key)))
+            .when(value.rlike(f"^(?:{KINDS['phone']})$"), _phone(value, key))
             .when(value.rlike(f"^{KINDS['date']}$"), _date(value, key))
             .when(value.rlike(f"^{KINDS['address']}$"), _address(value, key))
             .otherwise(_card(value, key)))

@@ -115,6 +115,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def test_phone_numbers_stay_linked_in_every_layout(spark):
+    # Invented phone numbers.
+    texts = ["+1 499 555 6503", "+1 (499) 555-6503", "+14995556503", "(499) 555-6503", "499-555-6503", "0171 5556503", "020 7946 0958"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in pseudonyms.without_personal_data(table, "k").orderBy("doc_id").collect()]
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(texts, new))
+    assert len({re.sub(r"\D", "", text)[-10:] for text in new[:5]}) == 1
+
+
+def test_dates_with_the_month_first(spark):
+    days = spark.sql("select date_format(day, 'MM/dd/yyyy') as text from (select explode(sequence(date'1990-01-01', date'1999-12-31')) as day) where day(day) > 12")
+    new = [r.text for r in days.select(pseudonyms.pseudonymised(days.text, "k").alias("text")).collect()]
+    assert len(set(new)) == len(new) and all(int(text[:2]) <= 12 < int(text[3:5]) for text in new)
+    assert len(set(new) - {r.text for r in days.collect()}) > 0.9 * len(new)
+
+
 def test_pseudonymous_dates_stay_apart(spark):
     days = spark.sql("select explode(sequence(date'1904-01-01', date'2099-12-31')) as day").selectExpr("cast(day as string) as text")
     new = days.select(pseudonyms.pseudonymised(days.text, "k").alias("text"))
