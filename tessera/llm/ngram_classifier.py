@@ -3,7 +3,7 @@
 The model is learned with follow-the-regularised-leader updates: each feature has its own step, which
 shrinks as the feature is seen, and weights that stay near zero are zero. Parts of the labelled
 texts are learned from side by side; after each round their states are averaged, feature by feature,
-over the parts that saw the feature. So all labelled texts count, however many there are.
+over the parts that saw the feature.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tessera.llm.shared import mixed, on_workers, stored
 BITS = 18
 FEATURES = 2**BITS + 1
 ROUNDS = 4
+# Labelled texts that are learned from at most. More change little, and their number must not grow with the corpus.
+EXAMPLES = 20_000
 # Features of the texts that one task learns from, about.
 PART = 2_000_000
 # Steps, and penalties that draw weights to zero.
@@ -85,14 +87,16 @@ def learn(z: np.ndarray, n: np.ndarray, column: np.ndarray, value: np.ndarray, l
     z[column], n[column] = old + gradient - (np.sqrt(more) - np.sqrt(seen)) / ALPHA * weight, more
 
 
-def fit(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights by feature, learned from all documents that ``labels`` names.
+def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, rounds: int = ROUNDS) -> np.ndarray:
+    """Weights by feature, learned from at most ``examples`` documents that ``labels`` names.
 
     ``labels`` has doc_id and label (0 or 1); null ids and labels are left out, of repeated ids the
-    greatest label counts, and of documents that repeat an id one. Without labelled documents all weights are zero.
+    greatest label counts, and of documents that repeat an id one. The sample takes the ids with the least
+    hashes, so it is the same in each run. Without labelled documents all weights are zero.
     """
     spark = on_workers(docs.sparkSession)
-    labels = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    labels = (labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
 
     @F.pandas_udf("columns array<int>, amounts array<float>")
     def hashed(texts: pd.Series) -> pd.DataFrame:
@@ -103,11 +107,11 @@ def fit(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
             rows += zip(np.split(column.astype(np.int32), ends), np.split(value.astype(np.float32), ends))
         return pd.DataFrame(rows, columns=["columns", "amounts"])
 
-    examples = stored(docs.select("doc_id", "text").join(labels, "doc_id").select("doc_id", "label", hashed("text").alias("x"))
+    learned_from = stored(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("doc_id", "label", hashed("text").alias("x"))
                       .groupBy("doc_id").agg(F.first("label").alias("label"), F.min("x").alias("x"))
                       .select("doc_id", "label", "x.*"), "examples")
-    parts = -(-examples.agg(F.coalesce(F.sum(F.size("columns")), F.lit(0))).first()[0] // PART)
-    placed = examples.withColumns({"place": F.xxhash64("doc_id"), "part": F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(max(parts, 1)))})
+    parts = -(-learned_from.agg(F.coalesce(F.sum(F.size("columns")), F.lit(0))).first()[0] // PART)
+    placed = learned_from.withColumns({"place": F.xxhash64("doc_id"), "part": F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(max(parts, 1)))})
     z, n = np.zeros(FEATURES), np.zeros(FEATURES)
     for _ in range(rounds if parts else 0):
         shared = spark.sparkContext.broadcast((z, n))  # as many numbers as there are features
