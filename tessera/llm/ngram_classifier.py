@@ -26,7 +26,7 @@ ROUNDS = 4
 # Labelled texts that are learned from at most. More change little, and their number must not grow with the corpus.
 EXAMPLES = 20_000
 # Features of the texts that one task learns from, about.
-PART = 2_000_000
+PART = 4_000_000
 # Steps, and penalties that draw weights to zero.
 ALPHA, BETA, L1, L2 = 10.0, 1.0, 0.02, 0.01
 # Characters of the texts that are hashed at a time.
@@ -48,25 +48,29 @@ def _portions(texts: pd.Series) -> Iterator[list[str]]:
         yield held
 
 
-def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places in ``texts``, feature numbers and values of all features, text by text.
-
-    The values of a text's words and pairs form a vector of length one; besides, every text has one feature in common.
-    """
+def hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Place in ``texts`` and feature number of every word and pair of words, text by text."""
     words = [WORD.findall(text) for text in texts]
     of = np.repeat(np.arange(len(texts)), [len(found) for found in words])
     flat = np.array([*chain.from_iterable(words)], dtype=object)
     one = pd.util.hash_array(flat, categorize=False) if len(flat) else np.empty(0, np.uint64)
     within = of[1:] == of[:-1]
     two = (mixed(one[:-1]) + one[1:])[within]
-    hashed = np.concatenate([mixed(one), mixed(two)]) >> np.uint64(64 - BITS)
-    found, n = np.unique(np.concatenate([of, of[1:][within]]) << BITS | hashed.astype(np.int64), return_counts=True)
-    text, value = found >> BITS, 1 + np.log(n)
-    value /= np.sqrt(np.bincount(text, value**2, len(texts)))[text]
-    every = np.arange(len(texts))
-    text, column = np.append(text, every), np.append(found & (2**BITS - 1), np.full(len(texts), FEATURES - 1))
-    order = np.argsort(text, kind="stable")
-    return text[order], column[order], np.append(value, np.ones(len(texts)))[order]
+    column = (np.concatenate([mixed(one), mixed(two)]) >> np.uint64(64 - BITS)).astype(np.int64)
+    of = np.concatenate([of, of[1:][within]])
+    order = np.argsort(of, kind="stable")
+    return of[order], column[order]
+
+
+def features(of: np.ndarray, column: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, feature and value of each distinct feature of ``n`` texts, text by text.
+
+    The values of a text's words and pairs form a vector of length one; besides, every text has one feature in common.
+    """
+    found, times = np.unique(np.append(of, np.arange(n)) * FEATURES + np.append(column, np.full(n, FEATURES - 1)), return_counts=True)
+    of, column = found // FEATURES, found % FEATURES
+    own, value = column < FEATURES - 1, 1 + np.log(times)
+    return of, column, np.where(own, value / np.sqrt(np.maximum(np.bincount(of, own * value**2, n), 1))[of], 1.0)
 
 
 def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -98,29 +102,31 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, rounds: in
     labels = (labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
 
-    @F.pandas_udf("columns array<int>, amounts array<float>")
-    def hashed(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<int>")
+    def columns(texts: pd.Series) -> pd.Series:
         rows = []
         for portion in _portions(texts):
-            text, column, value = features(portion)
-            ends = np.searchsorted(text, np.arange(1, len(portion)))
-            rows += zip(np.split(column.astype(np.int32), ends), np.split(value.astype(np.float32), ends))
-        return pd.DataFrame(rows, columns=["columns", "amounts"])
-
-    learned_from = stored(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("doc_id", "label", hashed("text").alias("x"))
-                      .groupBy("doc_id").agg(F.first("label").alias("label"), F.min("x").alias("x"))
-                      .select("doc_id", "label", "x.*"), "examples")
-    parts = -(-learned_from.agg(F.coalesce(F.sum(F.size("columns")), F.lit(0))).first()[0] // PART)
-    placed = learned_from.withColumns({"place": F.xxhash64("doc_id"), "part": F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(max(parts, 1)))})
+            of, column = hashed(portion)
+            rows += np.split(column.astype(np.int32), np.searchsorted(of, np.arange(1, len(portion))))
+        return pd.Series(rows, dtype=object)
+
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("doc_id", "label", columns("text").alias("columns"))
+    chosen = stored(labelled.groupBy("doc_id").agg(F.max("label").alias("label"), F.min("columns").alias("columns")), "examples")
+    found = chosen.agg(F.sum(F.size("columns") + 1)).first()[0] or 0
+    parts = -(-found // PART)
+    placed = chosen.withColumns({"place": F.xxhash64("doc_id"), "part": F.pmod(F.hash("doc_id"), F.lit(max(parts, 1)))})
     z, n = np.zeros(FEATURES), np.zeros(FEATURES)
     for _ in range(rounds if parts else 0):
         shared = spark.sparkContext.broadcast((z, n))  # as many numbers as there are features
 
         def learned(part: pd.DataFrame) -> pd.DataFrame:
             z, n = (state.copy() for state in shared.value)
-            part = part.sort_values(["place", "doc_id"])
-            for column, value, label in zip(part["columns"], part.amounts, part.label):
-                learn(z, n, column, value.astype(np.float64), label)
+            part = part.sort_values("place")
+            occurrences = np.repeat(np.arange(len(part)), part["columns"].map(len)), np.concatenate([*part["columns"]])
+            of, column, value = features(*occurrences, len(part))
+            ends = np.searchsorted(of, np.arange(1, len(part)))
+            for at, x, label in zip(np.split(column, ends), np.split(value, ends), part.label):
+                learn(z, n, at, x, label)
             seen = np.flatnonzero(n != shared.value[1])
             return pd.DataFrame({"feature": seen, "z": z[seen], "n": n[seen]})
 
@@ -138,8 +144,8 @@ def scored(docs: DataFrame, model: np.ndarray) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         sums = []
         for portion in _portions(texts):
-            text, column, value = features(portion)
-            sums.append(np.bincount(text, shared.value[column] * value, len(portion)))
+            of, column, value = features(*hashed(portion), len(portion))
+            sums.append(np.bincount(of, shared.value[column] * value, len(portion)))
         return pd.Series(probability(np.concatenate(sums)) if sums else [], dtype=float)
 
     return docs.select("doc_id", score("text").alias("score"))
