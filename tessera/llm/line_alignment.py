@@ -1,10 +1,9 @@
 """Removal of passages that a document shares with an earlier one, by aligning their lines.
 
-Documents that hold the same run of lines with enough words are aligned by patience diff: lines that occur once in both
-are matched where their order agrees, and the matches grow to neighbouring equal lines. Blocks that
-are repeated or stand in another order are then found by digests of runs of lines. Blocks of enough
-words are deleted from the later document. Short lines recur by chance, so they
-count only together with those beside them.
+Documents that hold the same run of lines with enough words are aligned by patience diff: runs that
+occur once in both are matched where their order agrees, and the matches grow to neighbouring equal
+lines. The blocks found are deleted from the later document. What is left is aligned again, so that
+repeated and moved blocks go too. Short lines recur by chance, so they count only in runs.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import mixed, on_workers, stored
+from tessera.llm.shared import mixed, on_workers, spare_name, stored
 
 # Words in an aligned block from which it is deleted.
 BLOCK_WORDS = 25
@@ -43,8 +42,11 @@ def _rising(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def aligned_lines(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
-    """Matched places of two texts' line hashes by patience diff, in order."""
+def aligned(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
+    """Matched places of two lists of hashes by patience diff, in order.
+
+    Where both hold no hash just once, the first places of those that both hold are matched.
+    """
     found, ranges = [], [(0, len(later), 0, len(earlier))]
     while ranges:
         a, a_end, b, b_end = ranges.pop()
@@ -56,10 +58,11 @@ def aligned_lines(later: list[int], earlier: list[int]) -> list[tuple[int, int]]
             found.append((a_end, b_end))
         if a == a_end or b == b_end:
             continue
-        once = Counter(later[a:a_end]), Counter(earlier[b:b_end])
-        places = {line: j for j, line in enumerate(earlier[b:b_end], b) if once[1][line] == 1}
-        anchors = _rising([(i, places[line]) for i, line in enumerate(later[a:a_end], a)
-                           if once[0][line] == 1 and line in places])
+        times = Counter(later[a:a_end]), Counter(earlier[b:b_end])
+        once = {x for x, n in times[0].items() if n == times[1][x] == 1} or times[0].keys() & times[1].keys()
+        first = [{x: i for i, x in reversed([*enumerate(hashes[start:end], start)]) if x in once}
+                 for hashes, start, end in ((later, a, a_end), (earlier, b, b_end))]
+        anchors = _rising(sorted((i, first[1][x]) for x, i in first[0].items()))
         for i, j in anchors:
             ranges.append((a, i, b, j))
             found.append((i, j))
@@ -69,45 +72,47 @@ def aligned_lines(later: list[int], earlier: list[int]) -> list[tuple[int, int]]
     return sorted(found)
 
 
-def runs(lines: list[int], words: list[int], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shortest runs of ``least`` words or more from each line on and up to each line: starts, ends and digests.
+def runs(lines: list[int], words: list[int], least: int) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]:
+    """The shortest runs of ``least`` words or more from each line on, and those up to each line: starts, ends and digests.
 
     Whatever longer run two texts share, these runs within it cover all its lines.
     """
     upto = np.concatenate([[0], np.cumsum(np.asarray(words, np.int64))])
-    ends = np.searchsorted(upto, upto[:-1] + least)
-    starts = np.searchsorted(upto, upto[1:] - least, "right") - 1
-    from_line, up_to_line = np.flatnonzero(ends < len(upto)), np.flatnonzero(starts >= 0)
-    start, end = np.concatenate([from_line, starts[up_to_line]]), np.concatenate([ends[from_line], up_to_line + 1])
+    end = np.searchsorted(upto, upto[:-1] + least)
+    end = end[end < len(upto)]
+    start = np.searchsorted(upto, upto[1:] - least, "right") - 1
     # A run's digest is a polynomial of its lines' hashes, modulo 2**64; odd ones, so that none counts as nothing.
     first = np.ones(1, np.uint64)
     power, inverse = (np.concatenate([first, np.cumprod(np.full(len(lines), base, np.uint64))]) for base in (BASE, pow(BASE, -1, 2**64)))
     sums = np.concatenate([first - first, np.cumsum((mixed(np.asarray(lines, np.int64).view(np.uint64)) | first) * power[:-1])])
-    return start, end, (sums[end] - sums[start]) * inverse[start]
+    return tuple((a, b, (sums[b] - sums[a]) * inverse[a]) for a, b in (
+        (np.arange(len(end)), end), (start[start >= 0], np.flatnonzero(start >= 0) + 1)))
 
 
 def copied_lines(later: list[int], words: list[int], earlier: list[int], least: int = BLOCK_WORDS) -> list[int]:
-    """Places of the later text's lines in blocks of at least ``least`` words that the earlier one holds too.
-
-    Alignment finds blocks in the same order. If other lines are left that both texts hold, repeated
-    and moved blocks are looked for as well.
-    """
-    copied, block = [], []
-    for i, j in [*aligned_lines(later, earlier), (-1, -1)]:
-        if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-            if sum(words[k] for k, _ in block) >= least:
-                copied += [k for k, _ in block]
-            block = []
-        block.append((i, j))
-    held, found = set(earlier), set(copied)
-    if any(line in held and words[i] and i not in found for i, line in enumerate(later)):
-        # A line that only the earlier text holds ends every run there, as none with it can be shared.
-        size = dict(zip(later, words))
-        start, end, digest = runs(later, words, least)
-        shared = np.isin(digest, runs(earlier, [size.get(line, least) for line in earlier], least)[2])
-        for a, b in zip(start[shared].tolist(), end[shared].tolist()):
-            found.update(range(a, b))
-    return sorted(found)
+    """Places of the later text's lines in blocks of at least ``least`` words that the earlier one holds too."""
+    copied = np.zeros(len(later), bool)
+    # A line that only the earlier text holds ends every run there, as none with it can be shared.
+    size = dict(zip(later, words))
+    for (starts, ends, own), (places, _, theirs) in zip(runs(later, words, least), runs(earlier, [size.get(x, least) for x in earlier], least)):
+        left, there = np.flatnonzero(np.isin(own, theirs)), np.flatnonzero(np.isin(theirs, own))
+        while len(left):
+            found = aligned(own[left].tolist(), theirs[there].tolist())
+            for i, j in found:
+                start, before = int(starts[left[i]]), int(places[there[j]])
+                end, after = start, before
+                if copied[start:ends[left[i]]].all():
+                    continue
+                while start and before and later[start - 1] == earlier[before - 1]:
+                    start, before = start - 1, before - 1
+                while end < len(later) and after < len(earlier) and later[end] == earlier[after]:
+                    end, after = end + 1, after + 1
+                copied[start:end] = True
+            left = np.delete(left, [i for i, _ in found])
+            # What other blocks have covered by now needs no match of its own.
+            gaps = np.concatenate([[0], np.cumsum(~copied)])
+            left = left[gaps[ends[left]] > gaps[starts[left]]]
+    return np.flatnonzero(copied).tolist()
 
 
 def _document() -> Column:
@@ -120,20 +125,21 @@ def without_copied_passages(docs: DataFrame, least: int = BLOCK_WORDS) -> DataFr
 
     Earlier means a smaller doc_id; a null id comes first, and equal ids go by their texts. Rows
     that repeat an id and its text are one document and fare alike. A document that is a copy as a
-    whole keeps its row, with an empty text. Null texts stay null. A column named n_deleted is replaced.
+    whole keeps its row, with an empty text. Null texts stay null. A column named n_deleted is replaced; all others stay.
 
     Each shortest run of ``least`` words links the documents that hold it to the first one alone, so a
     passage in a third of all documents makes one link for each, and every deleted line remains in an earlier document.
     """
     on_workers(docs.sparkSession)
     lines = F.split("text", "\n", -1)
+    of, places = spare_name(docs, "deleted_from"), spare_name(docs, "deleted_places")
     lined = stored(docs.where("text is not null").select(
         _document().alias("document"), F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
         F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+"))).alias("words")).dropDuplicates(["document"]), "lines")
 
     @F.pandas_udf("array<long>")
     def digests(lines: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(runs(a, w, least)[2]).view(np.int64) for a, w in zip(lines, words)], dtype=object)
+        return pd.Series([np.unique(np.concatenate([digest for *_, digest in runs(a, w, least)])).view(np.int64) for a, w in zip(lines, words)], dtype=object)
 
     held = stored(lined.select("document", F.explode(digests("lines", "words")).alias("run")), "runs")
     first = held.groupBy("run").agg(F.min("document").alias("earlier"), F.count("*").alias("n")).where("n > 1")
@@ -148,13 +154,14 @@ def without_copied_passages(docs: DataFrame, least: int = BLOCK_WORDS) -> DataFr
     pairs = (stored(links, "overlaps").join(lined, "document")
              .join(lined.select(F.col("document").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier"))
     deleted = (pairs.select("document", F.explode(copied("lines", "words", "earlier_lines")).alias("place"))
-               .groupBy("document").agg(F.collect_set("place").alias("deleted_places")))
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("deleted_places", i)), "\n")
-    at = stored(deleted.withColumnRenamed("document", "deleted_from"), "copied-lines")
-    return (docs.join(at, _document() == F.col("deleted_from"), "left")
-            .withColumns({"text": F.when(F.col("deleted_places").isNull(), F.col("text")).otherwise(kept),
-                          "n_deleted": F.coalesce(F.size("deleted_places"), F.lit(0))})
-            .drop("deleted_from", "deleted_places"))
+               .groupBy("document").agg(F.collect_set("place").alias(places)))
+    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(places, i)), "\n")
+    at = stored(deleted.withColumnRenamed("document", of), "copied-lines")
+    # Texts and deletions grow together, so both are shuffled, whatever their size: each text moves once.
+    return (docs.join(at.hint("merge"), _document() == F.col(of), "left")
+            .withColumns({"text": F.when(F.col(places).isNull(), F.col("text")).otherwise(kept),
+                          "n_deleted": F.coalesce(F.size(places), F.lit(0))})
+            .drop(of, places))
 
 
 def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

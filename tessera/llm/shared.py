@@ -47,6 +47,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """Scramble 64-bit hashes so that every output bit depends on every input bit."""
     h = hashes ^ (hashes >> np.uint64(30))
