@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import NEAR, mixed, numbered_shingles, on_workers, stored
+from tessera.llm.shared import NEAR, mixed, numbered_shingles, on_workers, spare_name, stored
 from tessera.operators.graph import connected_components
 
 # Two texts with similarity 0.8 share a band with a chance of 99.7 %, with 0.9 of all but certainty.
@@ -170,7 +170,7 @@ def text_classes(docs: DataFrame, near: float = NEAR) -> DataFrame:
         return texts.map(lambda text: np.unique(numbered_shingles(text) >> np.uint64(32)).astype("<u4").tobytes())
 
     candidates = buckets.select("key").distinct()
-    shingles = stored(docs.select(text_key(), "text").join(candidates, "key", "left_semi").groupBy("key")
+    shingles = stored(docs.select(text_key(), "text").join(candidates.hint("merge"), "key", "left_semi").groupBy("key")
                       .agg(F.first("text").alias("text")).select("key", shingled("text").alias("shingles")), "shingles")
 
     # One comparison for each text joins most near copies; later ones only run between classes.
@@ -204,12 +204,13 @@ def text_classes(docs: DataFrame, near: float = NEAR) -> DataFrame:
 def without_near_copies(docs: DataFrame, near: float = NEAR) -> DataFrame:
     """``docs`` with one document of each class: the one with the least id.
 
-    Rows that repeat an id and its text count as one document and stay together.
+    Rows that repeat an id and its text count as one document and stay together. All columns stay.
     """
+    of, text = spare_name(docs, "gone_id"), spare_name(docs, "gone_key")
     gone = (text_classes(docs, near).where(~F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .select(F.col("doc_id").alias("gone_id"), F.col("key").alias("gone_key")).distinct())
-    return docs.join(gone, F.col("gone_id").eqNullSafe(docs.doc_id)
-                     & (F.col("gone_key") == F.unhex(F.md5(F.coalesce(docs.text, F.lit(""))))), "left_anti")
+            .select(F.col("doc_id").alias(of), F.col("key").alias(text)).distinct())
+    same = F.col(of).eqNullSafe(docs.doc_id) & (F.col(text) == F.unhex(F.md5(F.coalesce(docs.text, F.lit("")))))
+    return docs.join(gone.hint("merge"), same, "left_anti")  # what goes grows with the documents
 
 
 def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

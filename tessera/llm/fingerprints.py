@@ -2,7 +2,7 @@
 
 The fingerprint grows with the text, so a short text can be compared with a very long one that
 holds it, which sketches of a fixed size cannot do. Fingerprints merge: that of two texts together
-is made of the hashes of both. Texts too short to keep enough hashes keep their smallest ones.
+is made of the hashes of both.
 """
 
 from __future__ import annotations
@@ -13,48 +13,34 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import on_workers, shingle_hashes, stored
 
-# One hash in this many is kept.
-SCALE = 16
+# One hash in this many is kept, of short texts and long ones alike.
+SCALE = 4
 LIMIT = 2**32 // SCALE
-# A text keeps at least as many of its smallest hashes, or all that it has.
-LEAST = 32
 COMPARED = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, " \
            "near_edited double, near_next double, in_edited double, in_next double"
 
 
 def sketch(text: str) -> np.ndarray:
     """The kept hashes of a text, ascending."""
-    return kept(np.unique((shingle_hashes(text) >> np.uint64(32)).astype(np.uint32)))
-
-
-def kept(hashes: np.ndarray) -> np.ndarray:
-    """What a fingerprint retains of ascending distinct hashes."""
-    return hashes[:max(LEAST, int(np.searchsorted(hashes, LIMIT)))]
+    hashes = (shingle_hashes(text) >> np.uint64(32)).astype(np.uint32)
+    return np.unique(hashes[hashes < LIMIT])
 
 
 def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The fingerprint of all that the texts of two fingerprints hold."""
-    both = np.union1d(a, b)
-    return kept(both[both < max(LIMIT, min(_complete_below(a), _complete_below(b)))])
-
-
-def _complete_below(hashes: np.ndarray) -> int:
-    """The value below which a fingerprint holds every hash of its text."""
-    return 2**32 if len(hashes) < LEAST else max(LIMIT, int(hashes[-1]) + 1)
+    return np.union1d(a, b)
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
     """Estimates of the resemblance of two texts and of the share of the first that the second holds.
 
-    Two texts without words are alike; one without words and one with words are not.
+    Equal fingerprints are alike, also those that kept no hash.
     """
-    below = min(_complete_below(a), _complete_below(b))
-    a, b = a[:np.searchsorted(a, below)], b[:np.searchsorted(b, below)]
     common = len(np.intersect1d(a, b, assume_unique=True))
     union = len(a) + len(b) - common
     return (common / union if union else 1.0), (common / len(a) if len(a) else 1.0)
@@ -70,8 +56,10 @@ def compare(text: str, own: np.ndarray, following: str, next_sketch: np.ndarray)
     half = len(text) // 2
     edited = text[:len(text) - half] + following[:half]
     edited_sketch = sketch(edited)
-    near_edited, in_edited = overlap(own, edited_sketch)
-    near_next, in_next = overlap(own, next_sketch)
+    # Where neither text is long enough for a hash to be kept, only equal words make them alike.
+    (near_edited, in_edited), (near_next, in_next) = (
+        overlap(own, theirs) if len(own) or len(theirs) else 2 * (float(text.split() == other.split()),)
+        for theirs, other in ((edited_sketch, edited), (next_sketch, following)))
     return (len(text), hashlib.sha256(edited.encode()).hexdigest(), written(own), written(edited_sketch),
             near_edited, near_next, in_edited, in_next)
 
@@ -110,24 +98,24 @@ def neighbour_fingerprints(docs: DataFrame) -> DataFrame:
     after the last comes the first. Null ids come first; rows with equal ids follow each other in
     the order of their texts. A null text counts as empty. A single document is its own next one.
 
-    Documents are sorted across partitions, so each meets the next in its own task. Only the first
-    and last texts of each partition are matched up afterwards.
+    Documents are sorted across partitions, so each meets the next in its own task. Only the last
+    text of each partition is matched with the first of the next one afterwards.
     """
-    on_workers(docs.sparkSession)
+    spark = on_workers(docs.sparkSession)
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     done = stored(in_order.mapInPandas(
         _compare_in_order, f"doc_id long, {COMPARED}, part int, head string, tail string"), "fingerprints")
-    ends = done.where("head is not null or tail is not null")
-    order = Window.orderBy("part", F.col("tail").isNotNull())
-    following = F.first("head", ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))
-    first = F.first("head", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # Partitions may be empty, so each is told which one follows: two numbers for each partition.
+    parts = sorted(row.part for row in done.where("tail is not null").select("part").collect())
+    order = spark.createDataFrame([*zip(parts, [*parts[1:], *parts[:1]])], "part int, next_part int")
+    heads = done.where("head is not null").select(F.col("part").alias("next_part"), F.col("head").alias("following"))
+    ends = done.where("tail is not null").join(F.broadcast(order), "part").join(heads, "next_part")
 
     @F.pandas_udf(COMPARED)
     def finish(texts: pd.Series, next_texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([compare(a, sketch(a), b, sketch(b)) for a, b in zip(texts, next_texts)], columns=FIELDS)
 
-    last = (ends.withColumn("following", F.coalesce(following, first)).where("tail is not null")
-            .select("doc_id", finish("tail", "following").alias("compared")).select("doc_id", "compared.*"))
+    last = ends.select("doc_id", finish("tail", "following").alias("compared")).select("doc_id", "compared.*")
     return done.where("tail is null").select("doc_id", *FIELDS).unionByName(last)
 
 

@@ -8,6 +8,8 @@ expressions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,7 +186,7 @@ def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", pseudonymised(F.col("text"), key))
 
 
-def pseudonymous_documents(spark: SparkSession, sf_dir: str, key: str = "set a secret of your own") -> DataFrame:
-    """All documents with pseudonyms for personal data."""
+def pseudonymous_documents(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms for personal data; without a ``key``, under a random one that nobody keeps."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return without_personal_data(docs.select("doc_id", "text"), key)
+    return without_personal_data(docs.select("doc_id", "text"), key or secrets.token_hex(32))

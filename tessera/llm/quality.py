@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import stored
+from tessera.llm.shared import spare_name, stored
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -23,8 +23,8 @@ REPEATED_PERCENT = 20
 
 FEATURES = ["word_length", "symbols", "copied_lines", "repeats"]
 # The least standard deviation of each feature: most texts have no symbols or repeats at all, and a
-# group in which all are alike would otherwise reject the slightest difference.
-LEAST_SPREAD = [0.3, 0.25, 0.6, 0.6]
+# group in which all are alike would otherwise reject the slightest difference. Each is small enough for its feature to reject by itself.
+LEAST_SPREAD = [0.3, 0.25, 0.4, 0.38]
 # Share of a group that its centre and covariance rest on, and the rounds in which it is found.
 CLOSEST = 0.75
 ROUNDS = 4
@@ -168,10 +168,12 @@ def judged(docs: DataFrame) -> DataFrame:
 def without_outliers(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep.
 
-    Rows that repeat an id and its text are one document; it goes if any of them is rejected.
+    Rows that repeat an id and its text are one document; it goes if any of them is rejected. All columns stay.
     """
-    gone = (judged(docs).where("not kept").select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct())
-    return docs.join(gone, docs.doc_id.eqNullSafe(F.col("gone_id")) & (F.xxhash64(docs.text) == F.col("gone_hash")), "left_anti")
+    of, text = spare_name(docs, "gone_id"), spare_name(docs, "gone_text")
+    gone = judged(docs).where("not kept").select(F.col("doc_id").alias(of), F.col("text_hash").alias(text)).distinct()
+    same = docs.doc_id.eqNullSafe(F.col(of)) & (F.xxhash64(docs.text) == F.col(text))
+    return docs.join(gone.hint("merge"), same, "left_anti")  # what goes grows with the documents
 
 
 def quality_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

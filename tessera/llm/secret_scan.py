@@ -9,6 +9,7 @@ tried one by one.
 from __future__ import annotations
 
 import re
+from base64 import b64decode
 from functools import lru_cache
 from itertools import pairwise
 from math import inf, log10
@@ -17,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.byte_bpe import read_ranks
 from tessera.llm.shared import on_workers
 
 # Kind, pattern, group whose length counts, least length. Matches are leftmost and don't overlap.
@@ -44,8 +46,7 @@ spring autumn monday friday january december flower cookie computer internet ser
 changeme default access pass word key token money hunter killer soccer hockey tiger jordan thomas robert daniel andrew
 charlie george pepper ginger cheese orange purple yellow black white green silver golden diamond star magic angel
 family mother father sister brother forever lucky happy""".split()
-RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+LONGEST_WORD = 20
 KEY_ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm"]
 # Characters written for letters in passwords.
 PLAIN = str.maketrans("@4310$57", "aaeiosst")
@@ -54,6 +55,18 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[1
 REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
 
 
+@lru_cache(maxsize=1)
+def word_ranks(folder: str | None = None) -> dict[str, int]:
+    """Words by how soon they are tried: those often found in passwords, then those of a tokenizer's rank file.
+
+    Its tokens come about in the order of their frequency, so whole words among them make a dictionary of many languages.
+    """
+    ranked = sorted((int(rank), b64decode(token)) for token, rank in map(bytes.split, read_ranks(folder).splitlines()))
+    tokens = (token.decode(errors="ignore") for _, token in ranked if token[:1] == b" ")
+    words = dict.fromkeys([*COMMON_WORDS, *(token[1:].lower() for token in tokens if token[1:].isalpha())])
+    return {word: rank for rank, word in enumerate(words, 1) if 3 <= len(word) <= LONGEST_WORD}
+
+
 @lru_cache(maxsize=1)
 def _neighbours() -> set[tuple[str, str]]:
     """Pairs of keys next to each other, in a row or from one row to the next."""
@@ -71,12 +84,13 @@ def _one_by_one(character: str) -> float:
     return log10(26) if character.isalpha() and character.isascii() else log10(33)
 
 
-def guess_cost(value: str) -> float:
-    """Power of ten of the guesses for ``value`` by its cheapest segmentation.
+def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
+    """Power of ten of the guesses for ``value`` by its cheapest segmentation, with words by rank (by default ``word_ranks()``).
 
     ``best[i]`` is the least cost of the first i characters; every segment that starts at i offers
     a cost to the place where it ends. Each segment also costs the choice of its kind.
     """
+    ranks = word_ranks() if ranks is None else ranks
     lower = value.lower()
     plain = lower.translate(PLAIN)
     near = _neighbours()
@@ -90,8 +104,8 @@ def guess_cost(value: str) -> float:
 
         offer(i + 1, _one_by_one(character))
         for end in range(i + 3, min(len(value), i + LONGEST_WORD) + 1):
-            if rank := RANKS.get(plain[i:end]):
-                offer(end, kind + log10(rank) + (plain[i:end] != value[i:end]) * log10(4))
+            if rank := ranks.get(lower[i:end]) or ranks.get(plain[i:end]):
+                offer(end, kind + log10(rank) + (value[i:end] not in ranks) * log10(4))
         if date := DATE.match(value, i):
             offer(date.end(), kind + log10(200 if date.end() == i + 4 else 200 * 365))
         if i >= walk_end:
@@ -107,7 +121,7 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def secret_spans(text: str, costly: float = COSTLY) -> list[tuple[str, int, int]]:
+def secret_spans(text: str, costly: float = COSTLY, ranks: dict[str, int] | None = None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, in the order of starts and then of kinds.
 
     A credential's value is added as ``guess`` unless a format has found all of it already, but for
@@ -119,22 +133,23 @@ def secret_spans(text: str, costly: float = COSTLY) -> list[tuple[str, int, int]
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
         written = start + len(m[1].rstrip(CLAUSE_ENDS))
-        if not any(s <= start and written <= e for s, e in taken) and guess_cost(m[1]) >= costly:
+        if not any(s <= start and written <= e for s, e in taken) and guess_cost(m[1][:written - start], ranks) >= costly:
             found.append((start, len(FORMATS), GUESS, end))
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def found_secrets(docs: DataFrame, costly: float = COSTLY) -> DataFrame:
+def found_secrets(docs: DataFrame, costly: float = COSTLY, ranks: dict[str, int] | None = None) -> DataFrame:
     """doc_id and ``found``: the spans of each text's secrets, in characters with exclusive ends.
 
     A null text counts as empty and has none. Each row counts by itself, repeated ids included.
+    ``ranks`` are the words that an attacker tries, by default ``word_ranks()``.
     """
-    on_workers(docs.sparkSession)
+    shared = on_workers(docs.sparkSession).sparkContext.broadcast(ranks or word_ranks())  # a dictionary of a few MB at most
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: [{"kind": kind, "start": start, "end": end}
-                                       for kind, start, end in secret_spans(text or "", costly)])
+                                       for kind, start, end in secret_spans(text or "", costly, shared.value)])
 
     return docs.select("doc_id", scan("text").alias("found"))
 

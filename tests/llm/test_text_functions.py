@@ -67,8 +67,8 @@ def test_fingerprints_estimate_and_merge():
 
 
 def test_patience_alignment_deletes_common_blocks_only():
-    assert line_alignment.aligned_lines([1, 2, 3, 9, 5], [7, 2, 3, 4, 5]) == [(1, 1), (2, 2), (4, 4)]
-    assert line_alignment.aligned_lines([], [1]) == []
+    assert line_alignment.aligned([1, 2, 3, 9, 5], [7, 2, 3, 4, 5]) == [(1, 1), (2, 2), (4, 4)]
+    assert line_alignment.aligned([], [1]) == []
     assert line_alignment.copied_lines([1, 2, 3, 9, 5], [5, 20, 20, 5, 5], [7, 2, 3, 4, 5], 25) == [1, 2]
 
 
@@ -131,3 +131,35 @@ def test_whole_credentials_are_found(name, value):
 def test_a_clause_after_a_known_format_adds_nothing():
     # An invented credential, and a word that only ends like one for a credential.
     assert [kind for kind, _, _ in secret_scan.secret_spans("token: vK9xq2LmZ8w, compass: vK9$xq2LmZ8w")] == ["assign"]
+
+
+@pytest.mark.parametrize("text", [
+    "Your password is required to continue.", "The password is incorrect", "The secret was discovered in 1920",
+    "The secret is practice and patience.", "The token was invalid, and the api key is missing.", "His secret was kindness.",
+    "Login: administrator", "Our password was changed."])
+def test_plain_sentences_hold_no_secrets(text):
+    assert secret_scan.secret_spans(text) == []
+
+
+def test_the_alignment_decides_what_is_copied(monkeypatch):
+    a, b = [1, 2, 3], [4, 5, 6]
+    assert line_alignment.copied_lines([*b, 9, *a, *a], [10] * 10, [*a, *b]) == [0, 1, 2, 4, 5, 6, 7, 8, 9]
+    # Only the first match of each alignment is kept here, so the rest must come from further ones.
+    calls, align = [], line_alignment.aligned
+    monkeypatch.setattr(line_alignment, "aligned", lambda *x: calls.append(1) or align(*x)[:1])
+    assert line_alignment.copied_lines([*b, 9, *a, *a], [10] * 10, [*a, *b]) == [0, 1, 2, 4, 5, 6, 7, 8, 9]
+    assert len(calls) >= 3
+
+
+def test_likeness_is_close_to_the_exact_one_for_texts_of_any_length():
+    """Mean error over pairs of invented texts that share half of their words."""
+    draw = np.random.default_rng(6)
+    for length, allowed in ((60, 0.12), (300, 0.06), (5000, 0.015)):
+        errors = []
+        for _ in range(60):
+            words = [f"w{i}" for i in draw.integers(0, 10**6, 3 * length // 2)]
+            a, b = " ".join(words[:length]), " ".join(words[length // 2:])
+            exact = [set(fingerprints.shingle_hashes(x).tolist()) for x in (a, b)]
+            near, _ = fingerprints.overlap(fingerprints.sketch(a), fingerprints.sketch(b))
+            errors.append(abs(near - len(exact[0] & exact[1]) / len(exact[0] | exact[1])))
+        assert np.mean(errors) < allowed

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import (byte_bpe, dart_minhash, fingerprints, line_alignment, nearest_examples, packing, pseudonyms, quality,
@@ -180,3 +181,61 @@ def test_pipeline_stages_take_effect(spark, docs, tmp_path):
     docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
     ids = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert {1, 2, 3, 4} <= ids and not {5, 6, 7, 8, 10} & ids
+
+
+@pytest.mark.parametrize("fault", ["symbols", "copied lines", "repeats", "long words"])
+def test_each_statistic_can_reject_by_itself(spark, fault):
+    """Invented texts of new words in lines of ten; the last one has a single fault."""
+    draw = random.Random(8)
+
+    def line(n=10):
+        return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+
+    texts = ["\n".join(line() for _ in range(draw.randint(15, 40))) for _ in range(300)]
+    again = line(39)
+    texts.append({"symbols": "\n".join(line() + " # $" for _ in range(30)), "copied lines": "\n".join(f"{line()}\nShare\nReply\nShare" for _ in range(30)),
+                  "repeats": "\n".join([again, *(line() for _ in range(32)), again]), "long words": line(100).replace(" ", "") + " " + line(50)}[fault])
+    table = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    judged = {r.doc_id: r for r in quality.judged(table).collect()}
+    assert not judged[300].base_failed and [i for i, r in judged.items() if not r.kept] == [300]
+
+
+@pytest.mark.parametrize("name", ["without_copied_passages", "without_outliers", "without_near_copies"])
+def test_columns_with_the_names_of_helpers_stay(docs, name):
+    job = {"without_copied_passages": line_alignment.without_copied_passages, "without_outliers": quality.without_outliers,
+           "without_near_copies": dart_minhash.without_near_copies}[name]
+    helpers = ["deleted_places", "deleted_from", "gone_id", "gone_text", "gone_key", "Document", "component", "distance", "kept"]
+    table = docs.select("*", *[F.lit(name).alias(name) for name in helpers])
+    left = job(table)
+    assert set(table.columns) <= set(left.columns) and left.count() == job(docs).count()
+    assert all(row[name] == name for row in left.collect() for name in helpers)
+    assert job(table.limit(0)).count() == 0
+
+
+def test_empty_tables_pass_all_stages(spark, docs):
+    table = docs.select("doc_id", "text", "lang", "source", "n_chars").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        table = stage(spark, table, "")
+        assert table.count() == 0
+
+
+def test_classes_equal_brute_force(spark):
+    """Invented texts in families of near copies, chained by small edits: whole classes, links by exact similarity."""
+    draw = random.Random(11)
+    texts = []
+    for _ in range(60):
+        text = [str(draw.randrange(10**6)) for _ in range(draw.choice((12, 60, 200)))]
+        for _ in range(draw.randint(1, 8)):
+            texts.append(" ".join(text))
+            for _ in range(draw.randint(0, max(1, len(text) // 40))):
+                text[draw.randrange(len(text))] = str(draw.randrange(10**6))
+    shingles = [numbered_shingles(text) for text in texts]
+    least = list(range(len(texts)))
+    for i, a in enumerate(shingles):
+        for j in range(i):
+            if least[i] != least[j] and dart_minhash.similarity(a, shingles[j]) >= 0.8:
+                low, high = sorted((least[i], least[j]))
+                least = [low if x == high else x for x in least]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in dart_minhash.text_classes(table).collect()}
+    assert [found[i] for i in range(len(texts))] == least and len(set(least)) < len(texts) / 2
