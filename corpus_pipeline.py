@@ -7,6 +7,8 @@ storage, so a lost executor costs no earlier stage.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with pseudonyms in place of personal data."""
-    named = pseudonyms.without_personal_data(docs, spark.conf.get("spark.tessera.pseudonymKey", "set a secret of your own"))
+    """Documents with pseudonyms in place of personal data, under the session's key or a random one that nobody keeps."""
+    named = pseudonyms.without_personal_data(docs, spark.conf.get("spark.tessera.pseudonymKey", None) or secrets.token_hex(32))
     return named.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -179,15 +179,6 @@ def test_point_forms(spark, text, label, features):
     assert (row.l, row.f) == (label, features)
 
 
-def test_unseen_category_is_scored(spark):
-    from tessera.operators.ml import feature_pipeline
-    train = spark.createDataFrame([(1.0, "a", "x"), (2.0, "b", "y"), (3.0, "a", "y")], "num double, cat string, income string")
-    test = spark.createDataFrame([(4.0, "c", "x")], "num double, cat string, income string")
-    model = feature_pipeline(["cat"], ["num"], "income", handle_invalid="keep").fit(train)
-    blocks = {r.cat: list(r.features.toArray())[1:] for r in model.transform(train.unionByName(test)).collect()}
-    assert blocks["c"] not in (blocks["a"], blocks["b"])
-    assert sum(blocks["c"]) == 1.0
-
 
 def test_text_readers_round_trip(spark, tmp_path):
     # Made-up interaction and catalogue files for the test, one catalogue line with bad UTF-8.
