@@ -12,7 +12,11 @@ Register once per session with ``register(spark)``; then
     spark.readStream.format("arrival_replay").schema(ddl)
          .option("path", table_path).option("timeColumn", "arrived_at").load()
 
-``endTime`` (microseconds, exclusive) stops the replay at a given arrival time.
+``endTime`` (microseconds, exclusive) stops the replay at a given arrival time. ``rowsPerBatch``
+lets a live query work through a backlog in steps of about so many rows, so that results come as the
+replay goes; each step is planned from the row groups' time ranges and row counts. Every batch reads
+the row groups it touches as a whole, so steps much smaller than a row group cost more. A query that
+drains its input and ends takes a single batch, so leave the option out there.
 """
 
 from __future__ import annotations
@@ -40,6 +44,22 @@ def _parquet_files(path: str) -> list[str]:
                   if f.type == fs.FileType.File and not f.base_name.startswith(("_", ".")))
 
 
+def batch_end(groups: list[tuple[int, int, int]], start: int, rows: int) -> int:
+    """The time before which about ``rows`` rows follow ``start``, for row groups given by first time, last time and rows.
+
+    The rows of a group are taken to be spread evenly over its time.
+    """
+    rates = [(max(first, start), last + 1, n / (last + 1 - first)) for first, last, n in groups if last >= start]
+    changes = sorted([(begin, rate) for begin, _, rate in rates] + [(end, -rate) for _, end, rate in rates])
+    now, rate, left = start, 0.0, float(rows)
+    for time, change in changes:
+        if rate > 0 and rate * (time - now) >= left:
+            return max(start + 1, now + round(left / rate))
+        left -= max(rate, 0.0) * (time - now)
+        now, rate = time, rate + change
+    return now
+
+
 class _RowGroup(InputPartition):
     def __init__(self, uri: str, file: str, group: int, start: int, end: int):
         self.uri, self.file, self.group, self.start, self.end = uri, file, group, start, end
@@ -50,57 +70,56 @@ class _ArrivalReplayReader(DataSourceStreamReader):
         self.path = options["path"]
         self.time_col = options.get("timeColumn", "arrived_at")
         self.end_time = int(options["endTime"]) if options.get("endTime") else None
+        self.rows = int(options["rowsPerBatch"]) if options.get("rowsPerBatch") else None
         self.columns = [f.name for f in schema.fields]
-
-    def _groups(self):
-        """(file, row group, min time, max time) of every row group, from footers only."""
+        # Files don't change, so each footer is read once, however many batches follow.
+        self.footers = {}
+        self.reached = _BEFORE_ALL
+
+    def _groups(self) -> list[tuple[str, int, int, int, int]]:
+        """(file, row group, first time, last time, rows) of every row group with a time."""
+        files = _parquet_files(self.path)
+        for file in files:
+            if file not in self.footers:
+                self.footers[file] = self._footer(file)
+        return [group for file in files for group in self.footers[file]]
+
+    def _footer(self, file: str) -> list[tuple[str, int, int, int, int]]:
+        import pyarrow.compute as pc
         import pyarrow.parquet as pq
         filesystem, _ = _filesystem(self.path)
-        out = []
-        for file in _parquet_files(self.path):
-            with filesystem.open_input_file(file) as fh:
-                meta = pq.ParquetFile(fh).metadata
-            col = meta.schema.to_arrow_schema().get_field_index(self.time_col)
-            for g in range(meta.num_row_groups):
-                stats = meta.row_group(g).column(col).statistics
+        groups = []
+        with filesystem.open_input_file(file) as fh:
+            parquet = pq.ParquetFile(fh)
+            column = parquet.schema_arrow.get_field_index(self.time_col)
+            for g in range(parquet.num_row_groups):
+                stats = parquet.metadata.row_group(g).column(column).statistics
                 if stats is not None and stats.has_min_max:
-                    lo, hi = _micros(stats.min), _micros(stats.max)
+                    first, last = _micros(stats.min), _micros(stats.max)
                 else:
-                    lo, hi = None, None
-                out.append((file, g, lo, hi))
-        return out
+                    ends = pc.min_max(_to_micros(parquet.read_row_group(g, columns=[self.time_col]).column(0)))
+                    first, last = ends["min"].as_py(), ends["max"].as_py()
+                if first is not None:
+                    groups.append((file, g, first, last, parquet.metadata.row_group(g).num_rows))
+        return groups
 
     def initialOffset(self) -> dict:
         return {"t": _BEFORE_ALL}
 
     def latestOffset(self) -> dict:
-        highs = [hi for _, _, _, hi in self._groups()]
-        if any(h is None for h in highs):
-            latest = self._scan_max()
-        else:
-            latest = max(highs, default=_BEFORE_ALL - 1) + 1
+        ahead = [group[2:] for group in self._groups() if group[3] >= self.reached]
+        end = max((last + 1 for _, last, _ in ahead), default=self.reached)
+        if self.rows and ahead:
+            end = min(end, batch_end(ahead, self.reached, self.rows))
         if self.end_time is not None:
-            latest = min(latest, self.end_time)
-        return {"t": max(latest, _BEFORE_ALL)}
-
-    def _scan_max(self) -> int:
-        import pyarrow.compute as pc
-        import pyarrow.parquet as pq
-        filesystem, _ = _filesystem(self.path)
-        best = _BEFORE_ALL - 1
-        for file in _parquet_files(self.path):
-            t = _to_micros(pq.read_table(file, columns=[self.time_col], filesystem=filesystem).column(0))
-            m = pc.max(t).as_py() if len(t) else None
-            if m is not None:
-                best = max(best, m)
-        return best + 1
+            end = min(end, self.end_time)
+        return {"t": max(end, self.reached)}
 
     def partitions(self, start: dict, end: dict):
-        lo_t, hi_t = int(start["t"]), int(end["t"])
-        if hi_t <= lo_t:
-            return []
-        return [_RowGroup(self.path, f, g, lo_t, hi_t) for f, g, lo, hi in self._groups()
-                if lo is None or (hi >= lo_t and lo < hi_t)]
+        # Spark also calls this when a query restarts, which tells how far it has come.
+        since, self.reached = int(start["t"]), int(end["t"])
+        return [_RowGroup(self.path, file, g, since, self.reached) for file, g, first, last, _ in self._groups()
+                if last >= since and first < self.reached and since < self.reached]
 
     def read(self, partition: _RowGroup):
         import pyarrow.compute as pc

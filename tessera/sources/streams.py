@@ -10,8 +10,12 @@ from tessera.sources.tables import SCHEMAS, table_path
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, time_col: str = "arrived_at",
-                 end_time_micros: int | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Stream table ``name`` of ``data_dir`` in ``time_col`` order with the replay source."""
+                 end_time_micros: int | None = None, columns: list[str] | None = None,
+                 rows_per_batch: int | None = None) -> DataFrame:
+    """Stream table ``name`` of ``data_dir`` in ``time_col`` order with the replay source.
+
+    A live query takes about ``rows_per_batch`` rows at a time; without it, each batch takes all there is.
+    """
     replay.register(spark)
     schema = SCHEMAS[name]
     if columns:
@@ -21,6 +25,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, time_col: str =
               .option("path", table_path(data_dir, name)).option("timeColumn", time_col))
     if end_time_micros is not None:
         reader = reader.option("endTime", str(int(end_time_micros)))
+    if rows_per_batch is not None:
+        reader = reader.option("rowsPerBatch", str(rows_per_batch))
     return reader.load()
 
 

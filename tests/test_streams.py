@@ -134,3 +134,61 @@ def test_trending_stream_over_several_batches_equals_batch(spark):
     got = windows.read_trending(spark, out)
     want = trending_urls(spark, folder)
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_backlog_arrives_in_bounded_batches_and_alarms_come_as_windows_close(spark):
+    """A stop in between changes nothing: the restarted stream goes on where it was, in batches of the same size."""
+    root = tempfile.mkdtemp(prefix="run-")
+    lines = made_up_lines(900)
+    for i in range(3):
+        write_part(spark, os.path.join(root, "access_lines.parquet"), lines[300 * i:300 * (i + 1)], f"part{i}")
+    out, written = os.path.join(root, "out"), []
+
+    def stop_after_the_third(batch_id):
+        written.append(batch_id)
+        if batch_id == 2:
+            raise InterruptedError("stopped")
+
+    def run(after_batch):
+        stream = replay_table(spark, root, "access_lines", columns=["arrived_at", "value"], rows_per_batch=120)
+        query = alarm.run_alarm_stream(stream, out, os.path.join(root, "ckpt"), ONE_SECOND, after_batch=after_batch)
+        try:
+            take_all(query)
+        finally:
+            sizes.extend(p["numInputRows"] for p in query.recentProgress if p["numInputRows"])
+
+    sizes = []
+    with pytest.raises(StreamingQueryException):
+        run(stop_after_the_third)
+    run(written.append)
+    assert written == [0, 1, 2, 2, 3, 4, 5, 6, 7] and max(sizes) <= 125
+    closed = spark.read.parquet(f"{out}/alarms")
+    assert closed.select("batch").distinct().count() == 8
+    want = ops.error_alarm(ops.running_outcome_totals(outcome_window_counts(spark.createDataFrame(lines, SCHEMA))))
+    assert as_multiset(alarm.read_alarms(spark, out).collect()) == as_multiset(want.collect())
+
+
+def test_replay_reads_each_footer_once_and_plans_by_rows(spark, monkeypatch):
+    import pyarrow.parquet as pq
+
+    from tessera.sources import replay
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "lines")
+    write_part(spark, folder, made_up_lines(100), "part0")
+    write_part(spark, folder, made_up_lines(100, offset=100), "part1")
+    opened, parquet_file = [], pq.ParquetFile
+    monkeypatch.setattr(pq, "ParquetFile", lambda f: opened.append(f) or parquet_file(f))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    reader = replay._ArrivalReplayReader({"path": folder, "rowsPerBatch": "50"}, schema)
+    at, batches = reader.initialOffset(), []
+    while at != (end := reader.latestOffset()):
+        assert end == reader.latestOffset()
+        batches.append(len(reader.partitions(at, end)))
+        at = end
+    assert len(batches) in (4, 5) and len(opened) == 2
+    write_part(spark, folder, made_up_lines(50, offset=200), "part2")
+    assert reader.latestOffset() != at and len(opened) == 3
+    # A new reader learns from the first call after a restart how far the stream has come.
+    again = replay._ArrivalReplayReader({"path": folder, "rowsPerBatch": "50"}, schema)
+    assert again.partitions(at, at) == [] and again.latestOffset() == reader.latestOffset()
+    assert replay.batch_end([(0, 99, 100), (50, 149, 300)], 0, 100) == 62
