@@ -2,9 +2,9 @@
 
 A graph is two frames: ``vertices(id, ...)`` and ``edges(src, dst, ...)``. Iterative
 algorithms are loops of joins and aggregates over edge rows (never neighbour arrays, so a hub
-vertex is spread over many rows and tasks). Each round's state is checkpointed to the shared
-checkpoint folder, which keeps plans small and survives lost executors; the edges are
-partitioned by source once and cached, so rounds shuffle only the (much smaller) state.
+vertex is spread over many rows and tasks). Each round's state is written to the shared
+checkpoint folder, which keeps plans small and survives lost executors. The edges are laid out
+by source once (see ``tessera.operators.links``), so rounds don't move them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.common import reliable_checkpoint
+from tessera.operators.links import Links, in_buckets
 
 # Hard limit on rounds of algorithms that run to convergence; hitting it is an error.
 MAX_ROUNDS = 200
@@ -103,24 +104,18 @@ def bfs_hops(edges: DataFrame, vertices: DataFrame, source: int, max_hops: int =
     of ``vertices`` plus the source.
     """
     spark = edges.sparkSession
-    links = (edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-             .repartition("src").persist())
-    try:
-        frontier = _checkpoint(spark.createDataFrame([(int(source), 0)], "id bigint, hops int"))
-        levels = [frontier]
-        for hop in range(1, max_hops + 1):
-            reached = levels[0].select("id")
-            for level in levels[1:]:
-                reached = reached.unionByName(level.select("id"))
-            step = (frontier.select(F.col("id").alias("src")).join(links, "src")
-                    .select(F.col("dst").alias("id")).distinct()
-                    .join(reached, "id", "left_anti"))
-            frontier = _checkpoint(step.select("id", F.lit(hop).cast("int").alias("hops")))
-            if _is_empty(frontier):
-                break
-            levels.append(frontier)
-    finally:
-        links.unpersist()
+    links = Links(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    frontier = _checkpoint(spark.createDataFrame([(int(source), 0)], "id bigint, hops int"))
+    levels = [frontier]
+    for hop in range(1, max_hops + 1):
+        reached = levels[0].select("id")
+        for level in levels[1:]:
+            reached = reached.unionByName(level.select("id"))
+        step = links.send(frontier.select("id")).select(F.col("dst").alias("id")).distinct().join(reached, "id", "left_anti")
+        frontier = _checkpoint(step.select("id", F.lit(hop).cast("int").alias("hops")))
+        if _is_empty(frontier):
+            break
+        levels.append(frontier)
     found = levels[0]
     for level in levels[1:]:
         found = found.unionByName(level)
@@ -139,29 +134,23 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, source: int,
     (id, cost): 0 for the source, null when no path qualifies.
     """
     spark = edges.sparkSession
-    links = (edges.where(F.col("src") != F.col("dst"))
-             .groupBy("src", "dst").agg(F.min(weight).alias("w"))
-             .repartition("src").persist())
-    try:
-        best = _checkpoint(spark.createDataFrame([(int(source), 0.0)], "id bigint, cost double"))
-        changed = best
-        rounds = max_hops if max_hops is not None else MAX_ROUNDS
-        for _ in range(rounds):
-            offers = (changed.select(F.col("id").alias("src"), "cost").join(links, "src")
-                      .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("cost") + F.col("w")).alias("offer")))
-            improved = _checkpoint(
-                offers.join(best, "id", "left")
-                .where(F.col("cost").isNull() | (F.col("offer") < F.col("cost")))
-                .select("id", F.col("offer").alias("cost")))
-            if _is_empty(improved):
-                break
-            best = _checkpoint(best.join(improved.select("id"), "id", "left_anti").unionByName(improved))
-            changed = improved
-        else:
-            if max_hops is None:
-                raise RuntimeError(f"shortest paths did not converge in {MAX_ROUNDS} rounds")
-    finally:
-        links.unpersist()
+    links = Links(edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min(weight).alias("w")))
+    best = _checkpoint(spark.createDataFrame([(int(source), 0.0)], "id bigint, cost double"))
+    changed = best
+    for _ in range(max_hops if max_hops is not None else MAX_ROUNDS):
+        offers = (links.send(changed.select("id", "cost"))
+                  .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("cost") + F.col("w")).alias("offer")))
+        improved = _checkpoint(
+            offers.join(best, "id", "left")
+            .where(F.col("cost").isNull() | (F.col("offer") < F.col("cost")))
+            .select("id", F.col("offer").alias("cost")))
+        if _is_empty(improved):
+            break
+        best = _checkpoint(best.join(improved.select("id"), "id", "left_anti").unionByName(improved))
+        changed = improved
+    else:
+        if max_hops is None:
+            raise RuntimeError(f"shortest paths did not converge in {MAX_ROUNDS} rounds")
     everyone = vertices.select("id").unionByName(
         spark.createDataFrame([(int(source),)], "id bigint")).distinct()
     return everyone.join(best, "id", "left")
@@ -294,20 +283,24 @@ def pagerank_fixed(edges: DataFrame, rounds: int = 10, reset: float = 0.15,
     rank and stops sending; sinks leak rank and nothing is normalised. Returns (id, rank) for
     the vertices holding a rank after the last round.
     """
-    links = _weighted_links(edges).repartition("src").persist()
-    try:
-        ranks = _checkpoint(edges.select(F.col("src").alias("id")).distinct()
-                            .select("id", F.lit(1.0).alias("rank")))
-        for _ in range(rounds):
-            received = (ranks.withColumnRenamed("id", "src").join(links, "src")
-                        .groupBy(F.col("dst").alias("id"))
-                        .agg(F.sum(F.col("rank") * F.col("share")).alias("s")))
-            ranks = _checkpoint(received.select("id", (F.lit(reset) + F.lit(damping) * F.col("s")).alias("rank")))
-    finally:
-        links.unpersist()
+    links = Links(_weighted_links(edges))
+    ranks = in_buckets(edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0)), "id")
+    for _ in range(rounds):
+        received = (links.send(ranks).groupBy(F.col("dst").alias("id"))
+                    .agg(F.sum(F.col("rank") * F.col("share")).alias("s")))
+        ranks = in_buckets(received.select("id", (F.lit(reset) + F.lit(damping) * F.col("s")).alias("rank")), "id")
     return ranks
 
 
+def pagerank_round(state: DataFrame, links: Links, tol: float, damping: float) -> DataFrame:
+    """The next state (id, rank, delta, has_out): vertices whose delta exceeds ``tol`` send it along their edges."""
+    active = state.where(F.col("has_out") & (F.col("delta") > tol)).select("id", "delta")
+    received = links.send(active).groupBy(F.col("dst").alias("id")).agg(
+        (F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("d"))
+    return state.join(received, "id", "left").select(
+        "id", (F.col("rank") + F.coalesce("d", F.lit(0.0))).alias("rank"), F.coalesce("d", F.lit(0.0)).alias("delta"), "has_out")
+
+
 def pagerank_converged(edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
                        damping: float = 0.85, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Delta PageRank over every vertex until no vertex's change exceeds ``tol``.
@@ -317,36 +310,19 @@ def pagerank_converged(edges: DataFrame, tol: float = 0.001, reset: float = 0.15
     it received, added to its rank; the rest get delta 0. Ranks are finally scaled to sum to
     the vertex count. Raises if ``max_rounds`` pass without convergence.
 
-    The vertex state is hash-partitioned by id like the cached edges are by source, so a
-    round shuffles only the messages. Each round's state is written to the reliable checkpoint
-    folder, which bounds both the lineage and the work a lost executor costs. Whether another
-    round is needed is read from that state (a vertex with out-edges and a delta above
-    ``tol``).
+    State and edges lie in buckets by vertex, so a round shuffles only the messages. Each round's
+    state is written, which bounds both the lineage and the work a lost executor costs. Whether another
+    round is needed is read from that state (a vertex with out-edges and a delta above ``tol``).
     """
-    parts = edges.sparkSession.sparkContext.defaultParallelism
-    links = _weighted_links(edges).repartition(parts, "src").persist()
-    try:
-        has_out = edges.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
-        state = _checkpoint(
-            vertices_from_edges(edges).join(has_out, "id", "left").select(
-                "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"),
-                F.coalesce("has_out", F.lit(False)).alias("has_out")).repartition(parts, "id"))
-        for _ in range(max_rounds):
-            active = state.where(F.col("has_out") & (F.col("delta") > tol))
-            if _is_empty(active):
-                break
-            senders = active.select(F.col("id").alias("src"), "delta")
-            received = senders.join(links, "src").groupBy(F.col("dst").alias("id")).agg(
-                (F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("d"))
-            nxt = state.join(received, "id", "left").select(
-                "id", (F.col("rank") + F.coalesce("d", F.lit(0.0))).alias("rank"),
-                F.coalesce("d", F.lit(0.0)).alias("delta"), "has_out")
-            state = _checkpoint(nxt)
-        else:
-            raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-        total, n = state.agg(F.sum("rank"), F.count(F.lit(1))).first()
-        result = _checkpoint(state.select(
-            "id", (F.col("rank") * F.lit(float(n) / float(total) if total else 0.0)).alias("rank")))
-    finally:
-        links.unpersist()
-    return result
+    links = Links(_weighted_links(edges))
+    has_out = edges.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
+    state = in_buckets(vertices_from_edges(edges).join(has_out, "id", "left").select(
+        "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"), F.coalesce("has_out", F.lit(False)).alias("has_out")), "id")
+    for _ in range(max_rounds):
+        if _is_empty(state.where(F.col("has_out") & (F.col("delta") > tol))):
+            break
+        state = in_buckets(pagerank_round(state, links, tol, damping), "id")
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+    total, n = state.agg(F.sum("rank"), F.count(F.lit(1))).first()
+    return state.select("id", (F.col("rank") * F.lit(float(n) / float(total) if total else 0.0)).alias("rank"))
