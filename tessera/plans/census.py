@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
@@ -216,27 +217,75 @@ def _settings_table(spark, maps, metrics, columns: list[tuple[str, str, str]]) -
     return spark.createDataFrame(rows, schema)
 
 
-def tune_logistic_income(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
-    """Five-fold grid search of logistic regression by mean AUC; the best is refit on all training rows."""
+def _tuned(spark: SparkSession, data_dir: str, estimator, grid: dict, columns: list[tuple[str, str, str]], out_dir: str) -> DataFrame:
+    """Search ``grid``, save the refit winner under ``out_dir``/model and return the table of settings."""
     train = _training_features(spark, data_dir).persist()
     try:
-        maps, metrics, _ = _cross_validate(train, LogisticRegression(), grid or LOGISTIC_GRID)
+        maps, metrics, best = _cross_validate(train, estimator, grid)
     finally:
         train.unpersist()
-    return _settings_table(spark, maps, metrics, [("reg_param", "regParam", "double"),
-                                                  ("max_iter", "maxIter", "int"),
-                                                  ("elastic_net", "elasticNetParam", "double")])
+    best.write().overwrite().save(f"{out_dir}/model")
+    return _settings_table(spark, maps, metrics, columns)
 
 
-def tune_boosted_trees_income(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
-    """Five-fold grid search of gradient-boosted trees by mean AUC; the best is refit."""
-    train = _training_features(spark, data_dir).persist()
+def tune_logistic_income(spark: SparkSession, data_dir: str, grid: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """Five-fold grid search of logistic regression by mean AUC; the best is refit on all training rows and saved."""
+    return _tuned(spark, data_dir, LogisticRegression(), grid or LOGISTIC_GRID, [
+        ("reg_param", "regParam", "double"), ("max_iter", "maxIter", "int"), ("elastic_net", "elasticNetParam", "double")],
+        out_dir or job_folder(spark, "tune_logistic_income"))
+
+
+def tune_boosted_trees_income(spark: SparkSession, data_dir: str, grid: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """Five-fold grid search of gradient-boosted trees by mean AUC; the best is refit on all training rows and saved."""
+    return _tuned(spark, data_dir, GBTClassifier(seed=FOLD_SEED), grid or BOOSTED_GRID, [
+        ("max_depth", "maxDepth", "int"), ("max_iter", "maxIter", "int")], out_dir or job_folder(spark, "tune_boosted_trees_income"))
+
+
+def keep_income_classifier(spark: SparkSession, data_dir: str, folder: str, logistic_grid: dict | None = None,
+                           boosted_grid: dict | None = None) -> None:
+    """Tune both classifiers on the census and save the better one, encoders included, to ``folder``.
+
+    The saved pipeline scores rows with the census columns but income; its label 1 is an income over 50K.
+    """
+    rows = complete_rows(census(spark, data_dir))
+    encoders = M.fit_features_with_unseen(rows, CATEGORICAL, NUMERIC, LABEL)
+    feats = (encoders.transform(rows).withColumn("label", (F.col(LABEL) == POSITIVE).cast("double"))
+             .select("record_id", "label", "features").persist())
     try:
-        maps, metrics, _ = _cross_validate(train, GBTClassifier(seed=FOLD_SEED), grid or BOOSTED_GRID)
+        found = [_cross_validate(feats, estimator, grid) for estimator, grid in (
+            (LogisticRegression(), logistic_grid or LOGISTIC_GRID), (GBTClassifier(seed=FOLD_SEED), boosted_grid or BOOSTED_GRID))]
     finally:
-        train.unpersist()
-    return _settings_table(spark, maps, metrics, [("max_depth", "maxDepth", "int"),
-                                                  ("max_iter", "maxIter", "int")])
+        feats.unpersist()
+    _, metrics, best = max(found, key=lambda search: max(search[1]))
+    log.info("keep_income_classifier: %s with a mean AUC of %.4f", type(best).__name__, max(metrics))
+    _, *of_columns = encoders.stages  # the first one encodes the label
+    PipelineModel(stages=[*of_columns, best]).write().overwrite().save(folder)
+
+
+def score_income(rows: DataFrame, folder: str) -> DataFrame:
+    """record_id, probability of an income over 50K and prediction, by the pipeline saved in ``folder``.
+
+    A row with a gap in a used column has neither. A category that the model never saw counts as unknown.
+    """
+    gap = F.lit(False)
+    for column in NUMERIC + CATEGORICAL:
+        gap = gap | F.col(column).isNull()
+    for column in NUMERIC:
+        gap = gap | F.coalesce(F.isnan(column), F.lit(False))
+    rows = rows.select("record_id", *NUMERIC, *CATEGORICAL)
+    scored = PipelineModel.load(folder).transform(rows.where(~gap)).select(
+        "record_id", M.vector_to_array(F.col("probability"))[1].alias("probability"))
+    scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+    nothing = F.lit(None).cast("double")
+    return scored.unionByName(rows.where(gap).select("record_id", nothing.alias("probability"), nothing.alias("prediction")))
+
+
+def income_scores_followup(spark: SparkSession, data_dir: str, out_dir: str | None = None, logistic_grid: dict | None = None,
+                           boosted_grid: dict | None = None) -> DataFrame:
+    """Score the people of a later survey by the classifier that was tuned on the census and saved."""
+    folder = f"{out_dir or job_folder(spark, 'income_scores_followup')}/classifier"
+    keep_income_classifier(spark, data_dir, folder, logistic_grid, boosted_grid)
+    return score_income(read_table(spark, data_dir, "census_followup"), folder)
 
 
 def income_classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -22,11 +22,13 @@ SCHEMAS = {
         "education_num double, marital_status string, occupation string, relationship string, "
         "race string, sex string, capital_gain double, capital_loss double, "
         "hours_per_week double, native_country string, income string"),
+    "reviews": "reader_id bigint, book_id bigint, stars int, reviewed_at timestamp",
     "posts": "post_id bigint, created_at timestamp, lang string, text string",
     "prose_lines": (
         "line_id bigint, file_name string, line_no int, arrived_at timestamp, value string"),
     "labeled_points": "point_id bigint, stream string, arrived_at timestamp, value string",
 }
+SCHEMAS["census_followup"] = SCHEMAS["census"]
 
 
 def table_path(data_dir: str, name: str) -> str:

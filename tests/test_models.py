@@ -6,10 +6,14 @@ import datetime as dt
 import math
 import os
 
+import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.sql import functions as F
 
+from tessera.operators import recommend
 from tessera.operators import regression as RG
-from tessera.plans import census, regression
+from tessera.plans import census, regression, reviews
 from tessera.streaming import jobs as streams
 from tests.conftest import data_root
 
@@ -136,3 +140,62 @@ def test_watermarked_counts_emit_each_window_once(spark):
     keys = [(r.window_start, r.outcome) for r in rows]
     assert rows and len(keys) == len(set(keys))
     assert all(r.window_end - r.window_start == dt.timedelta(minutes=5) and r.n > 0 for r in rows)
+
+
+def holdout_auc(spark, model, path):
+    feats, _ = census.feature_rows(census.census(spark, path))
+    test = feats.join(census.census_train_test_split(spark, path).where("part = 'test'"), "record_id")
+    scored = model.transform(test).select(census.M.vector_to_array(F.col("probability"))[1].alias("p"), (F.col("income") == census.POSITIVE).alias("positive"))
+    return census.M.exact_auc(scored, "p", "positive").first().auc
+
+
+def test_winners_of_searches_are_saved_and_rank_the_holdout_well(spark, tmp_path):
+    path = folder("sf0.1")
+    census.tune_logistic_income(spark, path, {"regParam": [0.01, 2.0], "maxIter": [20], "elasticNetParam": [0.2]}, f"{tmp_path}/a")
+    census.tune_boosted_trees_income(spark, path, {"maxDepth": [3], "maxIter": [10]}, f"{tmp_path}/b")
+    assert holdout_auc(spark, LogisticRegressionModel.load(f"{tmp_path}/a/model"), path) >= 0.75
+    assert holdout_auc(spark, GBTClassificationModel.load(f"{tmp_path}/b/model"), path) >= 0.76
+
+
+def test_saved_classifier_scores_a_later_survey_with_gaps_and_new_categories(spark, tmp_path):
+    path = folder("sf0.1")
+    got = census.income_scores_followup(spark, path, str(tmp_path), {"regParam": [0.01], "maxIter": [10], "elasticNetParam": [0.2]},
+                                        {"maxDepth": [3], "maxIter": [10]})
+    later = spark.read.parquet(f"{path}/census_followup.parquet")
+    rows = got.join(later, "record_id").toPandas()
+    gaps = rows[census.NUMERIC + census.CATEGORICAL].isna().any(axis=1)
+    assert len(rows) == later.count() and gaps.any()
+    assert (rows.probability.isna() == gaps).all() and (rows.prediction.isna() == gaps).all()
+    scored = got.dropna().join(later.select("record_id", (F.col("income") == census.POSITIVE).alias("positive")), "record_id")
+    assert census.M.exact_auc(scored, "probability", "positive").first().auc >= 0.76
+    # A row's score depends on no other row, and a new category on no name.
+    one = later.where("workclass is not null").limit(1).withColumn("workclass", F.lit(" Made-up"))
+    again = census.score_income(one.unionByName(one.withColumns({"workclass": F.lit(" Other"), "income": F.lit(None).cast("string")})), f"{tmp_path}/classifier")
+    assert again.select("probability").distinct().count() == 1
+    assert census.score_income(later.limit(0), f"{tmp_path}/classifier").count() == 0
+
+
+def test_recommended_books_are_liked_later(spark):
+    path = folder("sf0.1")
+    got = reviews.book_recommendations(spark, path).toPandas()
+    table = spark.read.parquet(f"{path}/reviews.parquet").toPandas()
+    table["early"] = table.reviewed_at < pd.Timestamp("2026-03-25")
+    early = table[table.early]
+    assert set(got.reader_id) == set(early[early.stars.notna()].reader_id)
+    assert (got.groupby("reader_id")["rank"].apply(list).map(lambda x: sorted(x) == [*range(1, len(x) + 1)])).all()
+    assert not got.merge(early, on=["reader_id", "book_id"]).size and not got.duplicated(["reader_id", "book_id"]).any()
+    ordered = got.sort_values(["reader_id", "rank"])
+    assert (ordered.groupby("reader_id").score.diff().dropna() <= 0).all()
+    later = table[~table.early & table.stars.notna() & table.reader_id.isin(got.reader_id)]
+    hits = later.merge(got, on=["reader_id", "book_id"])
+    assert len(hits) >= 50 and hits.stars.mean() - later.stars.mean() >= 0.7
+
+
+def test_recommendations_from_odd_reviews(spark):
+    rows = [(2**40, 1, 5), (2**40, 1, 4), (2**40, 2, None), (7, 3, 1), (7, 1, 5), (8, 2, None), (None, 2, 3), (9, None, 2)]
+    table = spark.createDataFrame(rows, "reader_id long, book_id long, stars int")
+    tastes = recommend.fit_tastes(table)
+    best = {(r.reader_id, r.book_id) for r in recommend.best_unread(tastes, table.select("reader_id", "book_id"), 10).collect()}
+    assert best == {(2**40, 3)}
+    none = recommend.fit_tastes(table.limit(0))
+    assert recommend.best_unread(none, table.limit(0).select("reader_id", "book_id"), 10).count() == 0
