@@ -18,6 +18,8 @@ from tessera.session import job_folder
 
 # A vertex that sends along more than one in this many edges is a hub, so there are fewer hubs than that.
 HUB_SHARE = 10_000
+# Fewer edges than this hold up no task.
+HUB_EDGES = 10_000
 
 
 def in_buckets(df: DataFrame, key: str) -> DataFrame:
@@ -40,15 +42,18 @@ def in_buckets(df: DataFrame, key: str) -> DataFrame:
 class Links:
     """Edge rows (src, ...) that values are sent along; a source with many of them holds up no task."""
 
-    def __init__(self, edges: DataFrame, hub_share: int = HUB_SHARE):
+    def __init__(self, edges: DataFrame, hub_share: int = HUB_SHARE, hub_edges: int = HUB_EDGES):
         n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = reliable_checkpoint(edges)
         sent = reliable_checkpoint(rows.groupBy("src").agg(F.count("*").alias("n")))
         total = sent.agg(F.sum("n")).first()[0] or 0
-        self.hubs = reliable_checkpoint(sent.where(F.col("n") * hub_share > total).select("src"))
-        of_hubs = F.broadcast(self.hubs)  # fewer than hub_share rows
-        self.of_hubs = reliable_checkpoint(rows.join(of_hubs, "src", "left_semi").repartition(n, *edges.columns))
-        self.of_others = in_buckets(rows.join(of_hubs, "src", "left_anti").repartition(n, "src"), "src")
+        self.hubs = reliable_checkpoint(sent.where((F.col("n") * hub_share > total) & (F.col("n") > hub_edges)).select("src"))
+        self.of_hubs, others = None, rows
+        if not self.hubs.isEmpty():
+            of_hubs = F.broadcast(self.hubs)  # fewer than hub_share rows
+            self.of_hubs = reliable_checkpoint(rows.join(of_hubs, "src", "left_semi").repartition(n, *edges.columns))
+            others = rows.join(of_hubs, "src", "left_anti")
+        self.of_others = in_buckets(others.repartition(n, "src"), "src")
 
     def send(self, values: DataFrame) -> DataFrame:
         """Every edge row with the other columns of ``values`` (id, ...) for its source.
@@ -56,5 +61,8 @@ class Links:
         If ``values`` lies in buckets by id, it isn't moved.
         """
         values = values.withColumnRenamed("id", "src")
+        sent = values.join(self.of_others, "src")
+        if self.of_hubs is None:
+            return sent
         from_hubs = values.join(F.broadcast(self.hubs), "src", "left_semi")
-        return values.join(self.of_others, "src").unionByName(self.of_hubs.join(F.broadcast(from_hubs), "src"))
+        return sent.unionByName(self.of_hubs.join(F.broadcast(from_hubs), "src"))
