@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ranking as R
 from tessera.operators.logs import approx_distinct_by
+from tessera.operators.similar import most_similar
 from tessera.session import prepare
 from tessera.sources.tables import read_table
 
@@ -64,6 +65,14 @@ def approx_distinct_raters_per_item(spark: SparkSession, data_dir: str) -> DataF
     return approx_distinct_by(_ratings(spark, data_dir), "item_id", "user_id", "approx_raters")
 
 
+def also_liked_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` items whose fans overlap most with each item's own, with their titles; four stars make a fan."""
+    likes = _ratings(spark, data_dir).where(F.col("rating") >= 4)
+    titles = title_dictionary(spark, data_dir).select(F.col("item_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    return most_similar(likes, k).join(titles, "similar_id", "left").select(
+        "item_id", "rank", "similar_id", "common", "similarity", "similar_title")
+
+
 ITEM_RATING_COUNTS_SQL = """
 SELECT item_id, CAST(count(*) AS BIGINT) AS n FROM ratings GROUP BY item_id
 """
@@ -94,3 +103,15 @@ FROM ratings r JOIN g ON r.item_id = g.item_id
 WHERE genre <> ''
 GROUP BY genre
 """
+
+ALSO_LIKED_ITEMS_SQL = f"""
+WITH likes AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE rating >= 4),
+fans AS (SELECT item_id, count(*) AS n FROM likes GROUP BY item_id),
+pairs AS (SELECT a.item_id, b.item_id AS similar_id, count(*) AS common
+          FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+alike AS (SELECT p.*, common / (f.n + g.n - common) AS similarity
+          FROM pairs p JOIN fans f USING (item_id) JOIN fans g ON g.item_id = similar_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, common DESC, similar_id) AS INT) AS rank FROM alike)
+SELECT r.item_id, rank, similar_id, common, similarity, title AS similar_title
+FROM ranked r LEFT JOIN ({TITLE_DICTIONARY_SQL}) d ON d.item_id = similar_id WHERE rank <= 10
+"""

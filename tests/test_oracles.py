@@ -33,6 +33,7 @@ CASES = [
     (ratings.top_rated_items_lookup, ratings.TOP_RATED_ITEMS_LOOKUP_SQL),
     (ratings.top_rated_items_named, ratings.TOP_RATED_ITEMS_NAMED_SQL),
     (ratings.rating_counts_by_genre, ratings.RATING_COUNTS_BY_GENRE_SQL),
+    (ratings.also_liked_items, ratings.ALSO_LIKED_ITEMS_SQL),
     (text.word_frequency_ranking, text.WORD_FREQUENCY_RANKING_SQL),
     (text.word_counts_by_language, text.WORD_COUNTS_BY_LANGUAGE_SQL),
     (text.post_length_summary, text.POST_LENGTH_SUMMARY_SQL),

@@ -206,3 +206,27 @@ def test_components_on_long_paths_and_stars(spark):
     vertex_ids = sorted({v for e in rows for v in e} | {999})
     vertices = spark.createDataFrame([(v,) for v in vertex_ids], "id long")
     assert dict(G.connected_components(edges, vertices).collect()) == brute_components(rows, vertex_ids)
+
+
+@pytest.mark.parametrize("few", [0, 3, 100])
+def test_similar_items_are_exact_wherever_users_are_cut(spark, few):
+    """Brute force over made-up likes: items of very unequal popularity, users with few and with many likes."""
+    import random
+
+    from tessera.operators.similar import most_similar
+
+    draw = random.Random(2)
+    likes = {(user, min(int(draw.paretovariate(0.7)), 40)) for user in range(120) for _ in range(draw.choice((2, 4, 40)))}
+    fans = {}
+    for user, item in likes:
+        fans.setdefault(item, set()).add(user)
+    want = []
+    for item, own in fans.items():
+        alike = sorted((-len(own & theirs) / len(own | theirs), -len(own & theirs), other)
+                       for other, theirs in fans.items() if other != item and own & theirs)
+        want += [(item, rank, other, -common) for rank, (_, common, other) in enumerate(alike[:4], 1)]
+    rows = [*likes, *list(likes)[:9], (None, 1), (5, None)]
+    table = spark.createDataFrame(rows, "user_id long, item_id long")
+    got = most_similar(table, 4, few)
+    assert sorted((r.item_id, r["rank"], r.similar_id, r.common) for r in got.collect()) == sorted(want)
+    assert most_similar(table.limit(0)).count() == 0

@@ -192,3 +192,35 @@ def test_replay_reads_each_footer_once_and_plans_by_rows(spark, monkeypatch):
     again = replay._ArrivalReplayReader({"path": folder, "rowsPerBatch": "50"}, schema)
     assert again.partitions(at, at) == [] and again.latestOffset() == reader.latestOffset()
     assert replay.batch_end([(0, 99, 100), (50, 149, 300)], 0, 100) == 62
+
+
+class RecordedReader:
+    """Stands in for a session and its stream reader: it notes format and options, and opens no connection."""
+
+    def __init__(self, rows):
+        self.rows, self.options = rows, {}
+        self.readStream = self
+
+    def format(self, name):
+        self.options["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+    def load(self):
+        return self.rows
+
+
+def test_socket_and_topic_readers_set_their_options(spark):
+    from tessera.sources.streams import kafka_lines, socket_lines
+
+    at = dt.datetime(2024, 1, 1)
+    reader = RecordedReader(spark.createDataFrame([("a line", at)], "value string, timestamp timestamp"))
+    assert socket_lines(reader, "logs.example", 9999).columns == ["value", "arrived_at"]
+    assert reader.options == {"format": "socket", "host": "logs.example", "port": "9999", "includeTimestamp": "true"}
+
+    reader = RecordedReader(spark.createDataFrame([(b"k", "gr\u00fc\u00df".encode(), at)], "key binary, value binary, timestamp timestamp"))
+    assert kafka_lines(reader, "broker:9092", "access-log").collect() == [("gr\u00fc\u00df", at)]
+    assert reader.options == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "access-log", "startingOffsets": "earliest"}
