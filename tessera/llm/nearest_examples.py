@@ -1,8 +1,9 @@
-"""Toxicity by the nearest labelled examples, under the exact cosine of TF-IDF vectors.
+"""Toxicity by the nearest labelled examples, under the exact cosine of weighted TF-IDF vectors.
 
-Examples are kept in an inverted index that is divided into blocks. A block's largest weight for
-each term bounds the cosine that any of its examples can reach, so blocks that cannot hold one of
-the nearest examples are skipped, and the nearest are exact all the same.
+Examples are kept in an inverted index that is divided into blocks of similar examples. A block's
+largest weight for each term bounds the cosine that any of its examples can reach, so blocks that
+cannot hold one of the nearest examples are skipped, and the nearest are exact all the same.
+Terms that tell the classes apart weigh more than their TF-IDF alone.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ EXAMPLES = 1000
 # Chi-square from which the beginning of a word is a term of its own (one chance in 10,000).
 TELLING = 15.1
 NEAREST = 25
-BLOCK = 2000
+# Examples in a block, and the blocks that are searched before others are ruled out.
+BLOCK = 64
+FIRST_BLOCKS = 2
 WORD = re.compile(r"\w+")
 # Besides all words, those of their beginnings are terms that tell the classes apart, so that forms of a word count together.
 STARTS = (3, 5, 7)
@@ -75,61 +78,94 @@ def chi_square(terms: list[Iterable[str]], labels: np.ndarray) -> dict[str, floa
     return dict(zip(names, chi.tolist()))
 
 
+def within(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of several ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def chained(example: np.ndarray, term: np.ndarray, value: np.ndarray, n_examples: int, n_terms: int) -> np.ndarray:
+    """An order of the examples in which each is followed by the most similar one that is left."""
+    by_term = np.argsort(term, kind="stable")
+    places = np.searchsorted(term[by_term], np.arange(n_terms + 1))
+    held = np.searchsorted(example, np.arange(n_examples + 1))
+    left, order = np.ones(n_examples, bool), np.zeros(n_examples, np.int64)
+    for i in range(1, n_examples):
+        last = order[i - 1]
+        left[last] = False
+        own = slice(held[last], held[last + 1])
+        sizes = places[term[own] + 1] - places[term[own]]
+        posting = by_term[within(places[term[own]], sizes)]
+        cosine = np.bincount(example[posting], value[posting] * np.repeat(value[own], sizes), n_examples)
+        order[i] = np.where(left, cosine, -1).argmax()
+    return order
+
+
 class ExampleIndex:
     """Block-max inverted index of examples' unit vectors, with votes fitted to their labels.
 
-    ``counts`` has a row (example, term, n) for each term of an example; ``weights`` is the inverse
-    document frequency by term, times what the term tells. ``share`` is how often the label is 1
-    outside the sample.
+    ``counts`` has a row (example, term, n) for each term of an example, in the order of examples;
+    ``weights`` is the inverse document frequency by term, times what the term tells. ``share`` is
+    how often the label is 1 outside the sample.
     """
 
     def __init__(self, terms: Vocabulary, weights: np.ndarray, counts: np.ndarray, labels: np.ndarray,
                  ids: np.ndarray, share: float):
-        self.terms, self.weights, self.labels, self.ids = terms, weights, labels, ids
+        self.terms, self.weights = terms, weights
         example, term, n = counts.T
         value = (1 + np.log(n)) * weights[term]
-        norm = np.sqrt(np.bincount(example, value**2, len(labels)))
-        value = value / norm[example]
+        value = value / np.sqrt(np.bincount(example, value**2, len(labels)))[example]
+        chain = chained(example, term, value, len(labels), len(terms))
+        self.labels, self.ids = labels[chain], ids[chain]
+        example = np.argsort(chain)[example]
         self.n_blocks = -(-len(labels) // BLOCK)
-        block = example // BLOCK
-        order = np.lexsort((example, term, block))
+        order = np.lexsort((example, term))
         self.example, self.value = example[order], value[order]
-        # Postings of term t in block b lie between places b * terms + t and the next.
-        self.places = np.searchsorted((block * len(terms) + term)[order], np.arange(self.n_blocks * len(terms) + 1))
-        self.highest = np.zeros((self.n_blocks, len(terms)))
-        np.maximum.at(self.highest, (block, term), value)
+        # A list holds the postings of one term in one block; a term's lists follow each other.
+        lists, first = np.unique(term[order] * max(self.n_blocks, 1) + self.example // BLOCK, return_index=True)
+        self.block = lists % max(self.n_blocks, 1)
+        self.postings = np.r_[first, len(order)]
+        self.lists = np.searchsorted(lists, np.arange(len(terms) + 1) * max(self.n_blocks, 1))
+        self.highest = np.maximum.reduceat(self.value, first) if len(first) else np.empty(0)
         # Weigh the classes as they occur, not as they were sampled.
         ones = labels.mean() if len(labels) else 0.5
         self.share = share
-        self.class_weight = np.where(labels == 1, share / max(ones, 1e-9), (1 - share) / max(1 - ones, 1e-9))
+        self.class_weight = np.where(self.labels == 1, share / max(ones, 1e-9), (1 - share) / max(1 - ones, 1e-9))
         self.slope, self.offset = 1.0, 0.0
-        self._fit(counts)
+        self._fit(np.column_stack([example, term, n])[np.argsort(example, kind="stable")])
 
     def vector(self, columns: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Columns and weights of the unit vector of a text with these counts."""
         value = (1 + np.log(n)) * self.weights[columns]
         return columns, value / np.sqrt((value**2).sum())
 
+    def cosines(self, lists: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Cosines of all examples by the postings of ``lists``, whose terms weigh ``value`` in the text."""
+        start, size = self.postings[lists], self.postings[lists + 1] - self.postings[lists]
+        posting = within(start, size)
+        return np.bincount(self.example[posting], self.value[posting] * np.repeat(value, size), len(self.labels))
+
     def nearest(self, columns: np.ndarray, value: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, the nearest first; ties in the order of examples."""
-        bounds = self.highest[:, columns] @ value
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEAREST and bounds[block] <= cosines[-1] + 1e-9:
-                break
-            at = block * len(self.terms) + columns
-            start, size = self.places[at], self.places[at + 1] - self.places[at]
-            posting = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-            inside = self.example[posting] - block * BLOCK
-            cosine = np.bincount(inside, self.value[posting] * np.repeat(value, size), BLOCK)
-            if block == without // BLOCK:
-                cosine[without % BLOCK] = 0
-            # Only those level with the last of the nearest, or nearer, need sorting.
-            found = np.flatnonzero(cosine >= max(np.partition(cosine, -NEAREST)[-NEAREST], 1e-300))
-            best, cosines = np.r_[best, found + block * BLOCK], np.r_[cosines, cosine[found]]
-            order = np.lexsort((best, -cosines))[:NEAREST]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        """The nearest examples and their cosines, the nearest first; ties by id."""
+        sizes = self.lists[columns + 1] - self.lists[columns]
+        lists, value = within(self.lists[columns], sizes), np.repeat(value, sizes)
+        bounds = np.bincount(self.block[lists], self.highest[lists] * value, self.n_blocks)
+        first = np.zeros(self.n_blocks, bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        inside = first[self.block[lists]]
+        cosine = self.cosines(lists[inside], value[inside])
+        if without >= 0:
+            cosine[without] = 0
+        # Only blocks that can come up to the last of the nearest so far are left to search.
+        least = np.partition(cosine, -NEAREST)[-NEAREST] if len(cosine) >= NEAREST else 0.0
+        inside = (~first & (bounds >= least - 1e-9))[self.block[lists]]
+        if inside.any():
+            cosine += self.cosines(lists[inside], value[inside])
+            if without >= 0:
+                cosine[without] = 0
+            least = np.partition(cosine, -NEAREST)[-NEAREST] if len(cosine) >= NEAREST else 0.0
+        best = np.flatnonzero(cosine >= max(least, 1e-300))
+        best = best[np.lexsort((self.ids[best], -cosine[best]))[:NEAREST]]
+        return best, cosine[best]
 
     def vote(self, best: np.ndarray, cosines: np.ndarray) -> float:
         """Log odds of label 1 by the examples' votes, nearer ones counting more."""
@@ -182,8 +218,9 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES)
 
     ``labels`` has doc_id and label (0 or 1); null ids and labels are left out, and of repeated
     ids the greatest label counts. The sample takes the ids with the least hashes, so it is the
-    same in each run. All words of the examples count, and more the better they tell the classes apart; how many documents hold them is counted
-    over all of ``docs``. What reaches the driver is bounded by the examples' texts.
+    same in each run. All words of the examples count, and more the better they tell the classes
+    apart; how many documents hold them is counted over all of ``docs``. What reaches the driver is
+    bounded by the examples' texts.
     """
     on_workers(docs.sparkSession)
     labels = (labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,6 +169,37 @@ def test_toxicity_learns_from_examples(spark):
     assert cosines[0] >= max(every) and len(best) == nearest_examples.NEAREST
 
 
+def test_blocks_are_skipped_and_the_nearest_stay_exact(monkeypatch):
+    draw = np.random.default_rng(1)
+    texts = [" ".join(f"s{i % 20}w{w}" for w in draw.integers(0, 30, draw.integers(1, 40))) + " common" for i in range(900)]
+    texts[5:8] = [texts[4]] * 3
+    terms = nearest_examples.Vocabulary(sorted({word for text in texts for word in text.split()}), [])
+    weights = draw.uniform(1, 9, len(terms))
+    found = [terms.count(text) for text in texts]
+    counts = np.concatenate([np.column_stack([np.full(len(columns), i), columns, n]) for i, (columns, n) in enumerate(found)])
+    ids = draw.permutation(900)
+    index = nearest_examples.ExampleIndex(terms, weights, counts, np.arange(900) % 2, ids, 0.5)
+    vectors = np.zeros((900, len(terms)))
+    for i, (columns, n) in enumerate(found):
+        vectors[i, columns] = (1 + np.log(n)) * weights[columns]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    searched, cosines_of = [], index.cosines
+    monkeypatch.setattr(index, "cosines", lambda lists, value: searched.extend(set(index.block[lists])) or cosines_of(lists, value))
+    for i in range(0, 900, 9):
+        best, cosines = index.nearest(*index.vector(*found[i]))
+        every = vectors @ vectors[i]
+        assert np.allclose(cosines, np.sort(every)[::-1][:nearest_examples.NEAREST])
+        assert np.allclose(every[np.argsort(ids)][index.ids[best]], cosines)
+    assert 0 < len(searched) < 100 * index.n_blocks / 2
+
+
+def test_no_examples_give_a_score_without_evidence(spark):
+    table = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    none = spark.createDataFrame([], "doc_id long, label int")
+    rows = nearest_examples.scored(table, nearest_examples.fit_examples(table, none)).collect()
+    assert len(rows) == 2 and all(0 <= r.score <= 1 and r.evidence == [] for r in rows)
+
+
 def test_nearest_examples_share_the_text_itself(spark):
     # Invented texts on twenty subjects; only the insult, in every tenth text, tells the classes apart.
     rows = [(i, words(i % 20, 40) + (" blaggard" if i % 10 == 0 else "")) for i in range(400)]
