@@ -6,7 +6,7 @@ with their new absolute counts, into the previous batch's snapshot of all window
 writes the result to ``<out>/snapshot/batch=<id>``: one row per window and outcome, so a
 batch reads one small folder however long the stream has run. It then writes the running
 totals and alarm of the windows that closed, as later lines came in, to
-``<out>/alarms/batch=<id>``; late lines write a closed window anew. A replayed batch
+``<out>/alarms``; late lines write a closed window anew. A replayed batch
 rebuilds the same snapshot from the one before it, and totals survive restarts through the
 checkpointed state.
 """
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import logs as L
 from tessera.operators import logs as ops
-from tessera.streaming.runner import batch_folders, start, write_batch
-
+from tessera.streaming.outputs import BatchRows, Snapshots
+from tessera.streaming.runner import start
 
 
 def _count_schema(by: tuple[str, ...]) -> str:
@@ -38,19 +38,13 @@ def outcome_counts(lines: DataFrame, watermark: str | None = None, by: tuple[str
     return ops.tumbling_counts(rows, "arrived_at", *by, "outcome").drop("window_end")
 
 
-def _snapshot(spark: SparkSession, out_dir: str, by: tuple[str, ...], before: int | None = None) -> DataFrame:
-    """The latest snapshot of window counts, or the latest written before batch ``before``."""
-    ids = sorted(int(name.split("=", 1)[1]) for name in batch_folders(spark, f"{out_dir}/snapshot"))
-    if before is not None:
-        ids = [i for i in ids if i < before]
-    if not ids:
-        return spark.createDataFrame([], _count_schema(by))
-    return spark.read.schema(_count_schema(by)).parquet(f"{out_dir}/snapshot/batch={ids[-1]}")
+def _snapshots(spark: SparkSession, out_dir: str, by: tuple[str, ...]) -> Snapshots:
+    return Snapshots(spark, f"{out_dir}/snapshot", _count_schema(by))
 
 
 def read_alarms(spark: SparkSession, out_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Totals since the start and the alarm for every window so far, idle ones included."""
-    return ops.error_alarm(ops.running_outcome_totals(_snapshot(spark, out_dir, by), by=by))
+    return ops.error_alarm(ops.running_outcome_totals(_snapshots(spark, out_dir, by).latest(), by=by))
 
 
 def run_alarm_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
@@ -64,6 +58,9 @@ def run_alarm_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: d
     when it is restarted.
     """
     spark = lines.sparkSession
+    snapshots = _snapshots(spark, out_dir, by)
+    totals = "successes bigint, failures bigint, alarm boolean"
+    closed = BatchRows(spark, f"{out_dir}/alarms", ", ".join(["window_start timestamp", *[f"{column} string" for column in by], totals]))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -71,19 +68,18 @@ def run_alarm_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: d
             touched = batch.agg(F.min("window_start").alias("lo")).first()["lo"]
             if touched is None:
                 return
-            previous = _snapshot(spark, out_dir, by, before=batch_id)
+            previous = snapshots.latest(before=batch_id)
             still_open = previous.agg(F.max("window_start").alias("hi")).first()["hi"]
             keys = ["window_start", *by, "outcome"]
             merged = (previous.join(batch.select(*keys), keys, "left_anti")
                       .unionByName(batch.select(*keys, "n")))
-            merged.write.mode("overwrite").parquet(f"{out_dir}/snapshot/batch={batch_id}")
+            counts = snapshots.write(merged, batch_id)
         finally:
             batch.unpersist()
-        counts = spark.read.schema(_count_schema(by)).parquet(f"{out_dir}/snapshot/batch={batch_id}")
         newest = counts.agg(F.max("window_start").alias("hi")).first()["hi"]
         changed = F.col("window_start") >= F.lit(min(touched, still_open or touched))
         alarms = ops.error_alarm(ops.running_outcome_totals(counts, by=by))
-        write_batch(alarms.where(changed & (F.col("window_start") < F.lit(newest))), f"{out_dir}/alarms", batch_id)
+        closed.add(alarms.where(changed & (F.col("window_start") < F.lit(newest))), batch_id)
         if after_batch:
             after_batch(batch_id)
 

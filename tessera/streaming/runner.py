@@ -51,24 +51,3 @@ def finish(query: StreamingQuery, idle_seconds: float = 3.0) -> None:
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch=<id>``, replacing a replayed batch."""
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
-def read_batches(spark, path: str, schema: str) -> DataFrame:
-    """All batch folders under ``path`` with their ``batch`` id (empty when none)."""
-    try:
-        return spark.read.schema(schema + ", batch bigint").parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], schema + ", batch bigint")
-        raise
-
-
-def batch_folders(spark, path: str) -> list[str]:
-    """Names of the ``batch=<id>`` folders under ``path``, listed through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath)
-                  if st.isDirectory() and st.getPath().getName().startswith("batch="))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import logs as L
 from tessera.functions.text import whitespace_tokens
 from tessera.operators import logs as ops
-from tessera.streaming.runner import batch_folders, read_batches, start, write_batch
+from tessera.streaming.outputs import BatchRows, Snapshots
+from tessera.streaming.runner import start
 
 # ---------------------------------------------------------------------------------------------
 # Event-time status counts
@@ -92,10 +93,8 @@ def run_file_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, trigge
 # Trending URLs over 300 s windows sliding by one second
 # ---------------------------------------------------------------------------------------------
 
-SECOND_SCHEMA = "second timestamp, url string, c bigint, bucket bigint"
-# Saved per-second counts are partitioned by day (this many seconds), so a batch reads only the
-# buckets around the seconds it changed.
-SECOND_BUCKET = 86_400
+SECOND_SCHEMA = "second timestamp, url string, c bigint"
+RANKING_SCHEMA = "window_start timestamp, rank int, url string, hits bigint"
 
 
 def _url_seconds(lines: DataFrame) -> DataFrame:
@@ -107,66 +106,49 @@ def _url_seconds(lines: DataFrame) -> DataFrame:
         F.col("w.start").alias("second"), "url", "c")
 
 
-def _second_bucket(second: F.Column) -> F.Column:
-    return F.floor(F.unix_seconds(second) / SECOND_BUCKET).cast("bigint")
-
-
-def current_url_seconds(spark: SparkSession, out_dir: str, lo=None, hi=None) -> DataFrame:
-    """Latest hit count of every (second, url) over all written batches, within [lo, hi]."""
-    all_rows = read_batches(spark, f"{out_dir}/seconds", SECOND_SCHEMA)
-    if lo is not None:
-        all_rows = all_rows.where(F.col("bucket").between(_second_bucket(lo), _second_bucket(hi))
-                                  & F.col("second").between(lo, hi))
-    w = Window.partitionBy("second", "url").orderBy(F.desc("batch"))
-    return all_rows.withColumn("r", F.row_number().over(w)).where("r = 1").select("second", "url", "c")
-
-
 def top_urls_from_seconds(seconds: DataFrame, k: int = 10, length: int = 300) -> DataFrame:
     """Top ``k`` URLs of every ``length``-second window, from per-second URL counts."""
     return ops.top_sliding_keys(seconds, "second", "url", k, length, count_col="c")
 
 
 def run_trending_urls(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                      k: int = 10, length: int = 300):
+                      k: int = 10, length: int = 300, delay: int = 600):
     """The ``k`` busiest URLs of every ``length``-second arrival window sliding by a second.
 
-    The stream keeps one count per (second, url) in its state store and writes the seconds
-    each batch changed to ``<out>/seconds/batch=<id>``. The batch then recomputes the windows
-    that contain a changed second from the saved counts of the surrounding seconds and writes
-    their rankings to ``<out>/top/batch=<id>``; the latest ranking of a window is current.
+    The stream keeps one count per (second, url) in its state store until ``delay`` seconds after
+    it, when lines of that second no longer count. Each batch puts the counts it changed into the
+    snapshot of the last seconds (``<out>/seconds``), which holds no more than later batches can
+    need, and adds the rankings of the windows with a changed second to ``<out>/top``. The latest
+    ranking of a window is current. State and files read per batch thus follow the traffic of the
+    last ``delay + length`` seconds, however long the stream has run.
     """
     spark = lines.sparkSession
+    recent = Snapshots(spark, f"{out_dir}/seconds", SECOND_SCHEMA)
+    rankings = BatchRows(spark, f"{out_dir}/top", RANKING_SCHEMA)
+    second = F.col("second")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            (batch.withColumn("bucket", _second_bucket(F.col("second"))).write.mode("overwrite")
-             .partitionBy("bucket").parquet(f"{out_dir}/seconds/batch={batch_id}"))
             span = batch.agg(F.min("second").alias("lo"), F.max("second").alias("hi")).first()
+            if span["lo"] is None:
+                return
+            before = recent.latest(before=batch_id)
+            counts = before.join(batch, ["second", "url"], "left_anti").unionByName(batch)
+            lo = F.lit(span["lo"]) - F.make_dt_interval(secs=F.lit(length - 1))
+            top = top_urls_from_seconds(counts.where(second >= lo), k, length)
+            rankings.add(top.where(F.col("window_start").between(lo, F.lit(span["hi"]))), batch_id)
+            newest = max(filter(None, [span["hi"], before.agg(F.max("second")).first()[0]]))
+            # The oldest second that can still change, and the windows before it that it belongs to.
+            needed = F.lit(newest) - F.make_dt_interval(secs=F.lit(delay + length + 1))
+            recent.write(counts.where(second >= needed), batch_id)
         finally:
             batch.unpersist()
-        if span["lo"] is None:
-            return
-        lo = F.lit(span["lo"]) - F.make_dt_interval(secs=F.lit(length - 1))
-        hi = F.lit(span["hi"]) + F.make_dt_interval(secs=F.lit(length - 1))
-        near = current_url_seconds(spark, out_dir, lo, hi)
-        top = top_urls_from_seconds(near, k, length).where(
-            F.col("window_start").between(lo, F.lit(span["hi"])))
-        write_batch(top, f"{out_dir}/top", batch_id)
-
-    writer = _url_seconds(lines).writeStream.outputMode("update").foreachBatch(emit)
-    return start(writer, checkpoint, trigger)
 
+    changes = _url_seconds(lines.withWatermark("arrived_at", f"{delay} seconds"))
+    return start(changes.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)
 
-def read_trending(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest ranking of every window over all written batches.
 
-    A window ranked again by a later batch takes that batch's rows. When a single batch wrote
-    rankings, its rows are the result as they are.
-    """
-    schema = "window_start timestamp, rank int, url string, hits bigint"
-    rows = read_batches(spark, f"{out_dir}/top", schema)
-    if len(batch_folders(spark, f"{out_dir}/top")) <= 1:
-        return rows.select("window_start", "rank", "url", "hits")
-    latest = rows.groupBy("window_start").agg(F.max("batch").alias("batch"))
-    return rows.join(latest, ["window_start", "batch"]).select("window_start", "rank", "url", "hits")
+def read_trending(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Latest ranking of every window over all written batches."""
+    return BatchRows(spark, f"{out_dir}/top", RANKING_SCHEMA).latest("window_start")
