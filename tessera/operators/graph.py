@@ -9,7 +9,12 @@ by source once (see ``tessera.operators.links``), so rounds don't move them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.common import reliable_checkpoint
@@ -17,6 +22,9 @@ from tessera.operators.links import Links, in_buckets
 
 # Hard limit on rounds of algorithms that run to convergence; hitting it is an error.
 MAX_ROUNDS = 200
+# Links of the accounts that one group counts common follows for, and the two-step paths that it holds at a time.
+BLOCK_LINKS = 100_000
+PATHS_AT_ONCE = 500_000
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -249,19 +257,66 @@ def triangle_counts(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         pairs.unpersist()
 
 
-def common_follows(links: DataFrame, k: int) -> DataFrame:
+def common_follows(links: DataFrame, k: int, block_links: int = BLOCK_LINKS, paths_at_once: int = PATHS_AT_ONCE) -> DataFrame:
     """The ``k`` accounts not yet followed that most followed accounts follow: person_id, candidate_id, common, rank.
 
-    ``links`` holds distinct (src, dst) rows without self-follows. Two-step paths are counted
-    where they arise, so only counts are shuffled; ties go to the smaller id.
+    ``links`` holds distinct (src, dst) rows without self-follows and is read several times. Ties go to the smaller id.
+
+    An account with many followers that follows many itself lies on in-degree times out-degree two-step
+    paths, too many to become rows. So accounts are dealt into blocks with about ``block_links`` links. A block
+    gets the links of everybody that its accounts follow, once for the whole block, and counts its paths
+    in arrays, about ``paths_at_once`` at a time. Only the best ``k`` of each account leave it.
     """
-    onward = links.select(F.col("src").alias("dst"), F.col("dst").alias("candidate_id"))
-    common = (links.join(onward, "dst").where("src <> candidate_id")
-              .groupBy(F.col("src").alias("person_id"), "candidate_id").agg(F.count(F.lit(1)).alias("common")))
-    followed = links.select(F.col("src").alias("person_id"), F.col("dst").alias("candidate_id"))
-    fresh = common.join(followed, ["person_id", "candidate_id"], "left_anti")
-    order = Window.partitionBy("person_id").orderBy(F.desc("common"), "candidate_id")
-    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    n = math.ceil(links.count() / block_links) or 1
+    own = links.select(F.pmod(F.xxhash64("src"), F.lit(n)).cast("int").alias("block"), "src", "dst")
+    onward = own.select(F.col("block").alias("block"), F.col("dst").alias("src")).distinct().join(links, "src").select("block", "src", "dst")
+    # As many partitions as blocks: their rows are few for the work in them, so Spark would put them all into a few tasks.
+    follows, theirs = (rows.repartition(n, "block").groupBy("block") for rows in (own, onward))
+    return follows.cogroup(theirs).applyInPandas(_most_common(k, paths_at_once), "person_id long, candidate_id long, common long, rank int")
+
+
+def _most_common(k: int, paths_at_once: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function that ranks candidates for the accounts in ``follows``, given the links of those that they follow."""
+    def most_common(follows: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        follows, theirs = follows.sort_values("src"), theirs.sort_values("src")
+        people, person = np.unique(follows["src"], return_inverse=True)
+        # Ids become their places in ascending order, so that an account and a candidate fit into one number.
+        ids = np.unique(np.concatenate([theirs["dst"], follows["dst"], people]))
+        width, candidate = len(ids), np.searchsorted(ids, theirs["dst"])
+        first, end = (np.searchsorted(theirs["src"], follows["dst"], side) for side in ("left", "right"))
+        # Nobody is suggested to themselves or to those who follow them already.
+        known = np.sort(np.concatenate([person, np.arange(len(people))]) * width + np.searchsorted(ids, np.concatenate([follows["dst"], people])))
+        link = np.searchsorted(person, np.arange(len(people) + 1))
+        paths = np.concatenate([[0], np.cumsum(end - first)])[link]
+        found, lo = [], 0
+        while lo < len(people):
+            hi = max(lo + 1, np.searchsorted(paths, paths[lo] + paths_at_once, "right") - 1)
+            rows = slice(link[lo], link[hi])
+            n = end[rows] - first[rows]
+            step = np.arange(n.sum()) + np.repeat(first[rows] - np.cumsum(n) + n, n)
+            pairs = np.sort(np.repeat(person[rows] * width, n) + candidate[step])
+            starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+            pairs, common = pairs[starts], np.diff(starts, append=len(pairs))
+            theirs_already = known[slice(*np.searchsorted(known, [lo * width, hi * width]))]
+            at = np.searchsorted(pairs, theirs_already)
+            at = at[np.append(pairs, -1)[at] == theirs_already]
+            pairs, common = np.delete(pairs, at), np.delete(common, at)
+            who = pairs // width - lo
+            # Whoever has k candidates with two common follows or more needs none with one.
+            enough = np.bincount(who[common > 1], minlength=hi - lo) >= k
+            kept = np.flatnonzero((common > 1) | ~enough[who])
+            who, what, common = who[kept], pairs[kept] % width, common[kept]
+            # Best first: by account, then by falling count, then by id.
+            most = common.max(initial=0)
+            order = np.sort((who * (most + 1) + most - common) * width + what)
+            common, what = most - order // width % (most + 1), order % width
+            rank = np.arange(len(who)) - np.searchsorted(who, np.arange(hi - lo))[who] + 1
+            best = rank <= k
+            found.append(pd.DataFrame({"person_id": people[lo + who[best]], "candidate_id": ids[what[best]], "common": common[best], "rank": rank[best]}))
+            lo = hi
+        return pd.concat(found) if found else pd.DataFrame(columns=["person_id", "candidate_id", "common", "rank"], dtype="int64")
+
+    return most_common
 
 
 # ---------------------------------------------------------------------------------------------

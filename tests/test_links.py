@@ -41,3 +41,25 @@ def test_a_pagerank_round_shuffles_messages_only(spark, hub_edges):
         assert following.count() == state.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("block_links, paths_at_once", [(10**6, 10**6), (40, 30)])
+def test_common_follows_are_counted_in_blocks(spark, block_links, paths_at_once):
+    """Blocks and steps of any size give what counting each two-step path gives, also through a celebrity."""
+    # Made-up follows: everybody follows 0, who follows every third account back; 7 follows 0 alone, and 99 has no follows.
+    links = {(i, 0) for i in range(1, 60)} | {(0, i) for i in range(1, 99, 3)}
+    links |= {(i, i * j % 61) for i in range(1, 60) for j in (2, 3, 5, 11) if i != 7 and i != i * j % 61} | {(3, 99)}
+    follows = {}
+    for src, dst in links:
+        follows.setdefault(src, set()).add(dst)
+    want = set()
+    for person, theirs in follows.items():
+        common = Counter(w for v in theirs for w in follows.get(v, ()) if w != person and w not in theirs)
+        best = sorted(common.items(), key=lambda found: (-found[1], found[0]))[:4]
+        want |= {(person, candidate, n, rank) for rank, (candidate, n) in enumerate(best, 1)}
+    table = spark.createDataFrame(sorted(links), "src long, dst long")
+    got = G.common_follows(table, 4, block_links, paths_at_once).select("person_id", "candidate_id", "common", "rank").collect()
+    assert len(got) == len(want) and {tuple(row) for row in got} == want
+    assert G.common_follows(table.limit(0), 4).count() == 0
+    # Nobody who is followed follows anyone.
+    assert G.common_follows(table.where("dst = 99"), 4).count() == 0
