@@ -62,24 +62,28 @@ def run_alarm_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: d
     totals = "successes bigint, failures bigint, alarm boolean"
     closed = BatchRows(spark, f"{out_dir}/alarms", ", ".join(["window_start timestamp", *[f"{column} string" for column in by], totals]))
 
+    newest = None  # window of the last snapshot
+
     def emit(batch: DataFrame, batch_id: int) -> None:
+        nonlocal newest
         batch = batch.persist()
         try:
-            touched = batch.agg(F.min("window_start").alias("lo")).first()["lo"]
-            if touched is None:
+            span = batch.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+            if span["lo"] is None:
                 return
             previous = snapshots.latest(before=batch_id)
-            still_open = previous.agg(F.max("window_start").alias("hi")).first()["hi"]
-            keys = ["window_start", *by, "outcome"]
-            merged = (previous.join(batch.select(*keys), keys, "left_anti")
-                      .unionByName(batch.select(*keys, "n")))
+            if newest is None:
+                newest = previous.agg(F.max("window_start")).first()[0]
+            # Counts only grow, so the greater one is the later one.
+            merged = previous.unionByName(batch.select(previous.columns)).groupBy("window_start", *by, "outcome").agg(F.max("n").alias("n"))
             counts = snapshots.write(merged, batch_id)
         finally:
             batch.unpersist()
-        newest = counts.agg(F.max("window_start").alias("hi")).first()["hi"]
-        changed = F.col("window_start") >= F.lit(min(touched, still_open or touched))
+        changed = min(span["lo"], newest or span["lo"])
+        newest = max(span["hi"], newest or span["hi"])
         alarms = ops.error_alarm(ops.running_outcome_totals(counts, by=by))
-        closed.add(alarms.where(changed & (F.col("window_start") < F.lit(newest))), batch_id)
+        start_of = F.col("window_start")
+        closed.add(alarms.where((start_of >= F.lit(changed)) & (start_of < F.lit(newest))), batch_id)
         if after_batch:
             after_batch(batch_id)
 

@@ -21,31 +21,37 @@ from tessera.streaming import alarm, ingest, posts, regression, windows
 from tessera.streaming.runner import DRAIN, ONE_SECOND, finish, take_all
 
 
-# Lines that a live job takes at a time while it works through a backlog: what the cluster handles in about a second.
+# Lines for each core that a live job takes at a time while it works through a backlog: what a core handles in about a second.
 BACKLOG_ROWS = 50_000
 
 
+def _backlog_step(spark: SparkSession) -> int:
+    """Lines that the cluster takes at a time; a batch has costs of its own, which smaller steps would pay more often."""
+    return BACKLOG_ROWS * spark.sparkContext.defaultParallelism
+
+
 def _lines(spark: SparkSession, data_dir: str, columns=("arrived_at", "value"), rows_per_batch: int | None = None) -> DataFrame:
     return replay_table(spark, data_dir, "access_lines", columns=list(columns), rows_per_batch=rows_per_batch)
 
 
-def access_alarm_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = BACKLOG_ROWS) -> DataFrame:
+def access_alarm_stream(spark: SparkSession, data_dir: str, rows_per_batch: int | None = None) -> DataFrame:
     """Outcome counts per five minutes, running totals and the alarm over the line stream.
 
     The alarms of the windows that a batch closes are written with that batch.
     """
     prepare(spark)
     out = job_folder(spark, "access_alarm_stream")
-    lines = _lines(spark, data_dir, rows_per_batch=rows_per_batch)
+    lines = _lines(spark, data_dir, rows_per_batch=rows_per_batch or _backlog_step(spark))
     take_all(alarm.run_alarm_stream(lines, out, f"{out}/checkpoint", ONE_SECOND))
     return alarm.read_alarms(spark, out)
 
 
-def alarm_by_source(spark: SparkSession, data_dir: str, rows_per_batch: int = BACKLOG_ROWS) -> DataFrame:
+def alarm_by_source(spark: SparkSession, data_dir: str, rows_per_batch: int | None = None) -> DataFrame:
     """The alarm for each edge server, so that one failing server is not hidden by the others."""
     prepare(spark)
     out = job_folder(spark, "alarm_by_source")
-    lines = replay_table(spark, data_dir, "edge_lines", columns=["arrived_at", "source", "value"], rows_per_batch=rows_per_batch)
+    lines = replay_table(spark, data_dir, "edge_lines", columns=["arrived_at", "source", "value"],
+                         rows_per_batch=rows_per_batch or _backlog_step(spark))
     take_all(alarm.run_alarm_stream(lines, out, f"{out}/checkpoint", ONE_SECOND, by=("source",)))
     return alarm.read_alarms(spark, out, by=("source",))
 

@@ -224,3 +224,19 @@ def test_socket_and_topic_readers_set_their_options(spark):
     reader = RecordedReader(spark.createDataFrame([(b"k", "gr\u00fc\u00df".encode(), at)], "key binary, value binary, timestamp timestamp"))
     assert kafka_lines(reader, "broker:9092", "access-log").collect() == [("gr\u00fc\u00df", at)]
     assert reader.options == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "access-log", "startingOffsets": "earliest"}
+
+
+def test_a_long_backlog_takes_few_steps(spark, tmp_path, monkeypatch):
+    """Steps follow the cluster's cores and the number of files, so that a long backlog does not pay for many small batches."""
+    from tessera.streaming import jobs
+
+    lines = made_up_lines(400)
+    for i in range(10):
+        write_part(spark, f"{tmp_path}/access_lines.parquet", lines[40 * i:40 * (i + 1)], f"part{i}")
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(jobs, "BACKLOG_ROWS", max(1, 200 // cores))
+    started, run = [], alarm.run_alarm_stream
+    monkeypatch.setattr(alarm, "run_alarm_stream", lambda *args, **options: started.append(run(*args, **options)) or started[-1])
+    want = ops.error_alarm(ops.running_outcome_totals(outcome_window_counts(spark.createDataFrame(lines, SCHEMA))))
+    assert as_multiset(jobs.access_alarm_stream(spark, str(tmp_path)).collect()) == as_multiset(want.collect())
+    assert 2 <= sum(p["numInputRows"] > 0 for p in started[0].recentProgress) <= 4
