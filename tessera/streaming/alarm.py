@@ -14,6 +14,7 @@ checkpointed state.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ def _snapshots(spark: SparkSession, out_dir: str, by: tuple[str, ...]) -> Snapsh
     return Snapshots(spark, f"{out_dir}/snapshot", _count_schema(by))
 
 
+def _summed_before(counts: DataFrame, first: datetime) -> DataFrame:
+    """``counts`` with all windows before ``first`` as one, so that totals from there on don't list the whole past."""
+    return counts.withColumn("window_start", F.greatest("window_start", F.lit(first - timedelta(seconds=ops.WINDOW_SECONDS))))
+
+
 def read_alarms(spark: SparkSession, out_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Totals since the start and the alarm for every window so far, idle ones included."""
     return ops.error_alarm(ops.running_outcome_totals(_snapshots(spark, out_dir, by).latest(), by=by))
@@ -81,7 +87,7 @@ def run_alarm_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: d
             batch.unpersist()
         changed = min(span["lo"], newest or span["lo"])
         newest = max(span["hi"], newest or span["hi"])
-        alarms = ops.error_alarm(ops.running_outcome_totals(counts, by=by))
+        alarms = ops.error_alarm(ops.running_outcome_totals(_summed_before(counts, changed), by=by))
         start_of = F.col("window_start")
         closed.add(alarms.where((start_of >= F.lit(changed)) & (start_of < F.lit(newest))), batch_id)
         if after_batch:

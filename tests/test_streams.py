@@ -240,3 +240,15 @@ def test_a_long_backlog_takes_few_steps(spark, tmp_path, monkeypatch):
     want = ops.error_alarm(ops.running_outcome_totals(outcome_window_counts(spark.createDataFrame(lines, SCHEMA))))
     assert as_multiset(jobs.access_alarm_stream(spark, str(tmp_path)).collect()) == as_multiset(want.collect())
     assert 2 <= sum(p["numInputRows"] > 0 for p in started[0].recentProgress) <= 4
+
+
+def test_alarms_of_a_batch_do_not_list_the_whole_past(spark):
+    # Made-up counts: one failure in each window of a day, for two servers.
+    rows = [(BASE + dt.timedelta(minutes=5 * i), source, "Failure", 1) for i in range(288) for source in ("a", "b")]
+    counts = spark.createDataFrame(rows, "window_start timestamp, source string, outcome string, n long")
+    first = (BASE + dt.timedelta(minutes=5 * 280)).astimezone().replace(tzinfo=None)
+    recent = ops.running_outcome_totals(alarm._summed_before(counts, first), by=("source",))
+    assert recent.count() == 2 * (8 + 1)
+    whole = ops.running_outcome_totals(counts, by=("source",))
+    since = lambda totals: as_multiset(totals.where(totals.window_start >= first).collect())
+    assert since(recent) == since(whole) and len(since(whole)) == 16
