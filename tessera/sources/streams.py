@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,17 @@ def folder_stream(spark: SparkSession, folder: str, schema: str, fmt: str = "par
     return reader.load(folder)
 
 
-def table_files(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of a table's files, each picked up once, whether the table is one file or a folder of them."""
+def table_files(spark: SparkSession, data_dir: str, name: str, backlog_triggers: int | None = None) -> DataFrame:
+    """Rows of a table's files, each picked up once, whether the table is one file or a folder of them.
+
+    The files that are there at the start are taken in at most ``backlog_triggers`` triggers, or else in one.
+    """
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        return folder_stream(spark, table_path(data_dir, name), SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
-    return folder_stream(spark, data_dir, SCHEMAS[name], glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    at_once = math.ceil(system.getContentSummary(path).getFileCount() / backlog_triggers) if backlog_triggers else None
+    if system.getFileStatus(path).isDirectory():
+        return folder_stream(spark, table_path(data_dir, name), SCHEMAS[name], max_files_per_trigger=at_once)
+    return folder_stream(spark, data_dir, SCHEMAS[name], glob=f"{name}.parquet", max_files_per_trigger=at_once)
 
 
 def text_folder_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -24,6 +24,9 @@ from tessera.streaming.runner import DRAIN, ONE_SECOND, finish, take_all
 # Lines for each core that a live job takes at a time while it works through a backlog: what a core handles in about a second.
 BACKLOG_ROWS = 50_000
 
+# Triggers for the files that a job finds at its start, if each trigger rewrites the whole result.
+BACKLOG_TRIGGERS = 4
+
 
 def _backlog_step(spark: SparkSession) -> int:
     """Lines that the cluster takes at a time; a batch has costs of its own, which smaller steps would pay more often."""
@@ -126,7 +129,7 @@ def windowed_file_word_counts(spark: SparkSession, data_dir: str, trigger: dict
     """Word counts in ten-minute windows sliding every five over the prose files of the folder."""
     prepare(spark)
     out = job_folder(spark, "windowed_file_word_counts")
-    lines = table_files(spark, data_dir, "prose_lines", max_files_per_trigger=1).select("arrived_at", "value")
+    lines = table_files(spark, data_dir, "prose_lines", backlog_triggers=BACKLOG_TRIGGERS).select("arrived_at", "value")
     take_all(windows.run_file_word_counts(lines, out, f"{out}/checkpoint", trigger or DRAIN))
     return spark.read.parquet(f"{out}/result")
 

@@ -241,6 +241,15 @@ def test_a_long_backlog_takes_few_steps(spark, tmp_path, monkeypatch):
     assert as_multiset(jobs.access_alarm_stream(spark, str(tmp_path)).collect()) == as_multiset(want.collect())
     assert 2 <= sum(p["numInputRows"] > 0 for p in started[0].recentProgress) <= 4
 
+    # Made-up prose in nine files.
+    words = [(i, "a.txt", i, BASE + dt.timedelta(minutes=7 * i), f"word w{i % 3}") for i in range(90)]
+    (spark.createDataFrame(words, "line_id long, file_name string, line_no int, arrived_at timestamp, value string")
+     .repartition(9).write.parquet(f"{tmp_path}/prose_lines.parquet"))
+    taken, count = [], jobs.windows.run_file_word_counts
+    monkeypatch.setattr(jobs.windows, "run_file_word_counts", lambda *args: taken.append(count(*args)) or taken[-1])
+    assert jobs.windowed_file_word_counts(spark, str(tmp_path)).groupBy().sum("n").first()[0] == 2 * 2 * 90
+    assert 2 <= sum(p["numInputRows"] > 0 for p in taken[0].recentProgress) <= 4
+
 
 def test_alarms_of_a_batch_do_not_list_the_whole_past(spark):
     # Made-up counts: one failure in each window of a day, for two servers.
