@@ -91,6 +91,16 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return frame.astype({"doc_id": "Int64", "n_chars": "Int64"} | {f: "float64" for f in FIELDS if f[:3] in ("nea", "in_")})
 
 
+def _together(compared: DataFrame) -> DataFrame:
+    """Both fingerprints of a text in one column: they share many hashes, which then compress to a fraction."""
+    return compared.withColumn("fingerprint", F.concat("fingerprint", F.lit(" "), "edited_fingerprint")).drop("edited_fingerprint")
+
+
+def _apart(stored_rows: DataFrame) -> DataFrame:
+    own, edited = (F.split_part("fingerprint", F.lit(" "), F.lit(i)) for i in (1, 2))
+    return stored_rows.withColumns({"fingerprint": own, "edited_fingerprint": edited})
+
+
 def neighbour_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and compare it with an edit of itself and with the next document.
 
@@ -103,8 +113,8 @@ def neighbour_fingerprints(docs: DataFrame) -> DataFrame:
     """
     spark = on_workers(docs.sparkSession)
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    done = stored(in_order.mapInPandas(
-        _compare_in_order, f"doc_id long, {COMPARED}, part int, head string, tail string"), "fingerprints")
+    compared = in_order.mapInPandas(_compare_in_order, f"doc_id long, {COMPARED}, part int, head string, tail string")
+    done = _apart(stored(_together(compared), "fingerprints"))
     # Partitions may be empty, so each is told which one follows: two numbers for each partition.
     parts = sorted(row.part for row in done.where("tail is not null").select("part").collect())
     order = spark.createDataFrame([*zip(parts, [*parts[1:], *parts[:1]])], "part int, next_part int")

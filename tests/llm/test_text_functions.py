@@ -163,3 +163,13 @@ def test_likeness_is_close_to_the_exact_one_for_texts_of_any_length():
             near, _ = fingerprints.overlap(fingerprints.sketch(a), fingerprints.sketch(b))
             errors.append(abs(near - len(exact[0] & exact[1]) / len(exact[0] | exact[1])))
         assert np.mean(errors) < allowed
+
+
+def test_fingerprints_stored_together_come_apart_again(spark):
+    from tessera.llm import fingerprints
+
+    rows = [(1, "0259760b", "00c72145"), (2, "", "00c72145"), (3, "0259760b", ""), (4, "", ""), (5, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, fingerprint string, edited_fingerprint string")
+    together = fingerprints._together(table)
+    assert together.columns == ["doc_id", "fingerprint"]
+    assert sorted(map(tuple, fingerprints._apart(together).collect())) == rows
