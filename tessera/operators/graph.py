@@ -349,10 +349,11 @@ def pagerank_fixed(edges: DataFrame, rounds: int = 10, reset: float = 0.15,
 
 def pagerank_round(state: DataFrame, links: Links, tol: float, damping: float) -> DataFrame:
     """The next state (id, rank, delta, has_out): vertices whose delta exceeds ``tol`` send it along their edges."""
-    active = state.where(F.col("has_out") & (F.col("delta") > tol)).select("id", "delta")
+    # Hashing the vertices of a bucket spares each round a sort of all edges.
+    active = state.where(F.col("has_out") & (F.col("delta") > tol)).select("id", "delta").hint("shuffle_hash")
     received = links.send(active).groupBy(F.col("dst").alias("id")).agg(
         (F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("d"))
-    return state.join(received, "id", "left").select(
+    return state.join(received.hint("shuffle_hash"), "id", "left").select(
         "id", (F.col("rank") + F.coalesce("d", F.lit(0.0))).alias("rank"), F.coalesce("d", F.lit(0.0)).alias("delta"), "has_out")
 
 

@@ -38,6 +38,7 @@ def test_a_pagerank_round_shuffles_messages_only(spark, hub_edges):
         following = G.pagerank_round(state, links, 0.001, 0.85)
         plan = following._jdf.queryExecution().executedPlan().toString()
         assert [line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "Exchange hashpartitioning" in line] == ["dst"]
+        assert "Sort" not in plan
         assert following.count() == state.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
