@@ -2,31 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.common import reliable_checkpoint
 
-# Users who like at most so many items pair them all; from these pairs come the floors for everybody else's.
+# Users who like at most so many items are counted first; their pairs give the floors for everybody's.
 FEW_LIKES = 50
 ROUNDING = 1e-12
+# Items of a user that one task pairs with all the others.
+PAIRED_AT_ONCE = 200
 
 
-def _pairs(likes: DataFrame, possible: Column | None = None) -> DataFrame:
-    """(a, b, common): how many users like both, for the pairs a < b of each user's items that are ``possible``."""
-    a, b = (likes.select("user_id", F.struct("*").alias(side)) for side in ("a", "b"))
-    ascending = F.col("a.item_id") < F.col("b.item_id")
-    both = a.join(b, "user_id").where(ascending if possible is None else ascending & possible)
-    return both.groupBy(F.col("a.item_id").alias("a"), F.col("b.item_id").alias("b")).agg(F.count("*").alias("common"))
+def _pairs(likes: DataFrame) -> DataFrame:
+    """(a, b, fans, floor, common): a row for each user and pair a < b of the user's items that can reach a floor of the two.
+
+    ``fans`` adds up both items' fans, ``floor`` is the lesser of their floors. A user with many likes would hold
+    up one task, so the items on one side are dealt over parts, each of which gets the whole other side.
+    """
+    n = int(likes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.ceil(F.col("likes") / PAIRED_AT_ONCE)
+    one = likes.select("user_id", F.pmod(F.xxhash64("item_id"), parts).alias("part"), F.struct("item_id", "fans", "floor").alias("a"))
+    other = likes.select("user_id", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"),
+                         F.struct("item_id", "fans", "floor").alias("b"))
+    # So few rows make so many pairs that Spark would put them all into a few tasks.
+    one, other = (side.repartition(n, "user_id", "part") for side in (one, other))
+    # However many fans two items share, they are no more alike than the ratio of their numbers of fans.
+    possible = F.least("a.fans", "b.fans") / F.greatest("a.fans", "b.fans") >= F.least("a.floor", "b.floor") - ROUNDING
+    return one.join(other, ["user_id", "part"]).where((F.col("a.item_id") < F.col("b.item_id")) & possible).select(
+        F.col("a.item_id").alias("a"), F.col("b.item_id").alias("b"), (F.col("a.fans") + F.col("b.fans")).alias("fans"),
+        F.least("a.floor", "b.floor").alias("floor"), F.lit(1).cast("bigint").alias("common"))
 
 
-def _both_ways(pairs: DataFrame, fans: DataFrame) -> DataFrame:
-    """(item_id, similar_id, common, similarity) for both directions of each pair."""
-    sized = (pairs.join(fans.select(F.col("item_id").alias("a"), F.col("fans").alias("fans_a")), "a")
-             .join(fans.select(F.col("item_id").alias("b"), F.col("fans").alias("fans_b")), "b")
-             .withColumn("similarity", F.col("common") / (F.col("fans_a") + F.col("fans_b") - F.col("common"))))
+def _alike(pairs: DataFrame) -> DataFrame:
+    """(item_id, similar_id, common, similarity) for both directions of each pair that reaches the floor of one of the two."""
+    counted = (pairs.groupBy("a", "b", "fans", "floor").agg(F.sum("common").alias("common"))
+               .withColumn("similarity", F.col("common") / (F.col("fans") - F.col("common")))
+               .where(F.col("similarity") >= F.col("floor") - ROUNDING))
     ends = F.explode(F.array(*[F.struct(F.col(x).alias("item_id"), F.col(y).alias("similar_id")) for x, y in ("ab", "ba")]))
-    return sized.select(ends.alias("ends"), "common", "similarity").select("ends.*", "common", "similarity")
+    return counted.select(ends.alias("ends"), "common", "similarity").select("ends.*", "common", "similarity")
 
 
 def _best(rows: DataFrame, k: int) -> DataFrame:
@@ -40,19 +54,20 @@ def most_similar(likes: DataFrame, k: int = 10, few: int = FEW_LIKES) -> DataFra
     ``likes`` has user_id and item_id; rows with a null don't count, repeated ones count once. Similarity is the
     share of common fans among the fans of either. Ties go to more common fans, then to the smaller id.
 
-    Users with few likes are counted first. An item's k-th best similarity among them is a floor that it
-    reaches for sure. Two items of very unequal numbers of fans can't be more alike than the ratio of these
-    numbers, so users with many likes only pair items for which that ratio reaches a floor of the two.
+    Only pairs that can be among the best are counted. Each item has a floor, which its k-th best similarity
+    reaches for sure: it shares a fan with the k least liked other items of any of its fans. Users with few
+    likes are counted first, which raises the floors for the count over all users.
     """
     likes = reliable_checkpoint(likes.select("user_id", "item_id").dropna().distinct())
-    fans = reliable_checkpoint(likes.groupBy("item_id").agg(F.count("*").alias("fans")))
-    users = reliable_checkpoint(likes.groupBy("user_id").agg(F.count("*").alias("likes")))
-    with_likes = likes.join(users, "user_id")
-    first = reliable_checkpoint(_pairs(with_likes.where(F.col("likes") <= few)))
-    floors = _best(_both_ways(first, fans), k).where(F.col("rank") == k).select("item_id", F.col("similarity").alias("floor"))
-    sized = reliable_checkpoint(fans.join(floors, "item_id", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0))))
-    possible = (F.least("a.fans", "b.fans") / F.greatest("a.fans", "b.fans") >= F.least("a.floor", "b.floor") - ROUNDING)
-    rest = _pairs(with_likes.where(F.col("likes") > few).join(sized, "item_id"), possible)
-    # A pair that the users with many likes leave out is in nobody's best, so its count needn't be whole.
-    pairs = first.unionByName(rest).groupBy("a", "b").agg(F.sum("common").alias("common"))
-    return _best(_both_ways(pairs, fans), k).select("item_id", "rank", "similar_id", "common", "similarity")
+    fans = likes.groupBy("item_id").agg(F.count("*").alias("fans"))
+    users = likes.groupBy("user_id").agg(F.count("*").alias("likes"))
+    sized = reliable_checkpoint(likes.join(users, "user_id").join(fans, "item_id"))
+    by_fans = Window.partitionBy("user_id").orderBy("fans", "item_id")  # at most all items
+    least_liked = (sized.withColumn("place", F.row_number().over(by_fans)).where(F.col("place") == k + 1)
+                   .select("user_id", F.col("fans").alias("most")))
+    floors = sized.join(least_liked, "user_id").groupBy("item_id").agg(F.max(1 / (F.col("fans") + F.col("most") - 1)).alias("floor"))
+    sized = reliable_checkpoint(sized.join(floors, "item_id", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0))))
+    among_few = _best(_alike(_pairs(sized.where(F.col("likes") <= few))), k).where(F.col("rank") == k)
+    higher = reliable_checkpoint(among_few.select("item_id", F.col("similarity").alias("higher")))
+    sized = reliable_checkpoint(sized.join(higher, "item_id", "left").withColumn("floor", F.greatest("floor", "higher")))
+    return _best(_alike(_pairs(sized)), k).select("item_id", "rank", "similar_id", "common", "similarity")

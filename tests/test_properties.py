@@ -7,6 +7,7 @@ import random
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators import ml as M
@@ -230,3 +231,13 @@ def test_similar_items_are_exact_wherever_users_are_cut(spark, few):
     got = most_similar(table, 4, few)
     assert sorted((r.item_id, r["rank"], r.similar_id, r.common) for r in got.collect()) == sorted(want)
     assert most_similar(table.limit(0)).count() == 0
+
+
+def test_a_user_with_many_likes_holds_up_no_task(spark):
+    from tessera.operators.similar import PAIRED_AT_ONCE, _pairs
+
+    n = 6 * PAIRED_AT_ONCE
+    likes = spark.range(n).selectExpr("1L AS user_id", "id AS item_id", f"{n}L AS likes", "1L AS fans", "0D AS floor")
+    sizes = [r["count"] for r in _pairs(likes).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n * (n - 1) // 2
+    assert max(sizes) < 0.7 * sum(sizes)
