@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import math
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +16,8 @@ from tessera.operators.common import reliable_checkpoint
 
 # Unit interval resolution of keyed pseudo-random draws.
 _DRAW_SCALE = 1 << 30
+# Rows of a partition that a model is fitted on, at most.
+ROWS_FOR_A_TASK = 1_000_000
 
 
 def keyed_uniform(key: F.Column, seed: int) -> F.Column:
@@ -43,6 +49,41 @@ def keyed_folds(df: DataFrame, key: str, k: int, seed: int, fold_col: str = "fol
     return df.withColumn(fold_col, F.floor(keyed_uniform(F.col(key), seed) * k).cast("int"))
 
 
+def in_even_parts(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` spread evenly over the cluster's cores by ``key``, in the same order each time.
+
+    Fitting passes over the rows thousands of times. Each pass lasts as long as its largest partition, and each partition costs a task.
+    """
+    n = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_FOR_A_TASK))
+    return rows.repartition(n, key).sortWithinPartitions(key)
+
+
+def aucs_by_iterations(estimator: Estimator, settings: list[dict], train: DataFrame, test: DataFrame) -> list[float]:
+    """Exact AUC on ``test`` for each of ``settings``, which differ in ``maxIter`` alone.
+
+    Boosting adds a tree per iteration, so the first trees of the longest run are the model of a shorter one.
+    Other models are fitted anew only for limits that cut the longest run short.
+    """
+    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
+    limits = [estimator.copy(of).getMaxIter() for of in settings]
+    longest = max(range(len(settings)), key=lambda i: limits[i])
+    model = estimator.fit(train, settings[longest])
+    if isinstance(model, GBTClassificationModel):
+        evaluator.setRawPredictionCol("margin")
+        return [evaluator.evaluate(_margins(model, test, limit)) for limit in limits]
+    auc, taken = evaluator.evaluate(model.transform(test)), len(model.summary.objectiveHistory) - 1
+    return [auc if i == longest or limit >= taken else evaluator.evaluate(estimator.fit(train, settings[i]).transform(test))
+            for i, limit in enumerate(limits)]
+
+
+def _margins(model: GBTClassificationModel, rows: DataFrame, n: int) -> DataFrame:
+    """label and the ``margin`` of label 1 by the first ``n`` trees of ``model``."""
+    trees = list(zip(model.trees, model.treeWeights))[:n]
+    for i, (tree, _) in enumerate(trees):
+        rows = tree.setPredictionCol(f"tree_{i}").transform(rows)
+    return rows.select("label", sum(F.col(f"tree_{i}") * weight for i, (_, weight) in enumerate(trees)).alias("margin"))
+
+
 def category_index_table(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, n, category_index) for each column's distinct non-null values.
 

@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,29 +180,36 @@ def _grid(estimator, grid: dict):
 def _cross_validate(train: DataFrame, estimator, grid: dict, parallelism: int = 4):
     """Mean exact AUC of each grid setting over seeded key folds, and the refit best model.
 
+    Settings that differ in ``maxIter`` alone share a fit wherever the longest one tells what the shorter ones give.
+
     Fits run side by side. Each gets its own copy of Spark's local properties: with one shared set,
     a fit that ends can clear the execution id which another is about to read.
     """
     maps = _grid(estimator, grid)
-    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
     folded = M.keyed_folds(train, "record_id", N_FOLDS, FOLD_SEED)
+    alike = {}
+    for i, settings in enumerate(maps):
+        others = frozenset((param.name, value) for param, value in settings.items() if param.name != "maxIter")
+        alike.setdefault(others, []).append(i)
 
-    def auc(settings: dict, fold: int) -> float:
-        model = estimator.fit(folded.where(F.col("fold") != fold), settings)
-        return evaluator.evaluate(model.transform(folded.where(F.col("fold") == fold)))
+    def aucs(places: list[int], fold: int) -> list[float]:
+        return M.aucs_by_iterations(estimator, [maps[i] for i in places], folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold))
 
+    by_fold = [[] for _ in maps]
     with ThreadPoolExecutor(parallelism) as pool:
-        runs = [[pool.submit(inheritable_thread_target(train.sparkSession)(auc), settings, fold) for fold in range(N_FOLDS)]
-                for settings in maps]
-        metrics = [sum(run.result() for run in of_setting) / N_FOLDS for of_setting in runs]
+        runs = [(places, pool.submit(inheritable_thread_target(train.sparkSession)(aucs), places, fold))
+                for places in alike.values() for fold in range(N_FOLDS)]
+        for places, run in runs:
+            for i, auc in zip(places, run.result()):
+                by_fold[i].append(auc)
+    metrics = [sum(of_setting) / N_FOLDS for of_setting in by_fold]
     best = max(range(len(maps)), key=lambda i: metrics[i])
     return maps, metrics, estimator.fit(train, maps[best])
 
 
 def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     feats, _ = feature_rows(census(spark, data_dir))
-    split = census_train_test_split(spark, data_dir)
-    return feats.join(split.where("part = 'train'").select("record_id"), "record_id")
+    return M.keyed_split(feats, "record_id", [0.7, 0.3], SPLIT_SEED, ["train", "test"]).where("part = 'train'").drop("part")
 
 
 def _settings_table(spark, maps, metrics, columns: list[tuple[str, str, str]]) -> DataFrame:
@@ -219,7 +225,7 @@ def _settings_table(spark, maps, metrics, columns: list[tuple[str, str, str]]) -
 
 def _tuned(spark: SparkSession, data_dir: str, estimator, grid: dict, columns: list[tuple[str, str, str]], out_dir: str) -> DataFrame:
     """Search ``grid``, save the refit winner under ``out_dir``/model and return the table of settings."""
-    train = _training_features(spark, data_dir).persist()
+    train = M.in_even_parts(_training_features(spark, data_dir), "record_id").persist()
     try:
         maps, metrics, best = _cross_validate(train, estimator, grid)
     finally:
@@ -301,7 +307,7 @@ def income_classifier_comparison(spark: SparkSession, data_dir: str, out_dir: st
     parts = M.keyed_split(rows, "record_id", [0.7, 0.3], SPLIT_SEED, ["train", "test"])
     train_rows = parts.where("part = 'train'").drop("part")
     feats, _ = feature_rows(parts, fit_rows=train_rows, handle_invalid="keep")
-    feats = feats.join(parts.select("record_id", "part"), "record_id").persist()
+    feats = M.in_even_parts(M.keyed_split(feats, "record_id", [0.7, 0.3], SPLIT_SEED, ["train", "test"]), "record_id").persist()
     results = []
     try:
         train = feats.where("part = 'train'")

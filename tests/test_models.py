@@ -8,10 +8,11 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tessera.operators import recommend
+from tessera.operators import ml, recommend
 from tessera.operators import regression as RG
 from tessera.plans import census, regression, reviews
 from tessera.streaming import jobs as streams
@@ -199,3 +200,21 @@ def test_recommendations_from_odd_reviews(spark):
     assert best == {(2**40, 3)}
     none = recommend.fit_tastes(table.limit(0))
     assert recommend.best_unread(none, table.limit(0).select("reader_id", "book_id"), 10).count() == 0
+
+
+@pytest.mark.parametrize("make, limits, fits", [
+    (lambda: GBTClassifier(maxDepth=2, seed=1), (3, 1, 2), 1),
+    (lambda: LogisticRegression(regParam=0.5, elasticNetParam=0.8), (2, 20, 40), 1),  # all weights are 0 at once
+    (lambda: LogisticRegression(regParam=0.01), (2, 20), 2)])
+def test_settings_that_differ_in_iterations_share_fits(spark, monkeypatch, make, limits, fits):
+    """Each setting gets the AUC that a fit of its own gives."""
+    estimator = make()
+    rows, _ = census.feature_rows(census.census(spark, folder("sf0.01")))
+    train, test = (ml.in_even_parts(rows.where(part), "record_id").persist() for part in ("record_id % 4 > 0", "record_id % 4 = 0"))
+    settings = [{estimator.maxIter: n} for n in limits]
+    evaluator = BinaryClassificationEvaluator(numBins=0)
+    want = [evaluator.evaluate(estimator.fit(train, of).transform(test)) for of in settings]
+    done, fit = [], type(estimator)._fit
+    monkeypatch.setattr(type(estimator), "_fit", lambda self, data: done.append(1) or fit(self, data))
+    assert ml.aucs_by_iterations(estimator, settings, train, test) == pytest.approx(want, abs=1e-9)
+    assert len(done) == fits
