@@ -255,8 +255,8 @@ def keep_income_classifier(spark: SparkSession, data_dir: str, folder: str, logi
     """
     rows = complete_rows(census(spark, data_dir))
     encoders = M.fit_features_with_unseen(rows, CATEGORICAL, NUMERIC, LABEL)
-    feats = (encoders.transform(rows).withColumn("label", (F.col(LABEL) == POSITIVE).cast("double"))
-             .select("record_id", "label", "features").persist())
+    feats = M.in_even_parts(encoders.transform(rows).withColumn("label", (F.col(LABEL) == POSITIVE).cast("double"))
+                            .select("record_id", "label", "features"), "record_id").persist()
     try:
         found = [_cross_validate(feats, estimator, grid) for estimator, grid in (
             (LogisticRegression(), logistic_grid or LOGISTIC_GRID), (GBTClassifier(seed=FOLD_SEED), boosted_grid or BOOSTED_GRID))]
